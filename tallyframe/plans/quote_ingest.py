@@ -10,14 +10,13 @@ least 8 fields, field 3 is a real YYYY-MM-DD date, the prices (fields 4-7, and
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import greatest_row_per_key
 from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.operators.series import BAR_KEY, quotes_without_headers
+from tallyframe.sources.fs import exists, list_dirs
 from tallyframe.sources.tables import read_table
 
 # A plain decimal: optional sign, digits, optional fraction; nothing else.
@@ -136,21 +135,6 @@ def quote_upsert_query(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def ingest_quote_files(spark: SparkSession, drops: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Append valid rows of files not yet ingested to a quote table
     partitioned by month, and their rejected lines to a quarantine table.
@@ -160,7 +144,7 @@ def ingest_quote_files(spark: SparkSession, drops: DataFrame, table_path: str, q
     is the commit point that marks a file as ingested.
     """
     new = drops
-    if _exists(spark, table_path):
+    if exists(spark, table_path):
         done, _ = broadcast_if_small(spark.read.parquet(table_path).select("file_name").distinct())
         new = drops.join(done, "file_name", "left_anti")
     rejects = quote_drop_rejects(new)
@@ -176,8 +160,8 @@ VERSION_PREFIX = "version="
 def current_version(spark: SparkSession, table_root: str) -> int | None:
     """Number of the newest complete version of a merged quote table."""
     versions = []
-    for name in _list_dirs(spark, table_root):
-        if name.startswith(VERSION_PREFIX) and _exists(spark, f"{table_root}/{name}/_SUCCESS"):
+    for name in list_dirs(spark, table_root):
+        if name.startswith(VERSION_PREFIX) and exists(spark, f"{table_root}/{name}/_SUCCESS"):
             versions.append(int(name[len(VERSION_PREFIX):]))
     return max(versions) if versions else None
 
@@ -205,7 +189,3 @@ def upsert_quote_table(spark: SparkSession, base_quotes: DataFrame, drops: DataF
     target = 0 if v is None else v + 1
     merged.write.mode("overwrite").parquet(f"{table_root}/{VERSION_PREFIX}{target}")
     return target
-
-
-def new_run_folder(root: str, purpose: str) -> str:
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
