@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tallyframe.functions.keys import integer_key
 from tallyframe.plans.customers import transactions
 from tallyframe.plans.patents import distinct_patents
 from tallyframe.plans.stocks import daily_returns
+from tallyframe.session import materialize
 from tallyframe.sources.tables import read_table
 
 # ---------------------------------------------------------------- helpers
@@ -29,16 +31,18 @@ from tallyframe.sources.tables import read_table
 
 def standardize(df: DataFrame, cols: list[str], out: list[str]) -> DataFrame:
     """Columns shifted to mean 0 and scaled to population standard deviation 1
-    over all rows; a constant column becomes 0. The statistics are one
-    aggregate row, attached to every row by a broadcast join."""
-    stats = df.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)],
-                   *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(cols)])
-    joined = df.join(F.broadcast(stats), how="left")
-    scaled = [
-        F.when(F.col(f"_s{i}") > 0, (F.col(c) - F.col(f"_m{i}")) / F.col(f"_s{i}")).otherwise(F.lit(0.0)).alias(o)
-        for i, (c, o) in enumerate(zip(cols, out))
-    ]
-    return joined.select(*[c for c in df.columns], *scaled)
+    over all rows; a constant column becomes 0. The means and deviations are
+    one aggregate row, applied to every row as constants."""
+    stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+    scaled = []
+    for i, (c, o) in enumerate(zip(cols, out)):
+        mean, sd = stats[f"m{i}"], stats[f"s{i}"]
+        if mean is None or not sd or sd <= 0:
+            scaled.append(F.lit(0.0).alias(o))
+        else:
+            scaled.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(o))
+    return df.select(*df.columns, *scaled)
 
 
 def _euclid(a: list[Column], b: list[Column]) -> Column:
@@ -62,6 +66,7 @@ def customer_features(txns: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.col("total"), F.lit(0.0))).alias("r2"),
         F.log1p(F.greatest(F.col("total") / F.col("n"), F.lit(0.0))).alias("r3"),
     )
+    raw = materialize(raw, "customer_raw_features")
     return standardize(raw, ["r1", "r2", "r3"], ["f1", "f2", "f3"]).select("cust_id", "f1", "f2", "f3")
 
 
@@ -74,7 +79,7 @@ def customer_kmeans_segments(txns: DataFrame, k: int = SEGMENTS, seed: int = SEG
     """
     feats = customer_features(txns)
     vec = VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="features").transform(feats)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="segment").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features", predictionCol="segment").fit(vec)
     assigned = model.transform(vec).select("cust_id", F.col("segment").cast("int").alias("segment"), "f1", "f2", "f3")
     centroids = assigned.groupBy("segment").agg(*[F.avg(c).alias(f"c{c}") for c in ("f1", "f2", "f3")])
     out = assigned.join(F.broadcast(centroids), "segment")
@@ -114,14 +119,19 @@ def train_patent_category_classifier(patents: DataFrame, smoothing: float = 1.0)
     # Every value becomes a non-empty category name, null included.
     p = p.select("patent", "cat", *[F.concat(F.lit("v:"), F.coalesce(F.col(c).cast("string"), F.lit("<null>"))).alias(c)
                                     for c in CLASSIFIER_INPUTS])
-    train = p.where(F.col("cat").isNotNull() & ~_is_test(F.col("patent"))).withColumn("label", (F.col("cat") - 1).cast("double"))
+    train = p.where(F.col("cat").isNotNull() & ~_is_test(F.col("patent"))).withColumn("cat_s", F.col("cat").cast("string"))
+    # Categories are indexed among those present in training and mapped back
+    # after prediction, since the model predicts positions, not label values.
+    labels = StringIndexer(inputCol="cat_s", outputCol="label").fit(train)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CLASSIFIER_INPUTS]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CLASSIFIER_INPUTS],
                             outputCols=[f"{c}_v" for c in CLASSIFIER_INPUTS], handleInvalid="keep", dropLast=False)
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CLASSIFIER_INPUTS], outputCol="features")
+    to_cat = IndexToString(inputCol="prediction", outputCol="predicted_s", labels=labels.labels)
     model = Pipeline(stages=[*indexers, encoder, assembler,
-                             NaiveBayes(smoothing=smoothing, modelType="multinomial", labelCol="label")]).fit(train)
-    scored = model.transform(p).select("patent", "cat", (F.col("prediction") + 1).cast("int").alias("predicted_cat"))
+                             NaiveBayes(smoothing=smoothing, modelType="multinomial", labelCol="label")]).fit(labels.transform(train))
+    scored = to_cat.transform(model.transform(p)).select(
+        "patent", "cat", F.col("predicted_s").cast("int").alias("predicted_cat"))
     test = scored.where(F.col("cat").isNotNull() & _is_test(F.col("patent")))
     acc = test.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("predicted_cat") == F.col("cat")).cast("double")).alias("a")).first()
     return ClassifierResult(scored.select("patent", "predicted_cat"), float(acc["a"] or 0.0), int(acc["n"]))
@@ -178,39 +188,53 @@ def return_vectors(quotes: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
     """Per series, its daily returns standardized to mean 0 and unit length,
     laid out on the common calendar of trading days (0 where it has none).
     The squared distance of two such vectors is 2 (1 - correlation), so
-    Euclidean clustering groups series whose returns move together."""
+    Euclidean clustering groups series whose returns move together.
+
+    Each series is laid out by a grouped pandas step; a group holds one
+    series, at most one return per calendar day."""
     r = daily_returns(quotes).where(F.col("ret").isNotNull() & ~F.isnan("ret"))
+    r = materialize(r.select("exchange", "stock_symbol", "trade_date", "ret"), "daily_returns")
     days = r.select("trade_date").distinct()
     days = days.withColumn("_d", (F.row_number().over(Window.orderBy("trade_date")) - 1).cast("int"))
     n_days = days.agg(F.count(F.lit(1))).first()[0]
-    stats = r.groupBy("exchange", "stock_symbol").agg(
-        F.count(F.lit(1)).alias("n_returns"), F.avg("ret").alias("_mu"), F.stddev_pop("ret").alias("_sd")
-    ).where((F.col("n_returns") >= min_returns) & (F.col("_sd") > 0))
-    z = r.join(stats, ["exchange", "stock_symbol"]).join(F.broadcast(days), "trade_date")
-    z = z.withColumn("_z", (F.col("ret") - F.col("_mu")) / (F.col("_sd") * F.sqrt(F.col("n_returns").cast("double"))))
-    per = z.groupBy("exchange", "stock_symbol", "n_returns").agg(F.map_from_entries(F.collect_list(F.struct("_d", "_z"))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(n_days - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    return per.select("exchange", "stock_symbol", "n_returns", array_to_vector(dense).alias("features"))
+    z = r.join(F.broadcast(days), "trade_date").select("exchange", "stock_symbol", "_d", "ret")
+
+    def lay_out(pdf):
+        import numpy as np
+        import pandas as pd
+
+        values = pdf["ret"].to_numpy(dtype=float)
+        n = len(values)
+        sd = values.std()
+        if n < min_returns or not sd > 0:
+            return pd.DataFrame({"exchange": [], "stock_symbol": [], "n_returns": [], "features": []})
+        dense = np.zeros(n_days)
+        dense[pdf["_d"].to_numpy()] = (values - values.mean()) / (sd * np.sqrt(n))
+        return pd.DataFrame({"exchange": [pdf["exchange"].iloc[0]], "stock_symbol": [pdf["stock_symbol"].iloc[0]],
+                             "n_returns": [n], "features": [dense.tolist()]})
+
+    schema = "exchange string, stock_symbol string, n_returns long, features array<double>"
+    laid = z.groupBy("exchange", "stock_symbol").applyInPandas(lay_out, schema)
+    return laid.select("exchange", "stock_symbol", "n_returns", array_to_vector("features").alias("features"))
 
 
 def symbol_return_clusters(quotes: DataFrame, k: int = RETURN_CLUSTERS, seed: int = SEGMENT_SEED) -> DataFrame:
     """Series grouped into ``k`` clusters of co-moving daily returns, with each
     series' correlation to its cluster's mean return pattern. Series with fewer
     than :data:`MIN_RETURNS` returns or constant prices are left out."""
-    vec = return_vectors(quotes)
+    vec = materialize(return_vectors(quotes), "return_vectors")
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", predictionCol="cluster").fit(vec)
     out = model.transform(vec)
-    centers = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    arr = vector_to_array("features")
-    mean = out.select("cluster", F.posexplode(arr).alias("_i", "_v")).groupBy("cluster", "_i").agg(F.avg("_v").alias("_c"))
-    mean = mean.groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("_i", "_c"))).alias("_cs")).select(
-        "cluster", F.transform("_cs", lambda s: s["_c"]).alias("_centre")
+    # One mean vector per cluster (k rows of one calendar each), attached by broadcast.
+    centres = out.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("cluster_size"), vector_to_array(Summarizer.mean(F.col("features"))).alias("_centre")
     )
-    joined = out.select("exchange", "stock_symbol", "n_returns", "cluster", arr.alias("_x")).join(F.broadcast(mean), "cluster")
+    joined = out.select("exchange", "stock_symbol", "n_returns", "cluster", vector_to_array("features").alias("_x"))
+    joined = joined.join(F.broadcast(centres), "cluster")
     dot = F.aggregate(F.zip_with("_x", "_centre", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     norm_c = F.sqrt(F.aggregate(F.transform("_centre", lambda v: v * v), F.lit(0.0), lambda acc, v: acc + v))
     corr = F.when(norm_c > 0, dot / norm_c)
-    return joined.join(F.broadcast(centers), "cluster").select(
+    return joined.select(
         "exchange", "stock_symbol", F.col("cluster").cast("int").alias("cluster"), "cluster_size", "n_returns",
         corr.alias("corr_to_cluster"),
     )

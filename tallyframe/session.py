@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI casts (bad numbers fail instead of turning
 # into null), adaptive execution for partition coalescing and skewed joins, and
@@ -66,3 +66,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder under the shared
+    checkpoint folder and return it read back: later steps (model iterations,
+    scoring) read the stored rows instead of recomputing the plan, and the
+    lineage is cut, so a lost executor does not replay it."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

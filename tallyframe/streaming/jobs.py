@@ -131,9 +131,11 @@ def start_txn_dedup(spark: SparkSession, txns: str, output: str, checkpoint: str
 
 
 def start_quote_file_ingest(spark: SparkSession, landing: str, base_quotes: str, table_root: str, quarantine: str,
-                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                            checkpoint: str, available_now: bool = True,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Ingest raw quote files as they land: each file is read whole in one
-    micro-batch, its rejects go to ``quarantine`` (the file's own partition,
+    micro-batch (by default a batch takes every file that has arrived, since
+    the merge does not depend on the order of files), its rejects go to ``quarantine`` (the file's own partition,
     replaced on replay) and its valid lines are merged into the versioned quote
     table under ``table_root`` (idempotent, so a replayed batch changes nothing)."""
     base = spark.read.parquet(base_quotes)
@@ -145,7 +147,8 @@ def start_quote_file_ingest(spark: SparkSession, landing: str, base_quotes: str,
         upsert_quote_table(spark, base, batch, table_root)
         batch.unpersist()
 
-    return _start(text_file_stream(spark, landing), checkpoint, available_now, "append", sink)
+    files = text_file_stream(spark, landing, max_files_per_trigger)
+    return _start(files, checkpoint, available_now, "append", sink)
 
 
 # ---------------------------------------------------------------- run to the end over tables

@@ -39,7 +39,7 @@ def whole_file_lines(files: DataFrame) -> DataFrame:
     return exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of raw text files arriving in ``folder``; each file is read
     whole in one micro-batch, so it is processed exactly once."""
     reader = spark.readStream.format("text").option("wholetext", "true")
