@@ -23,8 +23,14 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def one_row_per_id(df: DataFrame, id_col: str) -> DataFrame:
-    """One row per id, for tables whose rows with equal ids are exact copies."""
-    return df.dropDuplicates([id_col])
+    """One row per id, for tables whose rows with equal ids are exact copies.
+
+    Planned as a hash-based distinct over the selected columns (keep the id
+    among them): equal to keeping any row per id when copies are exact, and
+    cheaper than a sort-based first-row-per-id aggregate."""
+    if id_col not in df.columns:
+        raise ValueError(f"{id_col} must be among the selected columns")
+    return df.distinct()
 
 
 def greatest_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -8,9 +8,7 @@ counts keep the empty word; the lower-cased statistics drop it.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.formats import tab_line
@@ -139,14 +137,17 @@ def approx_distinct_words_per_file(lines: DataFrame, rsd: float = 0.01) -> DataF
 
 def word_tfidf(lines: DataFrame) -> DataFrame:
     """tf, idf = ln(N / df) and tf * idf of each word in each file, where a
-    document is a file and N counts every file, with words or not."""
+    document is a file and N counts every file, with words or not.
+
+    Text is tokenized once: per-file counts are shuffled by (file, word), and
+    the file totals and document frequencies are window sums over them. A
+    window group holds one file's distinct words, or one word's files."""
     per_file = word_counts_per_file(lines)
-    file_words = per_file.groupBy("file_name").agg(F.sum("n").alias("_w"))
-    doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     n_docs = lines.select(F.count_distinct("file_name")).scalar()
-    out = per_file.join(file_words, "file_name").join(doc_freq, "word")
-    idf = F.log(n_docs.cast("double") / F.col("_df"))
-    out = out.select("file_name", "word", (F.col("n") / F.col("_w")).alias("tf"), idf.alias("idf"))
+    file_words = F.sum("n").over(Window.partitionBy("file_name"))
+    doc_freq = F.count(F.lit(1)).over(Window.partitionBy("word"))
+    out = per_file.select("file_name", "word", (F.col("n") / file_words).alias("tf"), doc_freq.alias("_df"))
+    out = out.select("file_name", "word", "tf", F.log(n_docs.cast("double") / F.col("_df")).alias("idf"))
     return out.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
@@ -231,4 +232,3 @@ def write_word_file_index(spark: SparkSession, root: str, output_path: str) -> N
     write_table(word_file_index(_t(spark, root)).orderBy("word"), output_path)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n != "math"]
