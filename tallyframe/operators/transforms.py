@@ -1,0 +1,82 @@
+"""Column-adding steps over whole tables: each returns the DataFrame with one
+new (or replaced) column, except ``tokenize``, which yields one row per token."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyframe.functions.formats import six_decimals
+from tallyframe.functions.keys import composite_key, year_month
+from tallyframe.functions.text import LENGTH_BAND_BOUNDS, clean_word, length_band, token_array, utf16_length, word_label
+
+
+def tokenize(df: DataFrame, col: str = "line", out: str = "token") -> DataFrame:
+    """One row per token of ``col`` (runs of characters other than space, tab,
+    LF, CR and form feed), keeping the other columns."""
+    keep = [c for c in df.columns if c != col]
+    return df.select(*keep, F.explode(token_array(col)).alias(out))
+
+
+def strip_non_alnum(df: DataFrame, col: str = "token", out: str = "word") -> DataFrame:
+    """Delete every character outside ASCII letters and digits (empty words kept)."""
+    return df.withColumn(out, clean_word(col))
+
+
+def fold_case(df: DataFrame, col: str = "word") -> DataFrame:
+    """Upper-case a word column."""
+    return df.withColumn(col, F.upper(col))
+
+
+def with_word_length(df: DataFrame, col: str = "word", out: str = "word_length") -> DataFrame:
+    """Length in UTF-16 code units (a character beyond U+FFFF counts 2)."""
+    return df.withColumn(out, utf16_length(col))
+
+
+def with_year_month(df: DataFrame, col: str = "trade_date", out: str = "year_month") -> DataFrame:
+    """First seven characters of a date string; a shorter non-null value fails."""
+    return df.withColumn(out, year_month(col))
+
+
+def cast_measures(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast text measures to numbers; with ANSI casts a bad number fails the job."""
+    for name, type_name in types.items():
+        df = df.withColumn(name, F.col(name).cast(type_name))
+    return df
+
+
+def with_composite_key(df: DataFrame, cols: Sequence[str], out: str = "key", sep: str = "-") -> DataFrame:
+    """Key text such as ``symbol-YYYY-MM``; a null part is left out."""
+    return df.withColumn(out, composite_key(*cols, sep=sep))
+
+
+def with_word_label(df: DataFrame, col: str = "word", length: str = "word_length", out: str = "label") -> DataFrame:
+    """Label text such as ``<WORD - 4>``."""
+    return df.withColumn(out, word_label(col, length))
+
+
+def with_summary_text(df: DataFrame, n: str = "n", total: str = "total", out: str = "summary") -> DataFrame:
+    """Count, a tab, and the total with six decimals."""
+    return df.withColumn(out, F.concat_ws("\t", F.col(n).cast("string"), six_decimals(total)))
+
+
+def with_length_band(df: DataFrame, col: str = "word_length", out: str = "route",
+                     bounds: tuple[int, ...] = LENGTH_BAND_BOUNDS) -> DataFrame:
+    """Band of a length: 0-5 gives 0, 6-7 gives 1, 8-10 gives 2, 11 and up 3."""
+    return df.withColumn(out, length_band(col, bounds).cast("int"))
+
+
+def with_level_route(df: DataFrame, detail: str = "year_month", out: str = "route") -> DataFrame:
+    """After a two-level subtotal without null details: 0 for detail rows, 1
+    for subtotal rows (use the ``level_col`` of ``subtotals`` when details can be null)."""
+    return df.withColumn(out, F.col(detail).isNull().cast("int"))
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[str], within: str | None = None) -> DataFrame:
+    """Order rows by their key (text by UTF-8 bytes, numbers numerically):
+    globally, or within each ``within`` partition value when given."""
+    if within:
+        return df.repartitionByRange(within, *keys).sortWithinPartitions(within, *keys)
+    return df.orderBy(*keys)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.formats import tab_line
 from tallyframe.functions.keys import integer_key
 from tallyframe.operators.dedup import exact_dedup_with_copies, one_row_per_id
-from tallyframe.operators.filters import assert_rows, drop_header_containing, keep_integer_keys
+from tallyframe.operators.filters import drop_header_containing, keep_integer_keys
 from tallyframe.operators.joins import (
     broadcast_if_small,
     last_row_per_key,
@@ -26,7 +26,7 @@ from tallyframe.operators.joins import (
 from tallyframe.operators.ranking import top_k, top_k_per_group
 from tallyframe.sources.sinks import write_lines, write_table
 from tallyframe.sources.tables import read_table
-from tallyframe.sources.text import scan_delimited
+from tallyframe.sources.text import scan_delimited, scan_lookup
 
 # Header rows of raw patent files hold this text in the grant-year field.
 YEAR_HEADER = "GYEAR"
@@ -322,9 +322,7 @@ def read_classes(spark: SparkSession, path: str) -> DataFrame:
     is skipped before its width is checked."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    raw = scan_delimited(spark, path, "patent_classes", min_fields=0, with_position=True)
-    keyed = raw.where(integer_key("nclass").isNotNull())
-    return assert_rows(keyed, F.col("title").isNotNull(), "class line has no title")
+    return scan_lookup(spark, path, "patent_classes", integer_key=True)
 
 
 def write_patents_per_year(spark: SparkSession, input_path: str, output_path: str) -> None:

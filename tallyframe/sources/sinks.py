@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyframe.functions.formats import tab_line
 
 
 def write_lines(df: DataFrame, path: str, line: Column, order: Sequence[Column] = (), mode: str = "errorifexists") -> None:
@@ -31,8 +34,6 @@ def write_routed(
     Rows are range-partitioned by (route, order), so a large route is written
     by many tasks in order, and a route with no rows writes no folder.
     """
-    from pyspark.sql import functions as F
-
     r = F.col(route)
     ordered = df.repartitionByRange(r, *order).sortWithinPartitions(r, *order)
     ordered.select(r, line.alias("value")).write.mode(mode).partitionBy(route).text(path)
@@ -44,3 +45,14 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_key_values(df: DataFrame, path: str, cols: Sequence[str], order: Sequence[str] = ()) -> None:
+    """Unquoted tab-separated lines of ``cols`` with no header; fails when
+    ``path`` exists."""
+    write_lines(df, path, tab_line(*cols), [F.col(c) for c in order])
+
+
+def write_overwrite(df: DataFrame, path: str, cols: Sequence[str], order: Sequence[str] = ()) -> None:
+    """Like :func:`write_key_values`, replacing any earlier output."""
+    write_lines(df, path, tab_line(*cols), [F.col(c) for c in order], mode="overwrite")

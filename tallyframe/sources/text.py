@@ -12,7 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.filters import require_fields
+from tallyframe.functions.keys import integer_key as parse_key
+from tallyframe.operators.filters import assert_rows, require_fields
 
 # Field positions (zero-based) of each raw delimited input, with its separator.
 LAYOUTS: dict[str, tuple[str, dict[int, str]]] = {
@@ -70,3 +71,23 @@ def scan_delimited(
     parsed = require_fields(parsed, "_f", need)
     extra = ["file_name", "line_no"] if with_position else []
     return parsed.select(*extra, *[F.get(F.col("_f"), p).alias(n) for p, n in sorted(fields.items())])
+
+
+def scan_lookup(spark: SparkSession, path: str, dataset: str, integer_key: bool = False) -> DataFrame:
+    """A two-column side file whose line order matters (a later line wins).
+
+    Adds ``line_no`` ordering the lines. With ``integer_key``, a line whose key
+    is not a strict integer is skipped before its width is checked.
+    """
+    sep, fields = LAYOUTS[dataset]
+    key, value = (fields[0], fields[1])
+    raw = scan_delimited(spark, path, dataset, min_fields=0 if integer_key else 2, with_position=True)
+    if not integer_key:
+        return raw
+    keyed = raw.where(parse_key(key).isNotNull())
+    return assert_rows(keyed, F.col(value).isNotNull(), f"{dataset} line has no {value}")
+
+
+def scan_sources(spark: SparkSession, specs: dict[str, tuple[str, str, int | None]]) -> dict[str, DataFrame]:
+    """Several raw inputs with different layouts: name -> (path, dataset, min_fields)."""
+    return {name: scan_delimited(spark, path, dataset, min_fields=need) for name, (path, dataset, need) in specs.items()}
