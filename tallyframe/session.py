@@ -37,6 +37,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tally
     return spark
 
 
+def job_session(app: str = "tallyframe") -> SparkSession:
+    """A session for jobs launched by spark-submit: the master and resources
+    come from the submit configuration; only the job settings are added."""
+    builder = SparkSession.builder.appName(app)
+    for key, value in JOB_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
