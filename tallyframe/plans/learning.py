@@ -137,6 +137,16 @@ def train_patent_category_classifier(patents: DataFrame, smoothing: float = 1.0)
     return ClassifierResult(scored.select("patent", "predicted_cat"), float(acc["a"] or 0.0), int(acc["n"]))
 
 
+def write_patent_category_predictions(spark: SparkSession, patents_path: str, output_path: str) -> ClassifierResult:
+    """Train, write ``predictions/`` (patent, predicted_cat) and a one-row
+    ``report/`` with the held-out accuracy and test size under ``output_path``."""
+    result = train_patent_category_classifier(spark.read.parquet(patents_path))
+    result.predictions.write.mode("errorifexists").parquet(f"{output_path}/predictions")
+    report = spark.createDataFrame([(result.test_accuracy, result.n_test)], "test_accuracy double, n_test long")
+    report.coalesce(1).write.mode("errorifexists").parquet(f"{output_path}/report")
+    return result
+
+
 def patent_category_classifier(patents: DataFrame) -> DataFrame:
     """Predicted category of every distinct patent."""
     return train_patent_category_classifier(patents).predictions

@@ -135,6 +135,16 @@ def quote_upsert_query(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def read_raw_quote_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, line) for every line of the raw files under
+    ``path``; each file is read whole, so line positions are exact."""
+    from tallyframe.streaming.sources import whole_file_lines
+
+    raw = spark.read.text(path, wholetext=True)
+    name = F.col("file_name") if "file_name" in raw.columns else F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    return whole_file_lines(raw.select(name.alias("file_name"), F.col("value").alias("content")))
+
+
 def ingest_quote_files(spark: SparkSession, drops: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Append valid rows of files not yet ingested to a quote table
     partitioned by month, and their rejected lines to a quarantine table.

@@ -115,3 +115,14 @@ def test_merge_is_idempotent(spark, drops, tmp_path):
     first = sorted(map(tuple, qi.read_merged_quotes(spark, root).collect()))
     assert qi.upsert_quote_table(spark, quotes, drops, root) == 1
     assert sorted(map(tuple, qi.read_merged_quotes(spark, root).collect())) == first
+
+
+def test_raw_files_read_with_positions(spark, tmp_path):
+    folder = tmp_path / "drops"
+    folder.mkdir()
+    # made-up raw quote file with a CR line end, a blank line and no final line break
+    (folder / "q1.csv").write_bytes(b"exchange,stock_symbol,date,open,high,low,close,volume\r\nX,AAA,2011-01-03,1,2,1,1,5\n\nX,BBB,2011-01-03,1,2,1,1,6")
+    got = sorted(tuple(r) for r in qi.read_raw_quote_files(spark, str(folder)).collect())
+    assert got == [("q1.csv", 1, "exchange,stock_symbol,date,open,high,low,close,volume\r"),
+                   ("q1.csv", 2, "X,AAA,2011-01-03,1,2,1,1,5"), ("q1.csv", 3, ""),
+                   ("q1.csv", 4, "X,BBB,2011-01-03,1,2,1,1,6")]
