@@ -9,7 +9,7 @@ the original purchase-ledger job does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.formats import six_decimals, tab_line
@@ -89,6 +89,23 @@ def orphan_transactions(custs: DataFrame, txns: DataFrame) -> DataFrame:
     )
 
 
+def customer_repeat_rate_by_month(txns: DataFrame) -> DataFrame:
+    """Per event month: customers with a transaction, how many of them also
+    bought in the previous calendar month, and that share. A customer's
+    window holds one row per month it was active, so its size is bounded by
+    the calendar."""
+    active = transactions(txns.select("txn_id", "cust_id", "txn_ts", "amount")).select(
+        "cust_id", F.date_trunc("month", "txn_ts").cast("date").alias("month")
+    ).distinct()
+    prev = F.lag("month").over(Window.partitionBy("cust_id").orderBy("month"))
+    flagged = active.withColumn("_repeat", (prev == F.add_months("month", -1)).cast("int"))
+    out = flagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_customers"), F.coalesce(F.sum("_repeat"), F.lit(0)).cast("bigint").alias("n_repeat")
+    )
+    return out.select(F.date_format("month", "yyyy-MM").alias("month"), "n_customers", "n_repeat",
+                      (F.col("n_repeat") / F.col("n_customers")).alias("share"))
+
+
 def approx_distinct_customers_by_state_month(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct customers per state and month, estimated with HyperLogLog++
     (relative standard deviation ``rsd``). Every row counts."""
@@ -144,6 +161,10 @@ def orphan_transactions_query(spark: SparkSession, root: str) -> DataFrame:
     return orphan_transactions(read_table(spark, root, "custs"), read_table(spark, root, "txns"))
 
 
+def customer_repeat_rate_by_month_query(spark: SparkSession, root: str) -> DataFrame:
+    return customer_repeat_rate_by_month(read_table(spark, root, "txns"))
+
+
 def approx_distinct_customers_by_state_month_query(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_customers_by_state_month(read_table(spark, root, "txns"))
 

@@ -208,6 +208,19 @@ def top_assignees_by_patents(patents: DataFrame, assignees: DataFrame, k: int =
     return out.select("rank", "assignee", F.coalesce("company", F.lit("")).alias("company"), "n_patents")
 
 
+def patent_citation_intensity_by_class(patents: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per matched integer class code and grant decade: distinct patents and
+    their mean citations received and made (nulls skipped), with the title."""
+    cols = ["patent", "grant_date", "nclass", "creceive", "cmade"]
+    m = matched_classes(distinct_patents(patents.select(*cols)), classes)
+    m = m.withColumn("decade", (F.floor(_grant_year() / 10) * 10).cast("int"))
+    return m.groupBy("nclass", "title", "decade").agg(
+        F.count(F.lit(1)).alias("n_patents"),
+        F.avg("creceive").alias("avg_creceive"),
+        F.avg("cmade").alias("avg_cmade"),
+    ).select("nclass", "decade", "title", "n_patents", "avg_creceive", "avg_cmade")
+
+
 def patent_exact_dedup(patents: DataFrame) -> DataFrame:
     """The patent table with exact repeated rows removed, and their copy count."""
     return exact_dedup_with_copies(patents)
@@ -303,6 +316,10 @@ def top_classes_per_decade_query(spark: SparkSession, root: str) -> DataFrame:
     return top_classes_per_decade(_p(spark, root), read_table(spark, root, "patent_classes"))
 
 
+def patent_citation_intensity_by_class_query(spark: SparkSession, root: str) -> DataFrame:
+    return patent_citation_intensity_by_class(_p(spark, root), read_table(spark, root, "patent_classes"))
+
+
 def patent_enriched_listing_query(spark: SparkSession, root: str) -> DataFrame:
     return patent_enriched_listing(_p(spark, root), read_table(spark, root, "patent_classes"), read_table(spark, root, "assignees"))
 

@@ -55,6 +55,22 @@ def employees_unknown_department(employees: DataFrame, departments: DataFrame) -
     return unknown.groupBy("employee", "dept_id").agg(F.count(F.lit(1)).alias("n"))
 
 
+def department_lookup_conflicts(departments: DataFrame) -> DataFrame:
+    """Department ids whose lines give more than one distinct name: the names
+    (sorted, as stored), their number, and the name that wins (last line)."""
+    win = F.max(F.struct(F.col("line_no").alias("_o"), F.col("dept_name").alias("n")))
+    per = departments.groupBy("dept_id").agg(
+        F.sort_array(F.collect_set("dept_name")).alias("names"), win.alias("_w"), F.count(F.lit(1)).alias("n_lines")
+    )
+    return per.where(F.size("names") > 1).select(
+        "dept_id", F.size("names").cast("bigint").alias("n_names"), "n_lines", "names", F.col("_w.n").alias("winning_name")
+    )
+
+
+def department_lookup_conflicts_query(spark: SparkSession, root: str) -> DataFrame:
+    return department_lookup_conflicts(read_table(spark, root, "departments"))
+
+
 def employee_departments_query(spark: SparkSession, root: str) -> DataFrame:
     return employee_departments(read_table(spark, root, "employees"), read_table(spark, root, "departments"))
 

@@ -224,6 +224,24 @@ def symbol_trading_span(quotes: DataFrame) -> DataFrame:
     )
 
 
+def symbol_trading_gaps(quotes: DataFrame, long_gap_days: int = 4) -> DataFrame:
+    """Per series: bars, the longest run of calendar days between consecutive
+    bars and the date of the bar that ends it (the earliest on ties), and how
+    many gaps exceed ``long_gap_days`` days. Dates that do not parse are left out."""
+    bars = daily_bars(quotes).withColumn("_day", F.try_to_date("trade_date", "yyyy-MM-dd")).where(F.col("_day").isNotNull())
+    gap = F.date_diff("_day", F.lag("_day").over(series_window()))
+    g = bars.select(*SERIES, "trade_date", gap.alias("gap"))
+    # The least (-gap, date) is the longest gap, earliest first.
+    longest = F.min(F.when(F.col("gap").isNotNull(), F.struct((-F.col("gap")).alias("ng"), F.col("trade_date").alias("d"))))
+    out = g.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n_bars"),
+        longest.alias("_l"),
+        F.count(F.when(F.col("gap") > long_gap_days, 1)).alias("n_long_gaps"),
+    )
+    return out.select(*SERIES, "n_bars", (-F.col("_l.ng")).cast("int").alias("max_gap_days"),
+                      F.col("_l.d").alias("max_gap_end"), "n_long_gaps")
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -340,6 +358,10 @@ def symbol_trading_span_query(spark: SparkSession, root: str) -> DataFrame:
     return symbol_trading_span(read_table(spark, root, "quotes"))
 
 
+def symbol_trading_gaps_query(spark: SparkSession, root: str) -> DataFrame:
+    return symbol_trading_gaps(read_table(spark, root, "quotes"))
+
+
 def quote_exact_dedup_query(spark: SparkSession, root: str) -> DataFrame:
     return quote_exact_dedup(read_table(spark, root, "quotes"))
 
