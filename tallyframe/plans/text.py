@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.formats import tab_line
 from tallyframe.functions.text import clean_word, length_band, token_array, utf16_length, word_label
 from tallyframe.operators.ranking import top_k
+from tallyframe.operators.sketches import frequent_items
 from tallyframe.sources.sinks import write_lines, write_routed, write_table
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.text import scan_lines
@@ -57,15 +58,13 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     return top_k(counts, [F.col("n").desc(), F.col("word")], k).select("rank", "word", "n")
 
 
-def approx_top_words(lines: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent lower-cased words with their counts.
-
-    Counts are merged per word with map-side partial aggregation, so each task
-    holds one counter per distinct word it has seen (spilling when needed);
-    the estimate equals the true count, which meets any one-sided error bound.
-    """
-    counts = lower_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("est_n"))
-    return top_k(counts, [F.col("est_n").desc(), F.col("word")], k).select("rank", "word", "est_n")
+def approx_top_words(lines: DataFrame, k: int = 100, counters: int = 1000) -> DataFrame:
+    """The ``k`` most frequent lower-cased words with estimated counts, from
+    per-partition summaries of at most ``counters`` counters each (see
+    :mod:`tallyframe.operators.sketches`): an estimate is never below the true
+    count and at most total words / (counters + 1) above it."""
+    cand = frequent_items(lower_words(lines), "word", counters).select("word", F.col("est").alias("est_n"))
+    return top_k(cand, [F.col("est_n").desc(), F.col("word")], k).select("rank", "word", "est_n")
 
 
 def word_counts_per_file(lines: DataFrame) -> DataFrame:

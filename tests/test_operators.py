@@ -151,3 +151,23 @@ def test_broadcast_check(spark):
     _, hinted = joins.broadcast_if_small(small, max_rows=10)
     _, not_hinted = joins.broadcast_if_small(small, max_rows=9)
     assert hinted and not not_hinted
+
+
+def test_frequent_items_bounds(spark):
+    import random
+
+    from tallyframe.operators.sketches import frequent_items
+
+    rnd = random.Random(5)
+    # a skewed stream: one value a third of all rows, then a long tail
+    values = ["hot"] * 3000 + [f"w{int(rnd.paretovariate(1.2))}" for _ in range(6000)]
+    rnd.shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(4)
+    got = {r.v: (r.est, r.max_error) for r in frequent_items(df, "v", k=20).collect()}
+    exact = {}
+    for v in values:
+        exact[v] = exact.get(v, 0) + 1
+    bound = len(values) / 21
+    for v, (est, err) in got.items():
+        assert exact[v] <= est <= exact[v] + err and err <= bound
+    assert all(v in got for v, c in exact.items() if c > bound)
