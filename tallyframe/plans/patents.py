@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.formats import tab_line
 from tallyframe.functions.keys import integer_key
+from tallyframe.operators.aggregates import count_by
 from tallyframe.operators.dedup import exact_dedup_with_copies, one_row_per_id
 from tallyframe.operators.filters import drop_header_containing, keep_integer_keys
 from tallyframe.operators.joins import (
     broadcast_if_small,
-    last_row_per_key,
     left_join_default,
     lookup_join_inner,
     require_nonempty,
@@ -114,8 +114,7 @@ def patent_enriched_listing(patents: DataFrame, classes: DataFrame, assignees: D
 def patents_per_year(patents: DataFrame) -> DataFrame:
     """Patent rows per grant year as stored text ('' and null are groups);
     header rows (grant year containing 'GYEAR') are dropped."""
-    p = drop_header_containing(patents, "grant_year", YEAR_HEADER)
-    return p.groupBy("grant_year").agg(F.count(F.lit(1)).alias("n"))
+    return count_by(drop_header_containing(patents, "grant_year", YEAR_HEADER), ["grant_year"], "n")
 
 
 def patents_per_state_year(patents: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.formats import tab_line
 from tallyframe.functions.keys import composite_key, year_month
 from tallyframe.functions.numeric import floored_max, non_nan
+from tallyframe.operators.aggregates import floored_max_by, subtotals, sum_by
 from tallyframe.operators.filters import filter_above
 from tallyframe.operators.ranking import top_k_per_group
 from tallyframe.operators.series import (
@@ -48,34 +49,32 @@ def _high():
 def volume_by_symbol(quotes: DataFrame) -> DataFrame:
     """Total traded volume per stock symbol (exact text). Repeated rows each
     count; null volumes are skipped; a 64-bit overflow fails the job."""
-    q = quotes_without_headers(quotes)
-    return q.groupBy(F.col("stock_symbol").alias("symbol")).agg(F.sum(_volume()).alias("total_volume"))
+    q = quotes_without_headers(quotes).select(F.col("stock_symbol").alias("symbol"), _volume().alias("volume"))
+    return sum_by(q, ["symbol"], "volume", "total_volume")
 
 
 def monthly_high_above_volume(quotes: DataFrame, threshold: int = HEAVY_VOLUME) -> DataFrame:
     """Highest price per symbol and month over days whose volume is strictly
     above ``threshold``; floored at 0.0, NaN and null ignored."""
     q = filter_above(quotes_without_headers(quotes).withColumn("volume", _volume()), "volume", threshold)
-    return q.groupBy(
-        F.col("stock_symbol").alias("symbol"), year_month("trade_date").alias("year_month")
-    ).agg(floored_max(_high()).alias("max_high"))
+    return floored_max_by(_symbol_month_high(q), ["symbol", "year_month"], "high", "max_high")
 
 
 def monthly_high(quotes: DataFrame) -> DataFrame:
     """Highest price per symbol and month; volume is never read."""
     q = quotes_without_headers(quotes)
-    return q.groupBy(
-        F.col("stock_symbol").alias("symbol"), year_month("trade_date").alias("year_month")
-    ).agg(floored_max(_high()).alias("max_high"))
+    return floored_max_by(_symbol_month_high(q), ["symbol", "year_month"], "high", "max_high")
+
+
+def _symbol_month_high(q: DataFrame) -> DataFrame:
+    return q.select(F.col("stock_symbol").alias("symbol"), year_month("trade_date").alias("year_month"), _high().alias("high"))
 
 
 def _subtotals_with_route(quotes: DataFrame) -> DataFrame:
     q = quotes_without_headers(quotes).select(
         F.col("stock_symbol").alias("symbol"), year_month("trade_date").alias("year_month"), _volume().alias("volume")
     )
-    return q.groupingSets([["symbol"], ["symbol", "year_month"]], "symbol", "year_month").agg(
-        F.sum("volume").alias("total_volume"), F.grouping("year_month").cast("int").alias("route")
-    )
+    return subtotals(q, ["symbol"], "year_month", "volume", "total_volume", level_col="route")
 
 
 def volume_subtotals(quotes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.formats import tab_line
 from tallyframe.functions.text import clean_word, length_band, token_array, utf16_length, word_label
+from tallyframe.operators.aggregates import count_by
 from tallyframe.operators.ranking import top_k
 from tallyframe.operators.sketches import frequent_items
 from tallyframe.sources.sinks import write_lines, write_routed, write_table
@@ -33,8 +34,7 @@ def lower_words(lines: DataFrame, *keep: str) -> DataFrame:
 
 def word_counts(lines: DataFrame) -> DataFrame:
     """Case-sensitive count of each cleaned word, the empty word included."""
-    w = tokens(lines).select(clean_word("token").alias("word"))
-    return w.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return count_by(tokens(lines).select(clean_word("token").alias("word")), ["word"], "n")
 
 
 def word_counts_by_length_band(lines: DataFrame) -> DataFrame:
@@ -48,8 +48,7 @@ def word_counts_by_length_band(lines: DataFrame) -> DataFrame:
 
 def word_length_histogram(lines: DataFrame) -> DataFrame:
     """Token occurrences per uncleaned token length in UTF-16 code units."""
-    t = tokens(lines).select(utf16_length("token").alias("word_length"))
-    return t.groupBy("word_length").agg(F.count(F.lit(1)).alias("n"))
+    return count_by(tokens(lines).select(utf16_length("token").alias("word_length")), ["word_length"], "n")
 
 
 def top_words(lines: DataFrame, k: int = 100) -> DataFrame:

@@ -23,7 +23,7 @@ from tallyframe.plans.quote_ingest import quote_drop_rejects, read_merged_quotes
 from tallyframe.plans.stocks import volume_by_symbol
 from tallyframe.plans.text import word_counts
 from tallyframe.session import scratch_path
-from tallyframe.sources.tables import read_table, table_path
+from tallyframe.sources.tables import table_path
 from tallyframe.streaming.keyed_table import read_current, write_changes
 from tallyframe.streaming.sources import table_stream, text_file_stream
 
@@ -206,5 +206,3 @@ def streaming_quote_drop_ingest_from_landing(spark: SparkSession, landing: str,
     _await(start_quote_file_ingest(spark, landing, base_quotes, f"{run}/quotes", f"{run}/quarantine", f"{run}/checkpoint"))
     return read_merged_quotes(spark, f"{run}/quotes")
 
-
-__all__ = [n for n in dir() if n.startswith(("start_", "streaming_"))] + ["read_table"]
