@@ -7,6 +7,7 @@ from tallyframe.plans import customers, patents, staff, stocks, text
 
 from .textio import read_output, read_routed, write_input
 
+# Made-up raw input lines for the tests below.
 QUOTES = [
     "exchange,stock_symbol,date,open,high,low,close,volume",
     "X,AAA,2009-01-05,9,10.5,9,10,300000",
