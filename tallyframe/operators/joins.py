@@ -15,18 +15,36 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.filters import assert_rows
 
-# Largest lookup, in rows, that is shipped whole to every task.
+# Largest lookup shipped whole to every task: a row bound and a byte bound.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+def _row_bytes(dim: DataFrame):
+    """Approximate in-memory bytes of a row: text lengths plus 8 per other field."""
+    parts = [F.lit(16)]
+    for field in dim.schema.fields:
+        if field.dataType.typeName() in ("string", "binary"):
+            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 8)
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return total
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool]:
+    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows and
+    about ``max_bytes`` bytes.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
     large table. Returns the (possibly hinted) frame and whether it was hinted.
     """
-    n = dim.limit(max_rows + 1).count()
-    if n <= max_rows:
+    probe = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(dim)).alias("b")).first()
+    n, size = probe["n"], probe["b"] or 0
+    if n <= max_rows and size <= max_bytes:
         return F.broadcast(dim), True
     return dim, False
 

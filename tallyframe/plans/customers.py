@@ -62,7 +62,10 @@ def top_customers_by_spend(custs: DataFrame, txns: DataFrame, k: int = 10) -> Da
     """The ``k`` cust_ids with the highest total spend, with their names."""
     per_id = _spend(transactions(txns.select("txn_id", "cust_id", "amount")), ["cust_id"])
     best = top_k(per_id, [F.col("total").desc(), F.col("cust_id")], k)
-    out = F.broadcast(best).join(customer_names(custs), "cust_id", "left")
+    # Names are looked up for the k winners only: customers are filtered by a
+    # broadcast of k ids before their names are aggregated.
+    wanted = custs.join(F.broadcast(best.select("cust_id")), "cust_id", "left_semi")
+    out = F.broadcast(best).join(customer_names(wanted), "cust_id", "left")
     return out.select("rank", "cust_id", F.coalesce("name", F.lit("")).alias("name"), "n", "total")
 
 

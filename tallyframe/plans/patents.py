@@ -202,7 +202,10 @@ def top_assignees_by_patents(patents: DataFrame, assignees: DataFrame, k: int =
     p = patents.select("patent", integer_key("assignee").alias("assignee")).where(F.col("assignee").isNotNull())
     counts = p.groupBy("assignee").agg(F.count_distinct("patent").alias("n_patents"))
     best = top_k(counts, [F.col("n_patents").desc(), F.col("assignee")], k)
-    names = assignee_lookup(assignees).select("assignee", "company")
+    # Names are looked up for the k winners only.
+    keyed = assignees.withColumn("_k", integer_key("assignee"))
+    wanted = keyed.join(F.broadcast(best.select(F.col("assignee").alias("_k"))), "_k", "left_semi").drop("_k")
+    names = assignee_lookup(wanted).select("assignee", "company")
     out = F.broadcast(best).join(names, "assignee", "left")
     return out.select("rank", "assignee", F.coalesce("company", F.lit("")).alias("company"), "n_patents")
 
