@@ -164,38 +164,96 @@ def ingest_quote_files(spark: SparkSession, drops: DataFrame, table_path: str, q
     rows.write.mode("append").partitionBy("year_month").parquet(table_path)
 
 
-VERSION_PREFIX = "version="
+# The merged quote table lives under ``<root>/data``, partitioned by month; each
+# merge is logged under ``<root>/_merges/pending/merge=N`` (pointing at its
+# staged rows) and marked complete under ``<root>/_merges/done/merge=N``.
+MERGED_SCHEMA = (
+    "exchange string, stock_symbol string, open double, high double, low double, close double, "
+    "volume bigint, adj_close double, source string, file_name string, line_no int, trade_date string, "
+    "year_month string"
+)
 
 
-def current_version(spark: SparkSession, table_root: str) -> int | None:
-    """Number of the newest complete version of a merged quote table."""
-    versions = []
-    for name in list_dirs(spark, table_root):
-        if name.startswith(VERSION_PREFIX) and exists(spark, f"{table_root}/{name}/_SUCCESS"):
-            versions.append(int(name[len(VERSION_PREFIX):]))
-    return max(versions) if versions else None
+MERGED_COLUMNS = [c.split()[0] for c in MERGED_SCHEMA.split(", ")]
+
+
+def _data(root: str) -> str:
+    return f"{root.rstrip('/')}/data"
+
+
+def _log(root: str, state: str) -> str:
+    return f"{root.rstrip('/')}/_merges/{state}"
+
+
+def _merge_numbers(spark: SparkSession, root: str, state: str) -> set[int]:
+    return {int(name.split("=", 1)[1]) for name in list_dirs(spark, _log(root, state)) if name.startswith("merge=")
+            and exists(spark, f"{_log(root, state)}/{name}/_SUCCESS")}
 
 
 def read_merged_quotes(spark: SparkSession, table_root: str, with_lineage: bool = False) -> DataFrame:
-    """The newest complete version of a merged quote table."""
-    v = current_version(spark, table_root)
-    if v is None:
-        raise FileNotFoundError(f"no complete version under {table_root}")
-    df = spark.read.parquet(f"{table_root}/{VERSION_PREFIX}{v}")
-    return df if with_lineage else df.select(*QUOTE_COLUMNS, "source")
+    """The merged quote table (one row per exchange, symbol and day)."""
+    df = spark.read.schema(MERGED_SCHEMA).parquet(_data(table_root))
+    cols = [*QUOTE_COLUMNS, "source"] + (["file_name", "line_no"] if with_lineage else [])
+    return df.select(*cols)
+
+
+def _apply(spark: SparkSession, table_root: str, staged: str, full: bool) -> None:
+    rows = spark.read.schema(MERGED_SCHEMA).parquet(staged)
+    writer = rows.repartition("year_month").write.mode("overwrite").partitionBy("year_month")
+    if not full:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(_data(table_root))
+
+
+def _finish_pending(spark: SparkSession, table_root: str) -> None:
+    """Redo the month overwrites of merges logged as pending but not done."""
+    done = _merge_numbers(spark, table_root, "done")
+    for n in sorted(_merge_numbers(spark, table_root, "pending") - done):
+        entry = spark.read.parquet(f"{_log(table_root, 'pending')}/merge={n}").first()
+        _apply(spark, table_root, entry["staged"], entry["full"])
+        spark.createDataFrame([(n,)], "merge int").write.mode("overwrite").parquet(f"{_log(table_root, 'done')}/merge={n}")
+
+
+def stage_merge(spark: SparkSession, base_quotes: DataFrame, drops: DataFrame, table_root: str) -> int:
+    """Compute a merge and log it as pending, without touching the table.
+
+    Only the months present in the drop lines are read (the table is
+    partitioned by month); the first merge builds the table from
+    ``base_quotes``. The merged months are staged in the shared checkpoint
+    folder. Returns the merge number.
+    """
+    from tallyframe.session import scratch_path
+
+    logged = _merge_numbers(spark, table_root, "pending")
+    n = max(logged) + 1 if logged else 0
+    drop_rows = _drop_rows(drops)
+    full = not exists(spark, f"{_data(table_root)}/_SUCCESS")
+    if full:
+        merged = merge_quotes(_table_rows(base_quotes), drop_rows)
+    else:
+        # Months are bounded by the calendar, so the broadcast list is small;
+        # it prunes the table's partitions at run time.
+        months = drop_rows.select(F.substring("trade_date", 1, 7).alias("year_month")).distinct()
+        current = spark.read.schema(MERGED_SCHEMA).parquet(_data(table_root)).join(F.broadcast(months), "year_month", "left_semi")
+        merged = merge_quotes(current.select(*drop_rows.columns), drop_rows)
+    merged = merged.withColumn("year_month", F.substring("trade_date", 1, 7))
+    staged = scratch_path(spark, f"quote-merge-{n}")
+    merged.select(*MERGED_COLUMNS).write.parquet(staged)
+    entry = spark.createDataFrame([(staged, full)], "staged string, full boolean")
+    entry.write.mode("overwrite").parquet(f"{_log(table_root, 'pending')}/merge={n}")
+    return n
 
 
 def upsert_quote_table(spark: SparkSession, base_quotes: DataFrame, drops: DataFrame, table_root: str) -> int:
-    """Merge valid drop lines into the quote table kept under ``table_root``.
+    """Merge valid drop lines into the quote table kept under ``table_root``,
+    replacing rows by (exchange, stock_symbol, trade_date).
 
-    Each merge writes a new ``version=N`` folder; a version counts once Spark
-    has committed it (``_SUCCESS``), so a stopped merge is redone on restart
-    without duplicate keys. The first merge starts from ``base_quotes``.
-    Returns the new version number.
+    A merge is staged and logged before the table is touched, then only its
+    months are overwritten; a merge stopped at any point is completed by the
+    next call, without duplicate keys, and merging the same lines again
+    changes nothing. Returns the merge number.
     """
-    v = current_version(spark, table_root)
-    current = _table_rows(base_quotes) if v is None else read_merged_quotes(spark, table_root, with_lineage=True)
-    merged = merge_quotes(current, _drop_rows(drops))
-    target = 0 if v is None else v + 1
-    merged.write.mode("overwrite").parquet(f"{table_root}/{VERSION_PREFIX}{target}")
-    return target
+    _finish_pending(spark, table_root)
+    n = stage_merge(spark, base_quotes, drops, table_root)
+    _finish_pending(spark, table_root)
+    return n

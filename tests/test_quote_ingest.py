@@ -126,3 +126,20 @@ def test_raw_files_read_with_positions(spark, tmp_path):
     assert got == [("q1.csv", 1, "exchange,stock_symbol,date,open,high,low,close,volume\r"),
                    ("q1.csv", 2, "X,AAA,2011-01-03,1,2,1,1,5"), ("q1.csv", 3, ""),
                    ("q1.csv", 4, "X,BBB,2011-01-03,1,2,1,1,6")]
+
+
+def test_stopped_merge_is_completed_by_the_next_call(spark, drops, tmp_path):
+    quotes = spark.createDataFrame(
+        [("X", "AAA", "2011-01-03", 1.0, 2.0, 0.5, 1.0, 10, 1.0), ("X", "QQQ", "2010-05-03", 1.0, 2.0, 0.5, 7.0, 10, 1.0)],
+        "exchange string, stock_symbol string, trade_date string, open double, high double, low double, close double, volume bigint, adj_close double",
+    )
+    root = str(tmp_path / "merged")
+    no_drops = drops.limit(0)
+    assert qi.upsert_quote_table(spark, quotes, no_drops, root) == 0
+    assert qi.read_merged_quotes(spark, root).count() == 2
+    # the merge is staged and logged, then "stopped" before the table is rewritten
+    assert qi.stage_merge(spark, quotes, drops, root) == 1
+    assert qi.read_merged_quotes(spark, root).where("stock_symbol = 'CCC'").count() == 0
+    qi.upsert_quote_table(spark, quotes, no_drops, root)
+    got = sorted(map(tuple, qi.read_merged_quotes(spark, root).collect()))
+    assert got == sorted(map(tuple, qi.quote_upsert(quotes, drops).collect()))
