@@ -4,7 +4,7 @@
     python -m tallyframe --local 8 <job> <input> [<second input>] <output>
 
 Inputs are Parquet tables (paths ending in ``.parquet``) or raw text files or
-folders in the original delimited layouts. Text outputs fail when the output
+folders in the raw delimited layouts (see ``tallyframe.sources.text.LAYOUTS``). Text outputs fail when the output
 location exists, except customer_spend, which replaces it.
 """
 

@@ -3,8 +3,8 @@ rankings, approximate statistics and a reproducible sample.
 
 Customer ids are compared as exact text ('04000123' is not '4000123'). Rows of
 txns that share a txn_id are replays (exact copies); the per-transaction
-figures count each transaction once, while customer_spend counts every row as
-the original purchase-ledger job does.
+figures count each transaction once, while customer_spend counts every stored
+row, as a ledger of raw rows.
 """
 
 from __future__ import annotations
