@@ -102,3 +102,11 @@ def test_no_python_in_sql_plans(spark, root):
         fn = next(getattr(m, f"{name}_query") for m in mods if hasattr(m, f"{name}_query"))
         plan = _plan(fn(spark, root))
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "InPandas" not in plan, name
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark, root):
+    plan = _plan(stocks.volume_by_symbol_query(spark, root))
+    assert "ReadSchema: struct<stock_symbol:string,volume:bigint>" in plan
+    plan = _plan(stocks.monthly_high_above_volume_query(spark, root))
+    assert "GreaterThan(volume,300000)" in plan
+    assert "ReadSchema: struct<stock_symbol:string,trade_date:string,high:double,volume:bigint>" in plan
