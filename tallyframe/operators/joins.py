@@ -35,15 +35,18 @@ def _row_bytes(dim: DataFrame):
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool]:
+                       max_bytes: int = BROADCAST_BYTE_LIMIT, required: str | None = None) -> tuple[DataFrame, bool]:
     """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows and
     about ``max_bytes`` bytes.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
-    large table. Returns the (possibly hinted) frame and whether it was hinted.
+    large table. With ``required`` (a name for the message), an empty ``dim``
+    fails at once. Returns the (possibly hinted) frame and whether it was hinted.
     """
     probe = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(dim)).alias("b")).first()
     n, size = probe["n"], probe["b"] or 0
+    if required and n == 0:
+        raise ValueError(f"{required} has no usable row")
     if n <= max_rows and size <= max_bytes:
         return F.broadcast(dim), True
     return dim, False
@@ -72,19 +75,22 @@ def greatest_value_per_key(dim: DataFrame, key: str | Sequence[str], value: str)
     return dim.groupBy(*keys).agg(F.max(value).alias(value))
 
 
-def lookup_join_strict(fact: DataFrame, dim: DataFrame, on: str, what: str = "lookup") -> DataFrame:
+def lookup_join_strict(fact: DataFrame, dim: DataFrame, on: str, what: str = "lookup",
+                       required: bool = False) -> DataFrame:
     """Attach lookup columns to every fact row; a fact key with no lookup row
-    (null included) fails the job, even when only a count is asked."""
+    (null included) fails the job, even when only a count is asked. With
+    ``required``, an empty lookup fails at once."""
     dim = dim.withColumn("_matched", F.lit(True))
-    dim, _ = broadcast_if_small(dim)
+    dim, _ = broadcast_if_small(dim, required=f"{what} lookup" if required else None)
     joined = fact.join(dim, on, "left")
     joined = assert_rows(joined, F.col("_matched").isNotNull(), f"a {on} value has no {what} row")
     return joined.drop("_matched")
 
 
-def lookup_join_inner(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
-    """Attach lookup columns; fact rows with no lookup row are dropped."""
-    dim, _ = broadcast_if_small(dim)
+def lookup_join_inner(fact: DataFrame, dim: DataFrame, on: str, required: str | None = None) -> DataFrame:
+    """Attach lookup columns; fact rows with no lookup row are dropped. With
+    ``required`` (the lookup's name), an empty lookup fails at once."""
+    dim, _ = broadcast_if_small(dim, required=required)
     return fact.join(dim, on, "inner")
 
 

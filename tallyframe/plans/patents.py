@@ -21,7 +21,6 @@ from tallyframe.operators.joins import (
     broadcast_if_small,
     left_join_default,
     lookup_join_inner,
-    require_nonempty,
 )
 from tallyframe.operators.ranking import top_k, top_k_per_group
 from tallyframe.sources.sinks import write_lines, write_table
@@ -75,9 +74,9 @@ def assignee_lookup_dedup(assignees: DataFrame) -> DataFrame:
 def patent_class_titles(patents: DataFrame, classes: DataFrame) -> DataFrame:
     """The class title of each patent row. Rows with a non-integer or unknown
     class are dropped; repeated rows stay repeated. An empty lookup fails."""
-    lookup = require_nonempty(class_lookup(classes).select(F.col("nclass").alias("_k"), "title"), "class lookup")
+    lookup = class_lookup(classes).select(F.col("nclass").alias("_k"), "title")
     keyed = patents.select("patent", integer_key("nclass").alias("_k")).where(F.col("_k").isNotNull())
-    return lookup_join_inner(keyed, lookup, "_k").select("patent", "title")
+    return lookup_join_inner(keyed, lookup, "_k", required="class lookup").select("patent", "title")
 
 
 def patent_assignee_names(patents: DataFrame, assignees: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.formats import tab_line
-from tallyframe.operators.joins import broadcast_if_small, last_row_per_key, lookup_join_strict, require_nonempty
+from tallyframe.operators.joins import broadcast_if_small, last_row_per_key, lookup_join_strict
 from tallyframe.sources.sinks import write_lines
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.text import scan_delimited
@@ -29,8 +29,8 @@ def employee_departments(employees: DataFrame, departments: DataFrame) -> DataFr
     """Department name of every employee row, repeats included. An empty
     department list, or an employee whose department id is null or unknown,
     fails the job (also when only a count is asked)."""
-    lookup = require_nonempty(last_row_per_key(departments, "dept_id", "line_no", ["dept_name"]), "department lookup")
-    joined = lookup_join_strict(employees.select("employee", "dept_id"), lookup.select("dept_id", "dept_name"), "dept_id", "department")
+    lookup = last_row_per_key(departments, "dept_id", "line_no", ["dept_name"]).select("dept_id", "dept_name")
+    joined = lookup_join_strict(employees.select("employee", "dept_id"), lookup, "dept_id", "department", required=True)
     return joined.select("employee", "dept_name")
 
 

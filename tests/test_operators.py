@@ -171,3 +171,12 @@ def test_frequent_items_bounds(spark):
     for v, (est, err) in got.items():
         assert exact[v] <= est <= exact[v] + err and err <= bound
     assert all(v in got for v, c in exact.items() if c > bound)
+
+
+def test_require_nonempty(spark):
+    empty = spark.createDataFrame([], "k string")
+    with pytest.raises(ValueError):
+        joins.require_nonempty(empty, "lookup")
+    with pytest.raises(ValueError):
+        joins.broadcast_if_small(empty, required="lookup")
+    assert joins.require_nonempty(spark.range(1), "lookup").count() == 1
