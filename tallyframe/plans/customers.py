@@ -98,7 +98,7 @@ def customer_repeat_rate_by_month(txns: DataFrame) -> DataFrame:
     window holds one row per month it was active, so its size is bounded by
     the calendar."""
     active = transactions(txns.select("txn_id", "cust_id", "txn_ts", "amount")).select(
-        "cust_id", F.date_trunc("month", "txn_ts").cast("date").alias("month")
+        "cust_id", F.trunc(F.to_date("txn_ts"), "month").alias("month")
     ).distinct()
     prev = F.lag("month").over(Window.partitionBy("cust_id").orderBy("month"))
     flagged = active.withColumn("_repeat", (prev == F.add_months("month", -1)).cast("int"))

@@ -158,7 +158,7 @@ def patent_category_classifier(patents: DataFrame) -> DataFrame:
 def monthly_category_spend(txns: DataFrame) -> DataFrame:
     """Spend per product category and event month (replays once, null amounts out)."""
     t = transactions(txns.select("txn_id", "category", "txn_ts", "amount"))
-    return t.groupBy("category", F.date_trunc("month", "txn_ts").cast("date").alias("month")).agg(
+    return t.groupBy("category", F.trunc(F.to_date("txn_ts"), "month").alias("month")).agg(
         F.sum(F.col("amount").cast("double")).alias("total")
     )
 

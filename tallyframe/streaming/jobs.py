@@ -110,13 +110,16 @@ def start_hourly_state_spend(spark: SparkSession, txns: str, result: str, late:
     change; otherwise open windows are written as they change.
     """
     src = table_stream(spark, txns, max_files_per_trigger)
-    # Event time as an instant (the session time zone is UTC), as watermarks require.
-    on_time = src.where(~is_late()).withColumn("_event", F.col("txn_ts").cast("timestamp"))
-    on_time = on_time.withWatermark("_event", LATE_AFTER)
+    # Event time as an instant, reading the stored wall clock as UTC whatever
+    # the session time zone, since watermarks need instants.
+    ts = F.col("txn_ts")
+    event = F.make_timestamp_ltz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts), F.lit("UTC"))
+    on_time = src.where(~is_late()).withColumn("_event", event).withWatermark("_event", LATE_AFTER)
     t = on_time.dropDuplicates(["txn_id", "_event"]).where(F.col("amount").isNotNull())
+    hour = F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:00:00"))
     agg = t.groupBy("state", F.window("_event", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("double")).alias("total")
-    ).select("state", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "n", "total")
+        F.min(hour).alias("window_start"), F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("double")).alias("total")
+    ).select("state", "window_start", "n", "total")
     mode = "append" if closed_windows_only else "update"
     windows = _start(agg, f"{checkpoint}/windows", available_now, mode, _changes_sink(result))
     late_rows = _start(src.where(is_late()), f"{checkpoint}/late", available_now, "append", path=late)

@@ -128,3 +128,18 @@ def test_word_counts_stream_equals_batch(spark, tmp_path):
     result = _run_in_two_parts(spark, rows, lines.schema, folder, jobs.start_word_counts, tmp_path)
     got = read_current(spark, result, ["word"])
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in text.word_counts(lines).collect()])
+
+
+def test_hourly_windows_do_not_depend_on_session_time_zone(txn_stream, tmp_path):
+    spark, rows, folder = txn_stream
+    _land(spark, rows, TXN_SCHEMA, folder, 0, len(rows))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        result = str(tmp_path / "result")
+        jobs._await(jobs.start_hourly_state_spend(spark, folder, result, str(tmp_path / "late"), str(tmp_path / "ckpt"),
+                                                  closed_windows_only=False))
+        got = {r.window_start.minute for r in read_current(spark, result, ["state", "window_start"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {0}
