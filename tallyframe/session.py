@@ -43,12 +43,31 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tally
     return spark
 
 
+# Sizing for large inputs on a cluster: scan splits of 256 MB, and shuffles
+# that start with many partitions which adaptive execution merges up to about
+# 128 MB each, so neither a 100 TB scan nor a small lookup gets the wrong task
+# count. Values set by spark-submit take precedence.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.shuffle.partitions": "2000",
+}
+
+
 def job_session(app: str = "tallyframe") -> SparkSession:
     """A session for jobs launched by spark-submit: the master and resources
-    come from the submit configuration; only the job settings are added."""
+    come from the submit configuration; the job settings are added, and the
+    cluster sizing where the submit configuration leaves it unset."""
+    from pyspark import SparkConf
+
+    submitted = SparkConf()
     builder = SparkSession.builder.appName(app)
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
+    for key, value in CLUSTER_CONF.items():
+        if not submitted.contains(key):
+            builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
