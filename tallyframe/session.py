@@ -59,16 +59,15 @@ def job_session(app: str = "tallyframe") -> SparkSession:
     """A session for jobs launched by spark-submit: the master and resources
     come from the submit configuration; the job settings are added, and the
     cluster sizing where the submit configuration leaves it unset."""
-    from pyspark import SparkConf
-
-    submitted = SparkConf()
     builder = SparkSession.builder.appName(app)
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
+    spark = builder.getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for key, value in CLUSTER_CONF.items():
         if not submitted.contains(key):
-            builder = builder.config(key, value)
-    return builder.getOrCreate()
+            spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
