@@ -3,6 +3,11 @@
     spark-submit --py-files tallyframe.zip tallyframe/__main__.py <job> <input> [<second input>] <output>
     python -m tallyframe --local 8 <job> <input> [<second input>] <output>
 
+Operational jobs: ``ingest_quotes <raw files> <table> <quarantine>``,
+``merge_quotes <base quotes> <raw files> <table root>``,
+``stream_quote_files <landing> <base quotes> <table root> <quarantine> <checkpoint>`` and
+``classify_patents <patents> <output>``.
+
 Inputs are Parquet tables (paths ending in ``.parquet``) or raw text files or
 folders in the raw delimited layouts (see ``tallyframe.sources.text.LAYOUTS``). Text outputs fail when the output
 location exists, except customer_spend, which replaces it.
@@ -33,16 +38,67 @@ JOBS = {
 }
 
 
+def _drops(spark, path):
+    from tallyframe.plans.quote_ingest import read_raw_quote_files
+
+    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_raw_quote_files(spark, path)
+
+
+def ingest_quotes(spark, drops_path, table_path, quarantine_path):
+    """Append valid lines of new raw quote files to a month-partitioned table;
+    bad lines go to the quarantine table."""
+    from tallyframe.plans.quote_ingest import ingest_quote_files
+
+    ingest_quote_files(spark, _drops(spark, drops_path), table_path, quarantine_path)
+
+
+def merge_quotes(spark, base_quotes_path, drops_path, table_root):
+    """Merge valid raw quote lines into the daily quote table kept under table_root."""
+    from tallyframe.plans.quote_ingest import upsert_quote_table
+
+    upsert_quote_table(spark, spark.read.parquet(base_quotes_path), _drops(spark, drops_path), table_root)
+
+
+def stream_quote_files(spark, landing, base_quotes_path, table_root, quarantine, checkpoint):
+    """Keep ingesting raw quote files as they land (runs until stopped)."""
+    from tallyframe.streaming.jobs import start_quote_file_ingest
+
+    start_quote_file_ingest(spark, landing, base_quotes_path, table_root, quarantine, checkpoint,
+                            available_now=False).awaitTermination()
+
+
+def classify_patents(spark, patents_path, output_path):
+    """Train the category classifier, write predictions and the held-out accuracy."""
+    from tallyframe.plans.learning import write_patent_category_predictions
+
+    result = write_patent_category_predictions(spark, patents_path, output_path)
+    print(f"held-out accuracy {result.test_accuracy:.4f} on {result.n_test} patents")
+
+
+# Operational jobs: name -> (function, number of paths).
+OPERATIONS = {
+    "ingest_quotes": (ingest_quotes, 3),
+    "merge_quotes": (merge_quotes, 3),
+    "stream_quote_files": (stream_quote_files, 5),
+    "classify_patents": (classify_patents, 2),
+}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyframe", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("paths", nargs="+", help="input location(s), then the output location")
+    parser.add_argument("job", choices=sorted(JOBS) + sorted(OPERATIONS))
+    parser.add_argument("paths", nargs="+", help="input location(s), then the output location(s)")
     parser.add_argument("--local", type=int, default=0, metavar="CORES",
                         help="run on this many local cores instead of the cluster configured by spark-submit")
     args = parser.parse_args(argv)
-    fn, n_inputs = JOBS[args.job]
-    if len(args.paths) != n_inputs + 1:
-        parser.error(f"{args.job} takes {n_inputs} input(s) and one output")
+    if args.job in OPERATIONS:
+        fn, n_paths = OPERATIONS[args.job]
+        if len(args.paths) != n_paths:
+            parser.error(f"{args.job} takes {n_paths} paths")
+    else:
+        fn, n_inputs = JOBS[args.job]
+        if len(args.paths) != n_inputs + 1:
+            parser.error(f"{args.job} takes {n_inputs} input(s) and one output")
     spark = local_session(cores=args.local, shuffle_partitions=args.local) if args.local else job_session(args.job)
     fn(spark, *args.paths)
 
