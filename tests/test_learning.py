@@ -68,3 +68,26 @@ def test_return_clusters(spark, root):
     assert not out.duplicated(["exchange", "stock_symbol"]).any()
     assert out["corr_to_cluster"].between(-1 - 1e-9, 1 + 1e-9).all()
     assert (out.groupby("cluster").size() == out.groupby("cluster")["cluster_size"].first()).all()
+
+
+def test_return_clusters_separate_independent_factors(spark):
+    import datetime as dt
+
+    rng = np.random.default_rng(3)
+    days = [dt.date(2009, 1, 1) + dt.timedelta(days=i) for i in range(120)]
+    factors = rng.normal(0, 0.02, size=(2, len(days)))
+    rows = []
+    # Made-up price series: symbols A* follow factor 0, B* follow factor 1.
+    for group, prefix in enumerate("AB"):
+        for j in range(6):
+            price = 100.0
+            for d, f in zip(days, factors[group]):
+                price = float(price * (1 + f + rng.normal(0, 0.002)))
+                rows.append(("X", f"{prefix}{j}", d.isoformat(), price, price, price, price, 1000, price))
+    quotes = spark.createDataFrame(rows, "exchange string, stock_symbol string, trade_date string, open double, "
+                                         "high double, low double, close double, volume bigint, adj_close double")
+    out = learning.symbol_return_clusters(quotes, k=2).toPandas()
+    by_group = out.groupby(out["stock_symbol"].str[0])["cluster"].nunique()
+    assert (by_group == 1).all()
+    assert out.groupby("cluster")["stock_symbol"].apply(lambda s: s.str[0].nunique()).max() == 1
+    assert (out["corr_to_cluster"] > 0.9).all()
