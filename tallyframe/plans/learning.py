@@ -163,29 +163,56 @@ def monthly_category_spend(txns: DataFrame) -> DataFrame:
     )
 
 
-def monthly_spend_forecast(txns: DataFrame, history_months: int = 12) -> DataFrame:
-    """Next month's spend per category from a least-squares linear trend over
-    the category's last ``history_months`` monthly totals (a flat forecast when
-    only one month exists). Fitted from per-category sums, in one aggregate."""
-    m = monthly_category_spend(txns)
-    idx = F.months_between("month", F.lit("2000-01-01").cast("date")).cast("double")
-    m = m.withColumn("x", idx)
+def _month_index(col: str):
+    return F.months_between(col, F.lit("2000-01-01").cast("date")).cast("double")
+
+
+def _trend_fit(monthly: DataFrame, history_months: int) -> DataFrame:
+    """Least-squares line (slope, intercept over a month index) through each
+    category's last ``history_months`` monthly totals; flat with one month."""
+    m = monthly.withColumn("x", _month_index("month"))
     recent = m.withColumn("_r", F.row_number().over(Window.partitionBy("category").orderBy(F.col("month").desc())))
     recent = recent.where(F.col("_r") <= history_months)
     s = recent.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_months"), F.sum("x").alias("sx"), F.sum("total").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("total")).alias("sxy"),
-        F.max("month").alias("last_month"), F.max_by("total", "month").alias("last_total"), F.max("x").alias("last_x"),
+        F.max("month").alias("last_month"), F.max_by("total", "month").alias("last_total"),
     )
     denom = F.col("n_months") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n_months") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     s = s.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n_months"))
-    return s.select(
-        "category",
-        F.add_months("last_month", 1).alias("forecast_month"),
-        (F.col("intercept") + F.col("slope") * (F.col("last_x") + 1)).alias("forecast_total"),
-        "last_month", "last_total", "n_months", "slope",
-    )
+    return s.select("category", "n_months", "slope", "intercept", "last_month", "last_total")
+
+
+def _at(month_col: str):
+    return F.col("intercept") + F.col("slope") * _month_index(month_col)
+
+
+def monthly_spend_forecast(txns: DataFrame, history_months: int = 12) -> DataFrame:
+    """Next month's spend per category from a least-squares linear trend over
+    the category's last ``history_months`` monthly totals (a flat forecast when
+    only one month exists). Fitted from per-category sums, in one aggregate."""
+    fit = _trend_fit(monthly_category_spend(txns), history_months).withColumn(
+        "forecast_month", F.add_months("last_month", 1))
+    return fit.select("category", "forecast_month", _at("forecast_month").alias("forecast_total"),
+                      "last_month", "last_total", "n_months", "slope")
+
+
+def monthly_spend_forecast_backtest(txns: DataFrame, history_months: int = 12) -> DataFrame:
+    """Held-out check of the forecast: each category's last month is hidden,
+    forecast from the months before it, and compared with what happened.
+    Categories with a single month have nothing to forecast from."""
+    monthly = monthly_category_spend(txns)
+    last = monthly.groupBy("category").agg(F.max("month").alias("_last"))
+    tagged = monthly.join(F.broadcast(last), "category")
+    history = tagged.where(F.col("month") < F.col("_last")).select("category", "month", "total")
+    actual = tagged.where(F.col("month") == F.col("_last")).select("category", F.col("month").alias("forecast_month"),
+                                                                 F.col("total").alias("actual_total"))
+    fit = _trend_fit(history, history_months)
+    out = fit.join(actual, "category").withColumn("forecast_total", _at("forecast_month"))
+    err = F.abs(F.col("forecast_total") - F.col("actual_total"))
+    return out.select("category", "forecast_month", "forecast_total", "actual_total", err.alias("abs_error"),
+                      F.try_divide(err, F.abs(F.col("actual_total"))).alias("rel_error"))
 
 
 # ---------------------------------------------------------------- return clusters
@@ -265,5 +292,9 @@ def monthly_spend_forecast_query(spark: SparkSession, root: str) -> DataFrame:
     return monthly_spend_forecast(read_table(spark, root, "txns"))
 
 
+def monthly_spend_forecast_backtest_query(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_spend_forecast_backtest(read_table(spark, root, "txns"))
+
+
 def symbol_return_clusters_query(spark: SparkSession, root: str) -> DataFrame:
     return symbol_return_clusters(read_table(spark, root, "quotes"))

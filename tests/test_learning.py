@@ -91,3 +91,22 @@ def test_return_clusters_separate_independent_factors(spark):
     assert (by_group == 1).all()
     assert out.groupby("cluster")["stock_symbol"].apply(lambda s: s.str[0].nunique()).max() == 1
     assert (out["corr_to_cluster"] > 0.9).all()
+
+
+def test_forecast_backtest_hides_the_last_month(spark, root):
+    txns = spark.read.parquet(f"{root}/txns.parquet")
+    bt = {r.category: r for r in learning.monthly_spend_forecast_backtest(txns, history_months=6).collect()}
+    monthly = learning.monthly_category_spend(txns).toPandas()
+    for cat, g in monthly.groupby("category"):
+        g = g.sort_values("month")
+        hist, last = g.iloc[:-1].tail(6), g.iloc[-1]
+        if len(hist) == 0:
+            assert cat not in bt
+            continue
+        x = np.array([(m.year - 2000) * 12 + (m.month - 1) for m in hist["month"]], dtype=float)
+        target = (last["month"].year - 2000) * 12 + (last["month"].month - 1)
+        expect = np.polyval(np.polyfit(x, hist["total"].to_numpy(), 1), target) if len(x) > 1 else hist["total"].iloc[-1]
+        r = bt[cat]
+        assert r.forecast_month == last["month"]
+        assert math.isclose(r.actual_total, last["total"], rel_tol=1e-12)
+        assert math.isclose(r.forecast_total, expect, rel_tol=1e-6, abs_tol=1e-6)
