@@ -1,9 +1,9 @@
 """Joins against lookup (dimension) tables.
 
 Lookups are first collapsed to one row per key, so a join never multiplies
-fact rows. A lookup is broadcast only after its row count has been checked
-against a bound; a larger one is joined by shuffle, where adaptive execution
-splits skewed fact keys.
+fact rows. A lookup is broadcast only after its row count and approximate
+byte size have been checked against bounds; a larger one is joined by
+shuffle, where adaptive execution splits skewed fact keys.
 """
 
 from __future__ import annotations

@@ -1,4 +1,5 @@
-"""The reusable steps on small hand-made tables, odd rows included."""
+"""The reusable steps on small hand-made tables, odd rows included. All rows,
+names and values below are made up for the tests."""
 
 import math
 

@@ -143,3 +143,27 @@ def test_hourly_windows_do_not_depend_on_session_time_zone(txn_stream, tmp_path)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == {0}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_registered_streaming_queries_equal_batch(spark, dataset):
+    from pyspark.sql import functions as F
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+    txns = spark.read.parquet(f"{root}/txns.parquet")
+    t = customers.transactions(txns)
+    pairs = [
+        (jobs.streaming_volume_by_symbol_query(spark, root), stocks.volume_by_symbol_query(spark, root)),
+        (jobs.streaming_word_counts_query(spark, root), text.word_counts_query(spark, root)),
+        (jobs.streaming_customer_spend_query(spark, root),
+         t.groupBy("cust_id").agg(F.count(F.lit(1)), F.sum(F.col("amount").cast("double")), F.max("loaded_at"))),
+        (jobs.streaming_daily_category_spend_query(spark, root),
+         t.groupBy(F.to_date("txn_ts"), "category").agg(F.count(F.lit(1)), F.sum(F.col("amount").cast("double")))),
+        (jobs.streaming_txn_dedup_query(spark, root), txns.distinct()),
+        (jobs.streaming_hourly_state_spend_query(spark, root),
+         customers.transactions(txns.where(~jobs.is_late())).groupBy(
+             "state", F.to_timestamp_ntz(F.date_format("txn_ts", "yyyy-MM-dd HH:00:00"))).agg(
+             F.count(F.lit(1)), F.sum(F.col("amount").cast("double")))),
+    ]
+    for got, expected in pairs:
+        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
