@@ -257,3 +257,17 @@ def test_other_white_space_is_part_of_a_token(spark):
     got = {r.word: r.n for r in text.word_counts(df).collect()}
     # vertical tab and no-break space are not separators
     assert got == {"ab": 1, "cd": 1}
+
+
+def test_last_line_wins_across_file_splits(spark, tmp_path):
+    lines = ["2\tfirst"] + [f"{1000 + i}\tfiller title number {i}" for i in range(400)] + ["002\tlast"]
+    path = write_input(tmp_path, "classes.txt", lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        classes = patents.read_classes(spark, path)
+        assert classes.rdd.getNumPartitions() > 4
+        got = {r.nclass: r.title for r in patents.class_lookup(classes).where("nclass = 2").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {2: "last"}
