@@ -11,16 +11,30 @@ TABLES = ["quotes", "quote_drops", "patents", "patent_classes", "assignees", "em
           "departments", "custs", "txns", "text_lines"]
 
 
-def duck(root: str, sql: str) -> list[tuple]:
+# DuckDB result types and the Spark types they correspond to.
+DUCK_TO_SPARK = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "FLOAT": "float",
+                 "DATE": "date", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>", "BOOLEAN": "boolean"}
+
+
+def _connect(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    rel = con.execute(sql)
+    return con
+
+
+def duck(root: str, sql: str) -> list[tuple]:
+    rel = _connect(root).execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
 
 
+def duck_types(root: str, sql: str) -> list[str]:
+    """Spark type names of the SQL's result columns."""
+    return [DUCK_TO_SPARK.get(str(t), str(t)) for t in _connect(root).sql(sql).types]
+
+
 def _norm(v, digits=9):
     if isinstance(v, float):
         if math.isnan(v):

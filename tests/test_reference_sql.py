@@ -7,7 +7,7 @@ import pytest
 from tallyframe.plans import customers, patents, staff, stocks, text
 from tallyframe.plans.reference_sql import reference_sql, reference_sql_names
 
-from .compare import assert_same_rows, duck
+from .compare import assert_same_rows, duck, duck_types
 
 MODULES = [stocks, patents, staff, customers, text]
 
@@ -27,5 +27,6 @@ def test_matches_reference_sql(spark, name, dataset):
     df = query_function(name)(spark, root)
     cols, expected = duck(root, reference_sql(name))
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    assert [t for _, t in df.dtypes] == duck_types(root, reference_sql(name))
     actual = [tuple(r) for r in df.collect()]
     assert_same_rows(actual, expected, label=name)
