@@ -167,3 +167,16 @@ def test_registered_streaming_queries_equal_batch(spark, dataset):
     ]
     for got, expected in pairs:
         assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_change_table_keeps_newest_row_per_key(spark, tmp_path):
+    from tallyframe.streaming.keyed_table import compact, write_changes
+
+    path = str(tmp_path / "changes")
+    write_changes(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), path, 0)
+    write_changes(spark.createDataFrame([("a", 5)], "k string, n long"), path, 1)
+    # a replayed batch replaces its own partition
+    write_changes(spark.createDataFrame([("a", 7)], "k string, n long"), path, 1)
+    assert sorted(map(tuple, read_current(spark, path, ["k"]).collect())) == [("a", 7), ("b", 2)]
+    compact(spark, path, ["k"], str(tmp_path / "plain"))
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "plain")).collect())) == [("a", 7), ("b", 2)]
