@@ -97,7 +97,9 @@ def test_subtotals_scan_once(spark, root):
 def test_no_python_in_sql_plans(spark, root):
     from tallyframe.plans.reference_sql import reference_sql_names
 
-    mods = [stocks, patents, staff, customers, text]
+    from tallyframe.plans import quote_ingest
+
+    mods = [stocks, patents, staff, customers, text, quote_ingest]
     for name in reference_sql_names():
         fn = next(getattr(m, f"{name}_query") for m in mods if hasattr(m, f"{name}_query"))
         plan = _plan(fn(spark, root))

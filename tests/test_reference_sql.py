@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from tallyframe.plans import customers, patents, staff, stocks, text
+from tallyframe.plans import customers, learning, patents, quote_ingest, staff, stocks, text
 from tallyframe.plans.reference_sql import reference_sql, reference_sql_names
 
 from .compare import assert_same_rows, duck, duck_types
 
-MODULES = [stocks, patents, staff, customers, text]
+MODULES = [stocks, patents, staff, customers, text, quote_ingest, learning]
 
 
 def query_function(name):
