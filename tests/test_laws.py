@@ -101,6 +101,8 @@ def test_no_python_in_sql_plans(spark, root):
 
     mods = [stocks, patents, staff, customers, text, quote_ingest]
     for name in reference_sql_names():
+        if name.startswith("streaming_"):
+            continue
         fn = next(getattr(m, f"{name}_query") for m in mods if hasattr(m, f"{name}_query"))
         plan = _plan(fn(spark, root))
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "InPandas" not in plan, name

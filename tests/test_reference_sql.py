@@ -6,10 +6,13 @@ import pytest
 
 from tallyframe.plans import customers, learning, patents, quote_ingest, staff, stocks, text
 from tallyframe.plans.reference_sql import reference_sql, reference_sql_names
+from tallyframe.streaming import jobs
 
 from .compare import assert_same_rows, duck, duck_types
 
-MODULES = [stocks, patents, staff, customers, text, quote_ingest, learning]
+MODULES = [stocks, patents, staff, customers, text, quote_ingest, learning, jobs]
+# Run from a landing folder prepared outside the library, so not covered here.
+NOT_HERE = {"streaming_quote_drop_ingest"}
 
 
 def query_function(name):
@@ -21,7 +24,7 @@ def query_function(name):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", [n for n in reference_sql_names() if n not in NOT_HERE])
 def test_matches_reference_sql(spark, name, dataset):
     root = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
     df = query_function(name)(spark, root)
