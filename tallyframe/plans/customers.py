@@ -28,8 +28,9 @@ def customer_names(custs: DataFrame) -> DataFrame:
 
 
 def transactions(txns: DataFrame) -> DataFrame:
-    """One row per transaction with a non-null amount (replays removed)."""
-    return one_row_per_id(txns, "txn_id").where(F.col("amount").isNotNull())
+    """One row per transaction with a non-null amount (replays removed; the
+    filter runs before the shuffle that removes them)."""
+    return one_row_per_id(txns.where(F.col("amount").isNotNull()), "txn_id")
 
 
 def _spend(df: DataFrame, keys: list) -> DataFrame:
@@ -54,8 +55,8 @@ def customer_spend_by_category(txns: DataFrame) -> DataFrame:
 
 def customer_monthly_spend(txns: DataFrame) -> DataFrame:
     """Transactions and spend per cust_id and event-time month."""
-    t = transactions(txns.select("txn_id", "cust_id", "txn_ts", "amount")).withColumn("month", F.date_format("txn_ts", "yyyy-MM"))
-    return _spend(t, ["cust_id", "month"])
+    t = txns.select("txn_id", "cust_id", F.date_format("txn_ts", "yyyy-MM").alias("month"), "amount")
+    return _spend(transactions(t), ["cust_id", "month"])
 
 
 def top_customers_by_spend(custs: DataFrame, txns: DataFrame, k: int = 10) -> DataFrame:
