@@ -180,3 +180,23 @@ def test_change_table_keeps_newest_row_per_key(spark, tmp_path):
     assert sorted(map(tuple, read_current(spark, path, ["k"]).collect())) == [("a", 7), ("b", 2)]
     compact(spark, path, ["k"], str(tmp_path / "plain"))
     assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "plain")).collect())) == [("a", 7), ("b", 2)]
+
+
+def test_closed_windows_are_written_once_with_final_values(txn_stream, tmp_path):
+    from pyspark.sql import functions as F
+
+    spark, rows, folder = txn_stream
+    for start in range(0, len(rows), 10):
+        _land(spark, rows, TXN_SCHEMA, folder, start, start + 10)
+    result = str(tmp_path / "result")
+    jobs._await(jobs.start_hourly_state_spend(spark, folder, result, str(tmp_path / "late"), str(tmp_path / "ckpt"),
+                                              max_files_per_trigger=1, closed_windows_only=True))
+    changes = spark.read.parquet(result)
+    assert changes.count() > 0
+    assert changes.groupBy("state", "window_start").count().where("count > 1").count() == 0
+    src = spark.read.parquet(folder)
+    final = customers.transactions(src.where(~jobs.is_late())).groupBy(
+        "state", F.to_timestamp_ntz(F.date_format("txn_ts", "yyyy-MM-dd HH:00:00")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("double")).alias("total"))
+    written = changes.select("state", "window_start", "n", "total")
+    assert written.exceptAll(final).count() == 0
