@@ -18,6 +18,7 @@ from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.operators.series import BAR_KEY, quotes_without_headers
 from tallyframe.sources.fs import exists, list_dirs
 from tallyframe.sources.tables import read_table
+from tallyframe.sources.text import numbered_lines
 
 # A plain decimal: optional sign, digits, optional fraction; nothing else.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -137,12 +138,8 @@ def quote_upsert_query(spark: SparkSession, root: str) -> DataFrame:
 
 def read_raw_quote_files(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line) for every line of the raw files under
-    ``path``; each file is read whole, so line positions are exact."""
-    from tallyframe.streaming.sources import whole_file_lines
-
-    raw = spark.read.text(path, wholetext=True)
-    name = F.col("file_name") if "file_name" in raw.columns else F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    return whole_file_lines(raw.select(name.alias("file_name"), F.col("value").alias("content")))
+    ``path``, with exact 1-based positions (files are read in parallel splits)."""
+    return numbered_lines(spark, path)
 
 
 def ingest_quote_files(spark: SparkSession, drops: DataFrame, table_path: str, quarantine_path: str) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.keys import integer_key as parse_key
@@ -45,6 +45,44 @@ def scan_lines(spark: SparkSession, path: str, with_position: bool = False) -> D
     return df
 
 
+def _file_name(raw: DataFrame):
+    """A file's name: its ``file_name=`` folder when laid out that way, else the file's own name."""
+    if "file_name" in raw.columns:
+        return F.col("file_name")
+    return F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+
+
+def split_lines(raw: DataFrame) -> DataFrame:
+    """(file_name, _block, line) of a text read (batch or stream): the file's
+    name and the start of the split each line was read from."""
+    return raw.select(_file_name(raw).alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+                      F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) from :func:`split_lines` rows of a static
+    read: lines are counted per split, the counts become per-file offsets, and
+    each line is numbered within its own split, so no step holds more than one
+    split."""
+    from tallyframe.operators.joins import broadcast_if_small
+
+    lines = lines.withColumn("_seq", F.monotonically_increasing_id())
+    per_block = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select("file_name", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets, _ = broadcast_if_small(offsets)
+    within = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_seq"))
+    return lines.join(offsets, ["file_name", "_block"]).select(
+        "file_name", (F.col("_off") + within).cast("int").alias("line_no"), "line")
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, line) for every line of the text files under
+    ``path``: lines end at LF (a CR before it stays in the line), positions are
+    1-based within each file, and files are read in parallel splits."""
+    return number_lines(split_lines(spark.read.option("lineSep", "\n").text(path)))
+
+
 def split_fields(line: str, sep: str):
     """Fields of a line, split on every ``sep``, trailing empty fields removed."""
     stripped = F.regexp_replace(F.col(line), "(" + re.escape(sep) + ")+\\z", "")

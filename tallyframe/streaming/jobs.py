@@ -24,6 +24,7 @@ from tallyframe.plans.stocks import volume_by_symbol
 from tallyframe.plans.text import word_counts
 from tallyframe.session import scratch_path
 from tallyframe.sources.tables import table_path
+from tallyframe.sources.text import number_lines
 from tallyframe.streaming.keyed_table import read_current, write_changes
 from tallyframe.streaming.sources import table_stream, text_file_stream
 
@@ -136,15 +137,16 @@ def start_txn_dedup(spark: SparkSession, txns: str, output: str, checkpoint: str
 def start_quote_file_ingest(spark: SparkSession, landing: str, base_quotes: str, table_root: str, quarantine: str,
                             checkpoint: str, available_now: bool = True,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Ingest raw quote files as they land: each file is read whole in one
+    """Ingest raw quote files as they land: each file is processed within one
     micro-batch (by default a batch takes every file that has arrived, since
-    the merge does not depend on the order of files), its rejects go to ``quarantine`` (the file's own partition,
+    the merge does not depend on the order of files) and its lines are
+    numbered in parallel splits; its rejects go to ``quarantine`` (the file's own partition,
     replaced on replay) and its valid lines are merged into the versioned quote
     table under ``table_root`` (idempotent, so a replayed batch changes nothing)."""
     base = spark.read.parquet(base_quotes)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = number_lines(batch).persist()
         (quote_drop_rejects(batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_name").parquet(quarantine))
         upsert_quote_table(spark, base, batch, table_root)

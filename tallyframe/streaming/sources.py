@@ -1,14 +1,14 @@
-"""Streaming sources: an append-only Parquet table, and a folder of raw text
-files that arrive whole."""
+"""Streaming sources: an append-only Parquet table, and a folder that receives
+raw text files."""
 
 from __future__ import annotations
 
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyframe.sources.fs import is_file
+from tallyframe.sources.text import split_lines
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,28 +26,12 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def whole_file_lines(files: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) for rows of (file_name, content): lines split
-    on LF, a CR before it kept, 1-based positions, no line after a final LF."""
-    pieces = F.split(F.col("content"), "\n", -1)
-    n = F.size(pieces) - F.when(F.col("content").endswith("\n"), 1).otherwise(0)
-    trimmed = F.slice(pieces, 1, n)
-    exploded = files.select(
-        "file_name",
-        F.posexplode(trimmed).alias("pos", "line"),
-    )
-    return exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
 def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of raw text files arriving in ``folder``; each file is read
-    whole in one micro-batch, so it is processed exactly once."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    """Lines of raw text files arriving in ``folder``, as (file_name, _block,
+    line) split at LF; a file is always read within a single micro-batch, so
+    it is processed exactly once. Number the lines of each micro-batch with
+    :func:`tallyframe.sources.text.number_lines`."""
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(folder)
-    # A landing folder laid out as file_name=<name>/ names each file by its
-    # folder; otherwise the file's own name is used.
-    name = F.col("file_name") if "file_name" in raw.columns else F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    files = raw.select(name.alias("file_name"), F.col("value").alias("content"))
-    return whole_file_lines(files)
+    return split_lines(reader.load(folder))

@@ -143,3 +143,23 @@ def test_stopped_merge_is_completed_by_the_next_call(spark, drops, tmp_path):
     qi.upsert_quote_table(spark, quotes, no_drops, root)
     got = sorted(map(tuple, qi.read_merged_quotes(spark, root).collect()))
     assert got == sorted(map(tuple, qi.quote_upsert(quotes, drops).collect()))
+
+
+def test_line_numbers_survive_file_splits(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    # made-up raw lines: numbered text with CR line ends and blank lines in between
+    body = "".join(f"X,S{i},2011-01-03,1,2,1,1,{i}\r\n" if i % 7 else "\n" for i in range(1, 3001))
+    (folder / "big.csv").write_text(body)
+    (folder / "small.csv").write_text("a\n\nb")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 5
+        got = qi.read_raw_quote_files(spark, str(folder))
+        rows = {(r.file_name, r.line_no): r.line for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = {("big.csv", i): (f"X,S{i},2011-01-03,1,2,1,1,{i}\r" if i % 7 else "") for i in range(1, 3001)}
+    expected.update({("small.csv", 1): "a", ("small.csv", 2): "", ("small.csv", 3): "b"})
+    assert rows == expected
