@@ -114,3 +114,13 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, root):
     plan = _plan(stocks.monthly_high_above_volume_query(spark, root))
     assert "GreaterThan(volume,300000)" in plan
     assert "ReadSchema: struct<stock_symbol:string,trade_date:string,high:double,volume:bigint>" in plan
+
+
+def test_skewed_keys_are_pre_aggregated_before_the_shuffle(spark, root):
+    import re
+
+    for df in (customers.customer_spend_query(spark, root), text.word_counts_query(spark, root),
+               patents.patents_per_assignee_year_query(spark, root)):
+        plan = _plan(df)
+        # a shuffle on the grouping key sits directly above a partial aggregate
+        assert re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*HashAggregate\([^\n]*partial_", plan), plan
