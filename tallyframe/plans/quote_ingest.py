@@ -148,7 +148,9 @@ def ingest_quote_files(spark: SparkSession, drops: DataFrame, table_path: str, q
 
     The quarantine is written first, replacing each file's own partition, so
     a rerun after a stop rewrites it without duplicates; the quote table append
-    is the commit point that marks a file as ingested.
+    is the commit point that marks a file as ingested. A file with no valid
+    line leaves no mark, so later runs check it again and rewrite the same
+    quarantine partition.
     """
     new = drops
     if exists(spark, table_path):
