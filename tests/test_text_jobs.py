@@ -271,3 +271,20 @@ def test_last_line_wins_across_file_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == {2: "last"}
+
+
+def test_table_writers(spark, tmp_path):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    for write, query in ((patents.write_patent_exact_dedup, patents.patent_exact_dedup_query),
+                         (patents.write_patent_enriched_listing, patents.patent_enriched_listing_query),
+                         (text.write_word_file_index, text.word_file_index_query)):
+        out = str(tmp_path / write.__name__)
+        write(spark, root, out)
+        written = spark.read.parquet(out)
+        expected = query(spark, root)
+        assert written.columns == expected.columns
+        assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+        with pytest.raises(Exception):
+            write(spark, root, out)
