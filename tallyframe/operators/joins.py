@@ -39,11 +39,12 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows and
     about ``max_bytes`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
-    large table. With ``required`` (a name for the message), an empty ``dim``
-    fails at once. Returns the (possibly hinted) frame and whether it was hinted.
+    The probe is a distributed count and byte sum (partial aggregation in every
+    task, one row back), so no single task ever holds the lookup. With
+    ``required`` (a name for the message), an empty ``dim`` fails at once.
+    Returns the (possibly hinted) frame and whether it was hinted.
     """
-    probe = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(dim)).alias("b")).first()
+    probe = dim.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(dim)).alias("b")).first()
     n, size = probe["n"], probe["b"] or 0
     if required and n == 0:
         raise ValueError(f"{required} has no usable row")
