@@ -124,3 +124,10 @@ def test_skewed_keys_are_pre_aggregated_before_the_shuffle(spark, root):
         plan = _plan(df)
         # a shuffle on the grouping key sits directly above a partial aggregate
         assert re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*HashAggregate\([^\n]*partial_", plan), plan
+
+
+def test_top_k_limits_groups_before_the_shuffle(spark, root):
+    plan = _plan(stocks.top_symbols_by_monthly_volume_query(spark, root))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    plan = _plan(text.top_words_query(spark, root))
+    assert "TakeOrderedAndProject" in plan
