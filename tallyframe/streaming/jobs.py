@@ -159,6 +159,21 @@ def start_quote_file_ingest(spark: SparkSession, landing: str, base_quotes: str,
 # ---------------------------------------------------------------- run to the end over tables
 
 
+def run_session(spark: SparkSession) -> SparkSession:
+    """A child session for a run-to-end job: the caller's SQL settings, with
+    shuffle and state partitions set to the cluster's default parallelism.
+    The caller's own session is left unchanged."""
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql."):
+            try:
+                child.conf.set(key, value)
+            except Exception:
+                continue
+    child.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    return child
+
+
 def _await(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
     for q in [queries] if isinstance(queries, StreamingQuery) else queries:
         q.awaitTermination()
@@ -168,25 +183,25 @@ def _await(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
 
 def streaming_volume_by_symbol_query(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, "streaming_volume_by_symbol")
-    _await(start_volume_by_symbol(spark, table_path(root, "quotes"), f"{run}/result", f"{run}/checkpoint"))
+    _await(start_volume_by_symbol(run_session(spark), table_path(root, "quotes"), f"{run}/result", f"{run}/checkpoint"))
     return read_current(spark, f"{run}/result", ["symbol"])
 
 
 def streaming_word_counts_query(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, "streaming_word_counts")
-    _await(start_word_counts(spark, table_path(root, "text_lines"), f"{run}/result", f"{run}/checkpoint"))
+    _await(start_word_counts(run_session(spark), table_path(root, "text_lines"), f"{run}/result", f"{run}/checkpoint"))
     return read_current(spark, f"{run}/result", ["word"])
 
 
 def streaming_customer_spend_query(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, "streaming_customer_spend")
-    _await(start_customer_spend(spark, table_path(root, "txns"), f"{run}/result", f"{run}/checkpoint"))
+    _await(start_customer_spend(run_session(spark), table_path(root, "txns"), f"{run}/result", f"{run}/checkpoint"))
     return read_current(spark, f"{run}/result", ["cust_id"])
 
 
 def streaming_daily_category_spend_query(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, "streaming_daily_category_spend")
-    _await(start_daily_category_spend(spark, table_path(root, "txns"), f"{run}/result", f"{run}/checkpoint"))
+    _await(start_daily_category_spend(run_session(spark), table_path(root, "txns"), f"{run}/result", f"{run}/checkpoint"))
     return read_current(spark, f"{run}/result", ["day", "category"])
 
 
@@ -194,20 +209,20 @@ def streaming_hourly_state_spend_query(spark: SparkSession, root: str) -> DataFr
     """Runs to the end of the table; windows still open at that point are
     included, so the result is the final table."""
     run = scratch_path(spark, "streaming_hourly_state_spend")
-    _await(start_hourly_state_spend(spark, table_path(root, "txns"), f"{run}/result", f"{run}/late",
+    _await(start_hourly_state_spend(run_session(spark), table_path(root, "txns"), f"{run}/result", f"{run}/late",
                                     f"{run}/checkpoint", closed_windows_only=False))
     return read_current(spark, f"{run}/result", ["state", "window_start"])
 
 
 def streaming_txn_dedup_query(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, "streaming_txn_dedup")
-    _await(start_txn_dedup(spark, table_path(root, "txns"), f"{run}/output", f"{run}/checkpoint"))
+    _await(start_txn_dedup(run_session(spark), table_path(root, "txns"), f"{run}/output", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/output")
 
 
 def streaming_quote_drop_ingest_from_landing(spark: SparkSession, landing: str, base_quotes: str) -> DataFrame:
     """Ingest every file in ``landing`` and return the merged quote table."""
     run = scratch_path(spark, "streaming_quote_drop_ingest")
-    _await(start_quote_file_ingest(spark, landing, base_quotes, f"{run}/quotes", f"{run}/quarantine", f"{run}/checkpoint"))
+    _await(start_quote_file_ingest(run_session(spark), landing, base_quotes, f"{run}/quotes", f"{run}/quarantine", f"{run}/checkpoint"))
     return read_merged_quotes(spark, f"{run}/quotes")
 
