@@ -200,3 +200,12 @@ def test_closed_windows_are_written_once_with_final_values(txn_stream, tmp_path)
         F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("double")).alias("total"))
     written = changes.select("state", "window_start", "n", "total")
     assert written.exceptAll(final).count() == 0
+
+
+def test_run_session_leaves_the_callers_settings_alone(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    child = jobs.run_session(spark)
+    assert child.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    assert child.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
