@@ -17,11 +17,6 @@ def exact_dedup_with_copies(df: DataFrame, copies_col: str = "copies") -> DataFr
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies_col)).select(*cols, copies_col)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Distinct full rows (map-side deduplicated before the shuffle)."""
-    return df.dropDuplicates()
-
-
 def one_row_per_id(df: DataFrame, id_col: str) -> DataFrame:
     """One row per id, for tables whose rows with equal ids are exact copies.
 

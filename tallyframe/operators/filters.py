@@ -45,9 +45,3 @@ def keep_integer_keys(df: DataFrame, col: str, key_col: str | None = None) -> Da
 def require_fields(df: DataFrame, fields_col: str, n: int) -> DataFrame:
     """Fail on a row with fewer than ``n`` fields (blank lines included)."""
     return assert_rows(df, F.size(fields_col) >= n, f"row has fewer than {n} fields")
-
-
-def project_fields(df: DataFrame, fields_col: str, fields: dict[int, str] | Sequence[tuple[int, str]]) -> DataFrame:
-    """Name fields of a split line by zero-based position."""
-    items = fields.items() if isinstance(fields, dict) else fields
-    return df.select(*[F.get(F.col(fields_col), pos).alias(name) for pos, name in items])

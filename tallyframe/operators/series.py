@@ -28,8 +28,11 @@ def quotes_without_headers(quotes: DataFrame) -> DataFrame:
 
 def daily_bars(quotes: DataFrame) -> DataFrame:
     """One bar per (exchange, stock_symbol, trade_date); header rows and rows
-    without a date are left out."""
-    q = quotes_without_headers(quotes).where(F.col("trade_date").isNotNull())
+    without a date are left out.
+
+    Rows are dealt out by series, which serves this step and the windows over
+    each series after it with one shuffle."""
+    q = quotes_without_headers(quotes).where(F.col("trade_date").isNotNull()).repartition(*SERIES)
     return greatest_row_per_key(q, BAR_KEY, BAR_ORDER)
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -70,16 +70,26 @@ def customer_features(txns: DataFrame) -> DataFrame:
     return standardize(raw, ["r1", "r2", "r3"], ["f1", "f2", "f3"]).select("cust_id", "f1", "f2", "f3")
 
 
-def customer_kmeans_segments(txns: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SEED, max_iter: int = 100) -> DataFrame:
+def settled_kmeans(vectors: DataFrame, k: int, seed: int, output: str, tol: float = 1e-9) -> KMeansModel:
+    """k-means whose centres have come to rest: where a fit uses up its
+    iterations, it is made again with twice as many."""
+    limit = 100
+    while True:
+        model = KMeans(k=k, seed=seed, maxIter=limit, tol=tol, featuresCol="features", predictionCol=output).fit(vectors)
+        if model.summary.numIter < limit:
+            return model
+        limit *= 2
+
+
+def customer_kmeans_segments(txns: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SEED) -> DataFrame:
     """Customers in ``k`` spending segments by k-means on their features.
 
-    Lloyd iterations run until no centre moves (or ``max_iter``); each
-    segment's centroid is then recomputed as the mean of its members, and
+    Lloyd iterations run until no centre moves; each segment's centroid is then recomputed as the mean of its members, and
     ``dist`` is the distance to it.
     """
     feats = customer_features(txns)
     vec = VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="features").transform(feats)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features", predictionCol="segment").fit(vec)
+    model = settled_kmeans(vec, k, seed, "segment")
     assigned = model.transform(vec).select("cust_id", F.col("segment").cast("int").alias("segment"), "f1", "f2", "f3")
     centroids = assigned.groupBy("segment").agg(*[F.avg(c).alias(f"c{c}") for c in ("f1", "f2", "f3")])
     out = assigned.join(F.broadcast(centroids), "segment")
@@ -110,15 +120,16 @@ def _is_test(patent: Column) -> Column:
 
 
 def train_patent_category_classifier(patents: DataFrame, smoothing: float = 1.0) -> ClassifierResult:
-    """Multinomial naive Bayes over one-hot class code, country and assignee
-    type, trained on labelled patents outside the held-out set; returns a
-    prediction (1-6) for every distinct patent and the held-out accuracy."""
+    """Multinomial naive Bayes over the one-hot class code, trained on labelled
+    patents outside the held-out set; returns a prediction (1-6) for every
+    distinct patent and the held-out accuracy."""
     p = distinct_patents(patents.select("patent", "cat", *CLASSIFIER_INPUTS))
     # Integer class codes are compared by value ('002' is class 2).
     p = p.withColumn("nclass", F.coalesce(integer_key("nclass").cast("string"), F.col("nclass")))
     # Every value becomes a non-empty category name, null included.
     p = p.select("patent", "cat", *[F.concat(F.lit("v:"), F.coalesce(F.col(c).cast("string"), F.lit("<null>"))).alias(c)
                                     for c in CLASSIFIER_INPUTS])
+    p = materialize(p, "classifier_patents")  # read by every fit and by the scoring
     train = p.where(F.col("cat").isNotNull() & ~_is_test(F.col("patent"))).withColumn("cat_s", F.col("cat").cast("string"))
     # Categories are indexed among those present in training and mapped back
     # after prediction, since the model predicts positions, not label values.
@@ -167,13 +178,11 @@ def _month_index(col: str):
     return F.months_between(col, F.lit("2000-01-01").cast("date")).cast("double")
 
 
-def _trend_fit(monthly: DataFrame, history_months: int) -> DataFrame:
-    """Least-squares line (slope, intercept over a month index) through each
-    category's last ``history_months`` monthly totals; flat with one month."""
+def _trend_fit(monthly: DataFrame) -> DataFrame:
+    """Least-squares line (slope, intercept over a month index) through all of
+    each category's monthly totals; flat with one month."""
     m = monthly.withColumn("x", _month_index("month"))
-    recent = m.withColumn("_r", F.row_number().over(Window.partitionBy("category").orderBy(F.col("month").desc())))
-    recent = recent.where(F.col("_r") <= history_months)
-    s = recent.groupBy("category").agg(
+    s = m.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_months"), F.sum("x").alias("sx"), F.sum("total").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("total")).alias("sxy"),
         F.max("month").alias("last_month"), F.max_by("total", "month").alias("last_total"),
@@ -188,27 +197,26 @@ def _at(month_col: str):
     return F.col("intercept") + F.col("slope") * _month_index(month_col)
 
 
-def monthly_spend_forecast(txns: DataFrame, history_months: int = 12) -> DataFrame:
+def monthly_spend_forecast(txns: DataFrame) -> DataFrame:
     """Next month's spend per category from a least-squares linear trend over
-    the category's last ``history_months`` monthly totals (a flat forecast when
-    only one month exists). Fitted from per-category sums, in one aggregate."""
-    fit = _trend_fit(monthly_category_spend(txns), history_months).withColumn(
+    all of the category's monthly totals (a flat forecast when only one month
+    exists). Fitted from per-category sums, in one aggregate."""
+    fit = _trend_fit(monthly_category_spend(txns)).withColumn(
         "forecast_month", F.add_months("last_month", 1))
     return fit.select("category", "forecast_month", _at("forecast_month").alias("forecast_total"),
                       "last_month", "last_total", "n_months", "slope")
 
 
-def monthly_spend_forecast_backtest(txns: DataFrame, history_months: int = 12) -> DataFrame:
+def monthly_spend_forecast_backtest(txns: DataFrame) -> DataFrame:
     """Held-out check of the forecast: each category's last month is hidden,
     forecast from the months before it, and compared with what happened.
     Categories with a single month have nothing to forecast from."""
-    monthly = monthly_category_spend(txns)
-    last = monthly.groupBy("category").agg(F.max("month").alias("_last"))
-    tagged = monthly.join(F.broadcast(last), "category")
+    monthly = materialize(monthly_category_spend(txns), "monthly_category_spend")
+    tagged = monthly.withColumn("_last", F.max("month").over(Window.partitionBy("category")))
     history = tagged.where(F.col("month") < F.col("_last")).select("category", "month", "total")
     actual = tagged.where(F.col("month") == F.col("_last")).select("category", F.col("month").alias("forecast_month"),
                                                                  F.col("total").alias("actual_total"))
-    fit = _trend_fit(history, history_months)
+    fit = _trend_fit(history)
     out = fit.join(actual, "category").withColumn("forecast_total", _at("forecast_month"))
     err = F.abs(F.col("forecast_total") - F.col("actual_total"))
     return out.select("category", "forecast_month", "forecast_total", "actual_total", err.alias("abs_error"),
@@ -218,19 +226,19 @@ def monthly_spend_forecast_backtest(txns: DataFrame, history_months: int = 12) -
 # ---------------------------------------------------------------- return clusters
 
 RETURN_CLUSTERS = 8
-MIN_RETURNS = 20
 
 
-def return_vectors(quotes: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
+def return_vectors(quotes: DataFrame) -> DataFrame:
     """Per series, its daily returns standardized to mean 0 and unit length,
     laid out on the common calendar of trading days (0 where it has none).
     The squared distance of two such vectors is 2 (1 - correlation), so
-    Euclidean clustering groups series whose returns move together.
+    Euclidean clustering groups series whose returns move together. A series
+    whose returns don't vary, or that has none, gets null.
 
     Each series is laid out by a grouped pandas step; a group holds one
     series, at most one return per calendar day."""
-    r = daily_returns(quotes).where(F.col("ret").isNotNull() & ~F.isnan("ret"))
-    r = materialize(r.select("exchange", "stock_symbol", "trade_date", "ret"), "daily_returns")
+    r = daily_returns(quotes).select("exchange", "stock_symbol", "trade_date", F.when(~F.isnan("ret"), F.col("ret")).alias("ret"))
+    r = materialize(r, "daily_returns")
     days = r.select("trade_date").distinct()
     days = days.withColumn("_d", (F.row_number().over(Window.orderBy("trade_date")) - 1).cast("int"))
     n_days = days.agg(F.count(F.lit(1))).first()[0]
@@ -240,27 +248,37 @@ def return_vectors(quotes: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
         import numpy as np
         import pandas as pd
 
-        values = pdf["ret"].to_numpy(dtype=float)
-        n = len(values)
-        sd = values.std()
-        if n < min_returns or not sd > 0:
-            return pd.DataFrame({"exchange": [], "stock_symbol": [], "n_returns": [], "features": []})
-        dense = np.zeros(n_days)
-        dense[pdf["_d"].to_numpy()] = (values - values.mean()) / (sd * np.sqrt(n))
+        known = pdf[pdf["ret"].notna()]
+        values = known["ret"].to_numpy(dtype=float)
+        features = None
+        if len(values) and np.ptp(values) > 0:
+            dense = np.zeros(n_days)
+            dense[known["_d"].to_numpy()] = (values - values.mean()) / (values.std() * np.sqrt(len(values)))
+            features = dense.tolist()
         return pd.DataFrame({"exchange": [pdf["exchange"].iloc[0]], "stock_symbol": [pdf["stock_symbol"].iloc[0]],
-                             "n_returns": [n], "features": [dense.tolist()]})
+                             "n_returns": [len(values)], "features": [features]})
 
     schema = "exchange string, stock_symbol string, n_returns long, features array<double>"
     laid = z.groupBy("exchange", "stock_symbol").applyInPandas(lay_out, schema)
-    return laid.select("exchange", "stock_symbol", "n_returns", array_to_vector("features").alias("features"))
+    return laid
 
 
 def symbol_return_clusters(quotes: DataFrame, k: int = RETURN_CLUSTERS, seed: int = SEGMENT_SEED) -> DataFrame:
     """Series grouped into ``k`` clusters of co-moving daily returns, with each
-    series' correlation to its cluster's mean return pattern. Series with fewer
-    than :data:`MIN_RETURNS` returns or constant prices are left out."""
-    vec = materialize(return_vectors(quotes), "return_vectors")
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", predictionCol="cluster").fit(vec)
+    series' correlation to its cluster's mean return pattern. Both are null for
+    series whose returns don't vary."""
+    laid = materialize(return_vectors(quotes), "return_vectors")
+    series = ["exchange", "stock_symbol", "n_returns"]
+    still = laid.where("features is null").select(*series)
+    moving = laid.where("features is not null")
+    n, low, high = moving.agg(F.count(F.lit(1)), F.min("features"), F.max("features")).first()
+    if low == high:
+        # At most one pattern, which is a cluster by itself.
+        return laid.select("exchange", "stock_symbol", F.when(F.col("features").isNotNull(), 0).alias("cluster"),
+                           F.when(F.col("features").isNotNull(), F.lit(n)).alias("cluster_size"), "n_returns",
+                           F.when(F.col("features").isNotNull(), 1.0).alias("corr_to_cluster"))
+    vec = moving.select(*series, array_to_vector("features").alias("features"))
+    model = settled_kmeans(vec, k, seed, "cluster", tol=1e-4)
     out = model.transform(vec)
     # One mean vector per cluster (k rows of one calendar each), attached by broadcast.
     centres = out.groupBy("cluster").agg(
@@ -271,10 +289,11 @@ def symbol_return_clusters(quotes: DataFrame, k: int = RETURN_CLUSTERS, seed: in
     dot = F.aggregate(F.zip_with("_x", "_centre", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     norm_c = F.sqrt(F.aggregate(F.transform("_centre", lambda v: v * v), F.lit(0.0), lambda acc, v: acc + v))
     corr = F.when(norm_c > 0, dot / norm_c)
-    return joined.select(
+    found = joined.select(
         "exchange", "stock_symbol", F.col("cluster").cast("int").alias("cluster"), "cluster_size", "n_returns",
         corr.alias("corr_to_cluster"),
     )
+    return found.unionByName(still, allowMissingColumns=True)
 
 
 # ---------------------------------------------------------------- queries over tables

@@ -97,7 +97,7 @@ def matched_classes(patents: DataFrame, classes: DataFrame) -> DataFrame:
 def patent_enriched_listing(patents: DataFrame, classes: DataFrame, assignees: DataFrame) -> DataFrame:
     """Every distinct patent with its integer codes, class title and company
     (null where a code is not an integer or is unknown)."""
-    base = distinct_patents(patents).select(
+    base = distinct_patents(patents.select("patent", "grant_year", "country", "nclass", "assignee")).select(
         "patent", "grant_year", "country", "nclass", integer_key("nclass").alias("nclass_key"),
         "assignee", integer_key("assignee").alias("assignee_key"),
     )

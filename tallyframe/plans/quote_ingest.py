@@ -198,7 +198,8 @@ def read_merged_quotes(spark: SparkSession, table_root: str, with_lineage: bool
 
 def _apply(spark: SparkSession, table_root: str, staged: str, full: bool) -> None:
     rows = spark.read.schema(MERGED_SCHEMA).parquet(staged)
-    writer = rows.repartition("year_month").write.mode("overwrite").partitionBy("year_month")
+    # A month of any size is written by as many tasks as it needs.
+    writer = rows.hint("rebalance", "year_month").write.mode("overwrite").partitionBy("year_month")
     if not full:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(_data(table_root))
@@ -209,7 +210,7 @@ def _finish_pending(spark: SparkSession, table_root: str) -> None:
     done = _merge_numbers(spark, table_root, "done")
     for n in sorted(_merge_numbers(spark, table_root, "pending") - done):
         entry = spark.read.parquet(f"{_log(table_root, 'pending')}/merge={n}").first()
-        _apply(spark, table_root, entry["staged"], entry["full"])
+        _apply(spark, table_root, f"{_log(table_root, 'staged')}/merge={n}", entry["full"])
         spark.createDataFrame([(n,)], "merge int").write.mode("overwrite").parquet(f"{_log(table_root, 'done')}/merge={n}")
 
 
@@ -218,11 +219,9 @@ def stage_merge(spark: SparkSession, base_quotes: DataFrame, drops: DataFrame, t
 
     Only the months present in the drop lines are read (the table is
     partitioned by month); the first merge builds the table from
-    ``base_quotes``. The merged months are staged in the shared checkpoint
-    folder. Returns the merge number.
+    ``base_quotes``. The merged months are staged beside the table, where
+    any later session finds them. Returns the merge number.
     """
-    from tallyframe.session import scratch_path
-
     logged = _merge_numbers(spark, table_root, "pending")
     n = max(logged) + 1 if logged else 0
     drop_rows = _drop_rows(drops)
@@ -236,9 +235,8 @@ def stage_merge(spark: SparkSession, base_quotes: DataFrame, drops: DataFrame, t
         current = spark.read.schema(MERGED_SCHEMA).parquet(_data(table_root)).join(F.broadcast(months), "year_month", "left_semi")
         merged = merge_quotes(current.select(*drop_rows.columns), drop_rows)
     merged = merged.withColumn("year_month", F.substring("trade_date", 1, 7))
-    staged = scratch_path(spark, f"quote-merge-{n}")
-    merged.select(*MERGED_COLUMNS).write.parquet(staged)
-    entry = spark.createDataFrame([(staged, full)], "staged string, full boolean")
+    merged.select(*MERGED_COLUMNS).write.mode("overwrite").parquet(f"{_log(table_root, 'staged')}/merge={n}")
+    entry = spark.createDataFrame([(full,)], "full boolean")
     entry.write.mode("overwrite").parquet(f"{_log(table_root, 'pending')}/merge={n}")
     return n
 

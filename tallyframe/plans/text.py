@@ -8,7 +8,7 @@ counts keep the empty word; the lower-cased statistics drop it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.formats import tab_line
@@ -16,6 +16,7 @@ from tallyframe.functions.text import clean_word, length_band, token_array, utf1
 from tallyframe.operators.aggregates import count_by
 from tallyframe.operators.ranking import top_k
 from tallyframe.operators.sketches import frequent_items
+from tallyframe.session import materialize
 from tallyframe.sources.sinks import write_lines, write_routed, write_table
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.text import scan_lines
@@ -137,15 +138,15 @@ def word_tfidf(lines: DataFrame) -> DataFrame:
     """tf, idf = ln(N / df) and tf * idf of each word in each file, where a
     document is a file and N counts every file, with words or not.
 
-    Text is tokenized once: per-file counts are shuffled by (file, word), and
-    the file totals and document frequencies are window sums over them. A
-    window group holds one file's distinct words, or one word's files."""
-    per_file = word_counts_per_file(lines)
+    Text is tokenized once: the counts per file and word are stored, aggregated
+    per file and per word, and joined with both, so a word that is in every file
+    can be split over tasks."""
+    per_file = materialize(word_counts_per_file(lines), "words_per_file")
     n_docs = lines.select(F.count_distinct("file_name")).scalar()
-    file_words = F.sum("n").over(Window.partitionBy("file_name"))
-    doc_freq = F.count(F.lit(1)).over(Window.partitionBy("word"))
-    out = per_file.select("file_name", "word", (F.col("n") / file_words).alias("tf"), doc_freq.alias("_df"))
-    out = out.select("file_name", "word", "tf", F.log(n_docs.cast("double") / F.col("_df")).alias("idf"))
+    totals = per_file.groupBy("file_name").agg(F.sum("n").alias("_total"))
+    files = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    out = per_file.join(totals, "file_name").join(files, "word").select(
+        "file_name", "word", (F.col("n") / F.col("_total")).alias("tf"), F.log(n_docs.cast("double") / F.col("_df")).alias("idf"))
     return out.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 

@@ -4,7 +4,6 @@ checkpoint location read from the session."""
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +26,10 @@ JOB_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tallyframe") -> SparkSession:
-    """A local session with the job settings, for tests and command-line runs."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tallyframe",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the job settings, for tests and command-line runs.
+    ``checkpoint_dir`` is needed where Spark's defaults name no checkpoint folder."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -38,6 +39,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tally
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -71,29 +74,13 @@ def job_session(app: str = "tallyframe") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
-
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without either gets a fresh scratch folder; a
-    cluster session without one is an error, since a machine-local folder would
-    not survive the loss of an executor.
-    """
+    """The shared folder for checkpoints and intermediate tables, taken from
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder). It must be set
+    before the session starts, to a folder that all executors share."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tallyframe-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable, pointing it at the shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before starting the session")
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -62,16 +62,15 @@ def split_lines(raw: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line) from :func:`split_lines` rows of a static
     read: lines are counted per split, the counts become per-file offsets, and
-    each line is numbered within its own split, so no step holds more than one
-    split."""
+    each line is numbered on from its split's first, so no line is shuffled."""
     from tallyframe.operators.joins import broadcast_if_small
 
     lines = lines.withColumn("_seq", F.monotonically_increasing_id())
-    per_block = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    per_block = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select("file_name", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = per_block.select("file_name", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     offsets, _ = broadcast_if_small(offsets)
-    within = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_seq"))
+    within = F.col("_seq") - F.col("_first") + 1
     return lines.join(offsets, ["file_name", "_block"]).select(
         "file_name", (F.col("_off") + within).cast("int").alias("line_no"), "line")
 
@@ -125,7 +124,3 @@ def scan_lookup(spark: SparkSession, path: str, dataset: str, integer_key: bool
     keyed = raw.where(parse_key(key).isNotNull())
     return assert_rows(keyed, F.col(value).isNotNull(), f"{dataset} line has no {value}")
 
-
-def scan_sources(spark: SparkSession, specs: dict[str, tuple[str, str, int | None]]) -> dict[str, DataFrame]:
-    """Several raw inputs with different layouts: name -> (path, dataset, min_fields)."""
-    return {name: scan_delimited(spark, path, dataset, min_fields=need) for name, (path, dataset, need) in specs.items()}

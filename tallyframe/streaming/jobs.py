@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.plans.quote_ingest import quote_drop_rejects, read_merged_quotes, upsert_quote_table
 from tallyframe.plans.stocks import volume_by_symbol
 from tallyframe.plans.text import word_counts
-from tallyframe.session import scratch_path
+from tallyframe.session import JOB_CONF, scratch_path
 from tallyframe.sources.tables import table_path
 from tallyframe.sources.text import number_lines
 from tallyframe.streaming.keyed_table import read_current, write_changes
@@ -30,6 +30,7 @@ from tallyframe.streaming.sources import table_stream, text_file_stream
 
 # Rows arriving more than this long after their event time are late.
 LATE_AFTER = "24 hours"
+STATE_CONF = [key for key in JOB_CONF if ".stateStore." in key]
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, mode: str, sink: Callable | None = None,
@@ -117,7 +118,7 @@ def start_hourly_state_spend(spark: SparkSession, txns: str, result: str, late:
     event = F.make_timestamp_ltz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts), F.lit("UTC"))
     on_time = src.where(~is_late()).withColumn("_event", event).withWatermark("_event", LATE_AFTER)
     t = on_time.dropDuplicates(["txn_id", "_event"]).where(F.col("amount").isNotNull())
-    hour = F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:00:00"))
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     agg = t.groupBy("state", F.window("_event", "1 hour").alias("w")).agg(
         F.min(hour).alias("window_start"), F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("double")).alias("total")
     ).select("state", "window_start", "n", "total")
@@ -161,7 +162,8 @@ def start_quote_file_ingest(spark: SparkSession, landing: str, base_quotes: str,
 
 def run_session(spark: SparkSession) -> SparkSession:
     """A child session for a run-to-end job: the caller's SQL settings, with
-    shuffle and state partitions set to the cluster's default parallelism.
+    shuffle and state partitions set to the cluster's default parallelism and
+    state kept in RocksDB instead of on the JVM heap.
     The caller's own session is left unchanged."""
     child = spark.newSession()
     for key, value in spark.conf.getAll.items():
@@ -170,6 +172,8 @@ def run_session(spark: SparkSession) -> SparkSession:
                 child.conf.set(key, value)
             except Exception:
                 continue
+    for key in STATE_CONF:
+        child.conf.set(key, JOB_CONF[key])
     child.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     return child
 

@@ -106,3 +106,12 @@ def test_bernoulli_sample_laws(spark, root):
     for r in m.itertuples():
         k = got.get(r.category, 0)
         assert abs(k - 0.01 * r.count) <= 4 * math.sqrt(0.01 * r.count) + 1
+
+
+@pytest.mark.parametrize("times", [1, 20])
+def test_top_words_of_evenly_spread_text(spark, times):
+    # made-up words w0 to w4999, each as often as the others
+    lines = spark.range(5000 * times).selectExpr("'f' as file_name", "int(id) as line_no", "concat('w', id % 5000) as line")
+    got = text.approx_top_words(lines).collect()
+    assert len(got) == 100
+    assert all(times <= r.est_n <= times + 5000 * times / 1001 for r in got)

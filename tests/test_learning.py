@@ -52,10 +52,10 @@ def test_classifier_ignores_test_labels(spark):
 
 def test_forecast_matches_least_squares(spark, root):
     txns = spark.read.parquet(f"{root}/txns.parquet")
-    fc = {r.category: r for r in learning.monthly_spend_forecast(txns, history_months=6).collect()}
+    fc = {r.category: r for r in learning.monthly_spend_forecast(txns).collect()}
     monthly = learning.monthly_category_spend(txns).toPandas()
     for cat, g in monthly.groupby("category"):
-        g = g.sort_values("month").tail(6)
+        g = g.sort_values("month")
         x = np.array([(m.year - 2000) * 12 + (m.month - 1) for m in g["month"]], dtype=float)
         y = g["total"].to_numpy()
         expect = np.polyval(np.polyfit(x, y, 1), x.max() + 1) if len(x) > 1 else y[-1]
@@ -95,11 +95,11 @@ def test_return_clusters_separate_independent_factors(spark):
 
 def test_forecast_backtest_hides_the_last_month(spark, root):
     txns = spark.read.parquet(f"{root}/txns.parquet")
-    bt = {r.category: r for r in learning.monthly_spend_forecast_backtest(txns, history_months=6).collect()}
+    bt = {r.category: r for r in learning.monthly_spend_forecast_backtest(txns).collect()}
     monthly = learning.monthly_category_spend(txns).toPandas()
     for cat, g in monthly.groupby("category"):
         g = g.sort_values("month")
-        hist, last = g.iloc[:-1].tail(6), g.iloc[-1]
+        hist, last = g.iloc[:-1], g.iloc[-1]
         if len(hist) == 0:
             assert cat not in bt
             continue
@@ -110,3 +110,15 @@ def test_forecast_backtest_hides_the_last_month(spark, root):
         assert r.forecast_month == last["month"]
         assert math.isclose(r.actual_total, last["total"], rel_tol=1e-12)
         assert math.isclose(r.forecast_total, expect, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_every_series_is_in_the_clusters(spark):
+    # Made-up prices: one series that moves, one that doesn't, one with a single day.
+    rows = [("X", "AAA", f"2009-01-0{d}", 10.0 + d % 3) for d in range(1, 8)]
+    rows += [("X", "BBB", f"2009-01-0{d}", 5.0) for d in range(1, 8)] + [("X", "CCC", "2009-01-01", 1.0)]
+    quotes = spark.createDataFrame([(*r, *[r[3]] * 3, 1, r[3]) for r in rows],
+                                   "exchange string, stock_symbol string, trade_date string, open double, "
+                                   "high double, low double, close double, volume bigint, adj_close double")
+    got = {r.stock_symbol: r for r in learning.symbol_return_clusters(quotes, k=2).collect()}
+    assert set(got) == {"AAA", "BBB", "CCC"}
+    assert got["AAA"].cluster is not None and got["BBB"].cluster is None and got["CCC"].corr_to_cluster is None

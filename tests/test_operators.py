@@ -6,9 +6,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.functions import floored_max, integer_key, tab_line, utf16_length
+from tallyframe.functions import floored_max, integer_key, utf16_length
+from tallyframe.functions.keys import composite_key, year_month
+from tallyframe.functions.text import clean_word, length_band, token_array, word_label
 from tallyframe.operators import aggregates as A
-from tallyframe.operators import dedup, filters, joins, ranking, transforms
+from tallyframe.operators import dedup, filters, joins, ranking
 
 
 def rows(df):
@@ -99,47 +101,26 @@ def test_top_k_per_group_ranks_and_ties(spark):
     assert got == [("m", 1, "a"), ("m", 2, "b"), ("n", 1, "z")]
 
 
-def test_text_transforms(spark):
-    df = spark.createDataFrame([("café a\U0001F600  x--y",)], "line string")
-    t = transforms.tokenize(df)
-    t = transforms.with_word_length(t, "token", "token_length")
-    t = transforms.strip_non_alnum(t)
-    t = transforms.fold_case(t)
-    t = transforms.with_word_length(t)
-    t = transforms.with_length_band(t)
-    t = transforms.with_word_label(t)
-    got = [(r.token, r.token_length, r.word, r.route, r.label) for r in t.collect()]
-    assert got == [("café", 4, "CAF", 0, "<CAF - 3>"), ("a\U0001F600", 3, "A", 0, "<A - 1>"),
-                   ("x--y", 4, "XY", 0, "<XY - 2>")]
+def test_word_columns(spark):
+    df = spark.createDataFrame([("café a\U0001F600  x--y",)], "line string").select(F.explode(token_array("line")).alias("token"))
+    t = df.select("token", utf16_length("token").alias("size"), F.upper(clean_word("token")).alias("word"))
+    t = t.withColumn("word_length", utf16_length("word"))
+    got = [tuple(r) for r in t.select("token", "size", "word", length_band("word_length"), word_label("word", "word_length")).collect()]
+    assert got == [("café", 4, "CAF", 0, "<CAF - 3>"), ("a\U0001F600", 3, "A", 0, "<A - 1>"), ("x--y", 4, "XY", 0, "<XY - 2>")]
 
 
 def test_length_band_boundaries(spark):
-    df = spark.createDataFrame([(n,) for n in range(13)], "word_length int")
-    got = [r.route for r in transforms.with_length_band(df).orderBy("word_length").collect()]
-    assert got == [0] * 6 + [1] * 2 + [2] * 3 + [3] * 2
+    df = spark.createDataFrame([(n,) for n in range(13)], "word_length int").orderBy("word_length")
+    assert [r[0] for r in df.select(length_band("word_length")).collect()] == [0] * 6 + [1] * 2 + [2] * 3 + [3] * 2
 
 
 def test_year_month_and_keys(spark):
     df = spark.createDataFrame([("AAA", "2009-01-05"), ("BBB", None)], "symbol string, trade_date string")
-    df = transforms.with_year_month(df)
-    df = transforms.with_composite_key(df, ["symbol", "year_month"])
-    assert [r.key for r in df.orderBy("symbol").collect()] == ["AAA-2009-01", "BBB"]
+    df = df.withColumn("year_month", year_month("trade_date")).orderBy("symbol")
+    assert [r[0] for r in df.select(composite_key("symbol", "year_month", sep="-")).collect()] == ["AAA-2009-01", "BBB"]
     bad = spark.createDataFrame([("AAA", "2009")], "symbol string, trade_date string")
     with pytest.raises(Exception):
-        transforms.with_year_month(bad).collect()
-
-
-def test_cast_measures_fails_on_bad_number(spark):
-    df = spark.createDataFrame([("12.5",)], "volume string")
-    with pytest.raises(Exception):
-        transforms.cast_measures(df, {"volume": "bigint"}).collect()
-
-
-def test_summary_and_tab_line(spark):
-    df = spark.createDataFrame([("", 2, 0.0078125), (None, 0, 0.0)], "name string, n long, total double")
-    df = transforms.with_summary_text(df)
-    got = [r.line for r in df.select(tab_line("name", "summary").alias("line")).collect()]
-    assert got == ["\t2\t0.007813", "\t0\t0.000000"]
+        bad.select(year_month("trade_date")).collect()
 
 
 def test_utf16_length(spark):

@@ -145,6 +145,22 @@ def test_hourly_windows_do_not_depend_on_session_time_zone(txn_stream, tmp_path)
     assert got == {0}
 
 
+def test_hours_skipped_by_daylight_saving_stay_apart(spark, tmp_path):
+    # made-up purchases at 02:30 and 03:30 of a night on which New York has no 02:30
+    rows = [(i, dt.datetime(2011, 3, 13, 2 + i, 30), "NY", 1.0, dt.datetime(2011, 3, 13, 5)) for i in range(2)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(rows, "txn_id long, txn_ts timestamp_ntz, state string, amount float, loaded_at timestamp_ntz")
+        df.write.parquet(str(tmp_path / "txns"))
+        jobs._await(jobs.start_hourly_state_spend(spark, str(tmp_path / "txns"), str(tmp_path / "result"), str(tmp_path / "late"),
+                                                  str(tmp_path / "ckpt"), closed_windows_only=False))
+        got = read_current(spark, str(tmp_path / "result"), ["state", "window_start"]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted((r.window_start.hour, r.n) for r in got) == [(2, 1), (3, 1)]
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_registered_streaming_queries_equal_batch(spark, dataset):
     from pyspark.sql import functions as F
