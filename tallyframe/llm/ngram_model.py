@@ -114,6 +114,8 @@ class Vocabulary:
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number and count of the words with these hashes; unknown ones have count 0."""
         numbers, counts = np.full(len(hashes), UNKNOWN), np.zeros(len(hashes), np.int64)
+        if not self._parts:
+            return numbers, counts
         parts = _word_part(hashes, len(self._parts))
         for part in np.unique(parts):
             *coded, own = self._parts[part]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.word_rows import Ragged, WordRows, text_groups
 
+WORD_END = "</w>"
 PIECES = "array<struct<start: bigint, length: bigint, ids_crc32: bigint, doc_tokens: bigint>>"
 
 
@@ -30,11 +31,35 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer, self._ids = Tokenizer.from_file(path), Ragged()
+        vocabulary = self._tokenizer.get_vocab()
+        self._word_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._word_end[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self._marks = {m: vocabulary.get(f"{m}{WORD_END}") for m in ".,"}
         self._words = WordRows(self._tokenize)
 
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        return [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_letters(self, words: list[str], together: int = 256) -> list[list[int]]:
+        """Words of letters only, many to a call: each ends at a token that marks a
+        word's end. Where those don't add up, word by word."""
+        found = []
+        for at in range(0, len(words), together):
+            own = words[at : at + together]
+            ids = self._encode([" ".join(own)])[0]
+            ends = (np.flatnonzero(self._word_end[ids]) + 1).tolist()
+            found += [ids[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(own) else self._encode(own)
+        return found
+
     def _tokenize(self, words: list[bytes], first: int) -> None:
-        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        self._ids.extend([x.ids for x in found], first)
+        texts = [w.decode("utf-8", "replace") for w in words]
+        # A full stop or comma after a letter is a token of its own.
+        stems = [t[:-1] if self._marks.get(t[-1]) is not None and t[-2:-1].isalpha() else t for t in texts]
+        letters = list(dict.fromkeys(s for s in stems if s.isalpha()))
+        ids = dict(zip(letters, self._encode_letters(letters)))
+        others = [s for s in stems if s not in ids]
+        ids |= zip(others, self._encode(others))
+        self._ids.extend([ids[s] if s is t else [*ids[s], self._marks[t[-1]]] for s, t in zip(stems, texts)], first)
 
     def encode_group(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""

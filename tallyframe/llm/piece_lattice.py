@@ -84,14 +84,15 @@ class PieceLattice:
 
         A forward pass finds the best score up to each place. Going back from the
         end, that score is exactly what is still to come, so the search takes up
-        whole segmentations in order and none in vain.
+        whole segmentations in order and none in vain. Among equals it follows the
+        one nearest its end, so that long runs of one letter take no longer.
         """
         edges, ahead = self._edges(part), [0.0]
         for own in edges[1:]:
             ahead.append(max([ahead[start] + weight for start, weight, _ in own]))
-        found, made, queue = [], 0, [(-ahead[-1], 0, len(part), 0.0, None)]
+        found, made, queue = [], 0, [(-ahead[-1], len(part), 0, 0.0, None)]
         while queue and len(found) < count:
-            _, _, place, behind, taken = heappop(queue)
+            _, place, _, behind, taken = heappop(queue)
             if place == 0:
                 ids = []
                 while taken:
@@ -102,7 +103,7 @@ class PieceLattice:
             for start, weight, ids in edges[place]:
                 made += 1
                 total = behind + weight
-                heappush(queue, (-total - ahead[start], made, start, total, (ids, taken)))
+                heappush(queue, (round(-total - ahead[start], 7), start, made, total, (ids, taken)))
         return found
 
     def parts(self, text: str) -> list[str]:
