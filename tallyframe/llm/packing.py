@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -75,13 +74,6 @@ class WordTokenizer:
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks that a Python worker runs, with the words it
-    has seen."""
-    return WordTokenizer(path)
-
-
 def token_pieces(text: Column, tokenizer_path: str, end_id: int, capacity: int) -> Column:
     """Each whole text's ids and the end id, cut into pieces of ``capacity`` ids
     and a rest: start, length and CRC-32 of the ids as little-endian 32-bit."""
@@ -93,7 +85,7 @@ def token_pieces(text: Column, tokenizer_path: str, end_id: int, capacity: int)
 
     @F.pandas_udf(PIECES)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = WordTokenizer(tokenizer_path)
         for texts in batches:
             yield pd.Series([cut(ids) for group in text_groups(texts) for ids in tokenizer.encode_group(group)])
 

@@ -7,7 +7,6 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain
 
@@ -192,12 +191,6 @@ class TextSegmenter:
         return [Segmentation(*x) for x in zip(scores, ids)]
 
 
-@lru_cache(maxsize=2)
-def text_segmenter(path: str, count: int) -> TextSegmenter:
-    """One segmenter for all tasks that a Python worker runs."""
-    return TextSegmenter(PieceLattice(path), count)
-
-
 SEGMENTED = "array<struct<score: double, ids: array<int>>>"
 
 
@@ -207,7 +200,7 @@ def segment_text(text: Column, model_path: str, count: int) -> Column:
 
     @F.pandas_udf(SEGMENTED)
     def segment(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        segmenter = text_segmenter(model_path, count)
+        segmenter = TextSegmenter(PieceLattice(model_path), count)
         for texts in batches:
             yield pd.Series([[(s.score, list(s.ids)) for s in segmenter.best(text or "")] for text in texts])
 
@@ -221,7 +214,7 @@ def segmentation_digest(text: Column, model_path: str, count: int) -> Column:
 
     @F.pandas_udf("struct<n_pieces: bigint, ids_crc32: bigint, scores: array<double>, round_trip: boolean>")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        segmenter = text_segmenter(model_path, count)
+        segmenter = TextSegmenter(PieceLattice(model_path), count)
         for texts in batches:
             rows = []
             for group in text_groups(texts):

@@ -31,7 +31,7 @@ class WordRows:
     number of distinct words.
     """
 
-    def __init__(self, fill: Callable[[list, int], None], limit: int = 1_000_000):
+    def __init__(self, fill: Callable[[list, int], None], limit: int = 500_000):
         self._fill, self._limit, self._rows = fill, limit, {}
 
     def rows(self, words: Sequence[Hashable]) -> np.ndarray:
