@@ -164,6 +164,16 @@ def all_spans(text: str, tagged: list[Span]) -> list[Span]:
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
+def _found(tagger: CharTagger, texts: pd.Series) -> list[tuple[list[Span], list[Span]]]:
+    """The pattern matches and all spans of each text."""
+    # Most texts have no digit or @ sign and need no further look.
+    signed = {i: t for i, t in enumerate(texts) if t and _SIGN.search(t)}
+    out: list[tuple[list[Span], list[Span]]] = [([], [])] * len(texts)
+    for (i, t), tagged in zip(signed.items(), tagged_spans(tagger, list(signed.values()))):
+        out[i] = (pattern_spans(t), all_spans(t, tagged))
+    return out
+
+
 def find_personal_data(text: Column, tagger: CharTagger) -> Column:
     """``struct(base, spans)`` of each whole text: the pattern matches, and these
     with what the tagger adds; ends are exclusive. Null and empty texts have none."""
@@ -171,33 +181,28 @@ def find_personal_data(text: Column, tagger: CharTagger) -> Column:
     @F.pandas_udf(f"struct<base: {SPANS}, spans: {SPANS}>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            # Most texts have no digit or @ sign and need no further look.
-            signed = {i: t for i, t in enumerate(texts) if t and _SIGN.search(t)}
-            out = [([], [])] * len(texts)
-            for (i, t), tagged in zip(signed.items(), tagged_spans(tagger, list(signed.values()))):
-                out[i] = (pattern_spans(t), all_spans(t, tagged))
-            yield pd.DataFrame(out, columns=["base", "spans"])
+            yield pd.DataFrame(_found(tagger, texts), columns=["base", "spans"])
 
     return find(text)
 
 
-def mask_personal_data(text: Column, spans: Column) -> Column:
-    """Each text with its spans replaced by ``<kind>``; overlapping spans become
-    one mask, named after the first. Null texts stay null."""
+def masked(text: str, spans: list[Span]) -> str:
+    """The text with each span replaced by ``<kind>``; overlapping spans become one
+    mask, named after the first."""
+    parts, at = [], 0
+    for kind, start, end in spans:
+        if start >= at:
+            parts += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
+def mask_personal_data(text: Column, tagger: CharTagger) -> Column:
+    """Each whole text with its personal data replaced by ``<kind>``; null stays null."""
 
     @F.pandas_udf("string")
-    def mask(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for text, own in zip(texts, found):
-            if text is None or own is None or not len(own):
-                out.append(text)
-                continue
-            parts, at = [], 0
-            for span in own:
-                if span["start"] >= at:
-                    parts += [text[at : span["start"]], f"<{span['kind']}>"]
-                at = max(at, span["end"])
-            out.append("".join(parts) + text[at:])
-        return pd.Series(out, dtype=object)
-
-    return mask(text, spans)
+    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([masked(t, spans) if spans else t for t, (_, spans) in zip(texts, _found(tagger, texts))], dtype=object)
+
+    return mask(text)

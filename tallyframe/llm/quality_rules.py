@@ -40,10 +40,11 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
         return F.aggregate(_bound(order, starts), zero, step, lambda state: state.total)
 
     def count(own: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(1), F.size(own) - window + 1), lambda i: F.xxhash64(F.slice(own, i, window)))
+        runs = F.transform(F.sequence(F.lit(0), F.size(own) - window), lambda i: F.xxhash64(*[F.get(own, i + k) for k in range(window)]))
         return F.when(F.size(own) > window, _bound(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(0))).otherwise(0)
 
-    return _bound(words, count).cast("long")
+    # Hashed once each, since a run is hashed for every word in it.
+    return _bound(F.transform(words, lambda word: F.xxhash64(word)), count).cast("long")
 
 
 def text_measures(text: Column, words: Column) -> dict[str, Column]:
