@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.packing import pack_documents
-from tallyframe.llm.pii import find_personal_data, fit_tagger, mask_personal_data
+from tallyframe.llm.pii import fit_tagger, mask_personal_data
 from tallyframe.llm.quality_classifier import fit_quality_model, quality_score
 from tallyframe.llm.quality_rules import judge_quality
 from tallyframe.llm.queries import GOOD_SCORE, MAX_BITS, SHINGLE_WORDS, tokenizer_file
@@ -47,7 +47,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mask_personal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replaces personal data by its kind, and counts the characters anew."""
-    found = docs.withColumn("text", mask_personal_data(F.col("text"), find_personal_data(F.col("text"), fit_tagger(docs)).getField("spans")))
+    found = docs.withColumn("text", mask_personal_data(F.col("text"), fit_tagger(docs)))
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
