@@ -6,9 +6,9 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 from heapq import heappop, heappush, nsmallest
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,8 +20,7 @@ from tallyframe.llm.word_rows import Ragged, WordRows, text_groups
 SPACE = "▁"
 
 
-@dataclass(frozen=True)
-class Segmentation:
+class Segmentation(NamedTuple):
     """Piece ids and their summed log10 weight."""
 
     score: float
