@@ -54,22 +54,45 @@ class Ragged:
     """Variable-length runs of numbers, one per row, gathered without a loop."""
 
     def __init__(self, kind: type = np.uint32):
-        self._values, self._starts, self._sizes = np.empty(0, kind), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.values, self.lengths, self._starts = np.empty(0, kind), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def cut(self, rows: int) -> None:
+        """Forgets all but the first ``rows`` runs."""
+        self.lengths = self.lengths[:rows]
+        self._starts = self._starts[:rows]
+        self.values = self.values[: int(self.lengths.sum())]
+
+    def append(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        """Adds runs that lie one after the other in ``values``."""
+        self.values = np.concatenate((self.values, values.astype(self.values.dtype, copy=False)))
+        self.lengths = np.concatenate((self.lengths, lengths))
+        self._starts = np.cumsum(self.lengths) - self.lengths
 
     def extend(self, runs: list, first: int) -> None:
         """Sets the runs of rows ``first`` and up, forgetting later ones."""
-        used = int(self._sizes[:first].sum())
-        sizes = np.fromiter(map(len, runs), np.int64, len(runs))
-        flat = np.fromiter((x for run in runs for x in run), self._values.dtype, int(sizes.sum()))
-        self._values = np.concatenate((self._values[:used], flat))
-        self._sizes = np.concatenate((self._sizes[:first], sizes))
-        self._starts = np.cumsum(self._sizes) - self._sizes
+        self.cut(first)
+        lengths = np.fromiter(map(len, runs), np.int64, len(runs))
+        self.append(np.fromiter((x for run in runs for x in run), self.values.dtype, int(lengths.sum())), lengths)
 
     def take(self, rows: np.ndarray) -> np.ndarray:
         """The runs of ``rows``, one after the other."""
-        sizes = self._sizes[rows]
+        sizes = self.lengths[rows]
         shift = self._starts[rows] - (np.cumsum(sizes) - sizes)
-        return self._values[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+        return self.values[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+
+    def reordered(self, rows: np.ndarray) -> Ragged:
+        """The runs of ``rows`` as rows of their own."""
+        out = Ragged(self.values.dtype.type)
+        out.append(self.take(rows), self.lengths[rows])
+        return out
+
+    def lists(self) -> Iterator[list[int]]:
+        """Each row's run as a list."""
+        flat, ends = self.values.tolist(), np.cumsum(self.lengths).tolist()
+        return (flat[a:b] for a, b in zip([0, *ends], ends))
 
     def sizes(self, rows: np.ndarray) -> np.ndarray:
-        return self._sizes[rows]
+        return self.lengths[rows]

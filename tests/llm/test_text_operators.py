@@ -160,6 +160,16 @@ def test_quality_rules_use_no_python(spark, odd_docs):
     assert "Python" not in plan and "Pandas" not in plan
 
 
+def test_parts_searched_together_equal_those_searched_alone():
+    lattice = PieceLattice(tokenizer("piece_bpe_32k.model"))
+    parts = [SPACE, f"{SPACE}the", f"{SPACE}unbelievable,", "aaaaaaaa", "a" * 100, "\n", f"{SPACE}日本語", "😀x", f"{SPACE * 3}--", "é"]
+    scores, losses, runs = lattice.parts_best(parts)
+    for part, score, loss, ids in zip(parts, scores, losses, runs.lists()):
+        best = lattice.part_best(part, 2)
+        assert np.isclose(score, best[0].score) and tuple(ids) == best[0].ids
+        assert np.isclose(loss, best[0].score - best[1].score) if len(best) > 1 else loss == np.inf
+
+
 def test_best_segmentations_equal_brute_force(spark, odd_docs):
     lattice = PieceLattice(tokenizer("piece_bpe_32k.model"))
 
