@@ -45,6 +45,14 @@ def scan_lines(spark: SparkSession, path: str, with_position: bool = False) -> D
     return df
 
 
+def raw_text(reader, path: str) -> DataFrame:
+    """Text read by a batch or stream reader, split at LF only. Names of
+    ``file_name=`` folders stay text, so 007 doesn't become the number 7."""
+    reader = reader.format("text").option("lineSep", "\n")
+    raw = reader.load(path)
+    return reader.schema("value string, file_name string").load(path) if "file_name" in raw.columns else raw
+
+
 def _file_name(raw: DataFrame):
     """A file's name: its ``file_name=`` folder when laid out that way, else the file's own name."""
     if "file_name" in raw.columns:
@@ -79,7 +87,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line) for every line of the text files under
     ``path``: lines end at LF (a CR before it stays in the line), positions are
     1-based within each file, and files are read in parallel splits."""
-    return number_lines(split_lines(spark.read.option("lineSep", "\n").text(path)))
+    return number_lines(split_lines(raw_text(spark.read, path)))
 
 
 def split_fields(line: str, sep: str):

@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.sources.fs import is_file
-from tallyframe.sources.text import split_lines
+from tallyframe.sources.text import raw_text, split_lines
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     line) split at LF; a file is always read within a single micro-batch, so
     it is processed exactly once. Number the lines of each micro-batch with
     :func:`tallyframe.sources.text.number_lines`."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return split_lines(reader.load(folder))
+    return split_lines(raw_text(reader, folder))

@@ -5,6 +5,7 @@ import pytest
 
 from tallyframe.sources import sinks
 from tallyframe.sources.text import numbered_lines, scan_delimited, scan_lines
+from tallyframe.streaming.sources import text_file_stream
 
 from .textio import read_output
 
@@ -32,6 +33,15 @@ def test_line_ends_and_blank_lines(spark, tmp_path):
     assert got == [(1, "a\r"), (2, "b\rc"), (3, ""), (4, "d")]
 
 
+def test_folder_names_that_look_like_numbers_stay_text(spark, tmp_path):
+    for name in ("007", "12"):
+        (tmp_path / f"file_name={name}").mkdir()
+        _raw(tmp_path, f"file_name={name}/part.txt", b"first\nsecond\n")
+    want = [("007", 1, "first"), ("007", 2, "second"), ("12", 1, "first"), ("12", 2, "second")]
+    assert sorted(map(tuple, numbered_lines(spark, str(tmp_path)).collect())) == want
+    assert text_file_stream(spark, str(tmp_path)).schema["file_name"].dataType.simpleString() == "string"
+
+
 def test_key_value_writers(spark, tmp_path):
     df = spark.createDataFrame([("b", 2, None), ("a", 1, "x")], "k string, n long, v string")
     out = str(tmp_path / "out")
