@@ -59,14 +59,24 @@ def text_measures(text: Column, words: Column) -> dict[str, Column]:
     }
 
 
-def common_words(docs: DataFrame, share: float) -> DataFrame:
-    """``(lang, common)``: the words that make up at least ``share`` of all words
-    of a language, so at most ``1 / share`` of them."""
-    counts = docs.select("lang", F.explode("folded").alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
-    counts = materialize(counts.where("n > 1"), "language-words")
-    totals = docs.groupBy("lang").agg(F.sum(F.size("folded")).alias("total"))
+def distinct_sums(rows: DataFrame, by: list[str], value: Column) -> DataFrame:
+    """``(*by, n)``: sums in which all copies of a text count as one. Column
+    ``copies`` says how many rows have a row's text; those add equal values."""
+    each = rows.groupBy(*by, "copies").agg(F.sum(value).alias("n"))
+    return each.groupBy(*by).agg(F.sum(F.col("n") / F.col("copies")).alias("n"))
+
+
+def common_words(rows: DataFrame, share: float) -> DataFrame:
+    """``(lang, common, all_uses)``: the words that make up at least ``share`` of
+    all words of a language, so at most ``1 / share`` of them, and how often they
+    and then all others occur."""
+    counts = distinct_sums(rows.select("lang", "copies", F.explode(words_of(F.col("folded"))).alias("word")), ["lang", "word"], F.lit(1))
+    totals = distinct_sums(rows, ["lang"], F.col("n_words")).withColumnRenamed("n", "total")
+    totals, _ = broadcast_if_small(materialize(totals, "language-totals"))
     often = counts.join(totals, "lang").where(F.col("n") >= share * F.col("total"))
-    return often.groupBy("lang").agg(F.array_sort(F.collect_list("word")).alias("common"))
+    found = often.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("word", "n"))).alias("c"), F.first("total").alias("total"))
+    others = F.col("total") - F.aggregate("c.n", F.lit(0.0), lambda a, b: a + b)
+    return found.select("lang", F.col("c.word").alias("common"), F.concat("c.n", F.array(others)).alias("all_uses"))
 
 
 def jensen_shannon(counts: Column, reference: Column) -> Column:
@@ -90,40 +100,41 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
 
     A document fails the base rule with fewer than ``min_words`` words or more
     than ``repeated_percent`` of them in repeated runs. Else it is compared with
-    all documents of its language: by the share of capitals, small letters,
-    digits, symbols, other marks and white space, and by how often it uses the
-    language's common words. Where a Jensen-Shannon distance is above its limit it
-    is rejected. Texts under ``guard_words`` words are too short for a
-    distribution and pass. Null texts count as empty, a null language as one of
-    its own. Repeated rows are each judged.
+    its language: by the share of capitals, small letters, digits, symbols, other
+    marks and white space, and by how often it uses the language's common words.
+    Where a Jensen-Shannon distance is above its limit it is rejected. A language
+    is what its documents that pass the base rule hold, each distinct text counted
+    once, so that neither broken nor often copied texts set the measure. Texts
+    under ``guard_words`` words are too short for a distribution and pass. Null
+    texts count as empty, a null language as one of its own. Repeated rows are
+    each judged.
     """
     texts = docs.select(F.col(key).alias(key), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(lang), F.lit("")).alias("lang"))
     texts = texts.withColumn("words", words_of(F.col("text")))
-    common, _ = broadcast_if_small(common_words(texts.select("lang", words_of(F.lower("text")).alias("folded")), common_share))
-    measured = texts.join(common, "lang", "left").withColumn("common", F.coalesce("common", F.array().cast("array<string>")))
-
     size = F.length("text")
     kinds = [F.length(F.regexp_replace("text", pattern, "")) for pattern in (r"\P{Lu}+", r"\P{Ll}+", r"\P{N}+")]
     measures = text_measures(F.col("text"), F.col("words"))
-    hits = F.filter(F.transform("words", F.lower), lambda w: F.array_contains("common", w))
-    uses = _bound(hits, lambda h: F.concat(F.transform("common", lambda c: F.size(F.filter(h, lambda w: w == c))), F.array(F.size("words") - F.size(h))))
-    rows = measured.select(key, "lang", *[c.alias(n) for n, c in measures.items()], F.array(*kinds).alias("kinds"), size.alias("size"), uses.alias("uses"))
+    rows = texts.select(key, "lang", *[c.alias(n) for n, c in measures.items()], F.array(*kinds).alias("kinds"), size.alias("size"),
+                        F.lower("text").alias("folded"), F.xxhash64("text").alias("digest"))
     marks = F.col("size") - F.aggregate("kinds", F.lit(0), lambda a, b: a + b) - F.col("n_symbols") - (F.col("size") - F.col("word_chars"))
     kinds = F.concat("kinds", F.array(F.col("n_symbols"), F.greatest(F.lit(0), marks), F.col("size") - F.col("word_chars")))
-    rows = rows.withColumns({"kinds": kinds.cast("array<double>"), "uses": F.col("uses").cast("array<double>")}).drop("size")
-    rows = materialize(rows, "quality-measures")
-
-    def summed(name: str) -> DataFrame:
-        return rows.select("lang", F.posexplode(name)).groupBy("lang", "pos").agg(F.sum("col").alias("n")).groupBy("lang").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "n"))), lambda x: x.n).alias(f"all_{name}"))
-
-    references, _ = broadcast_if_small(summed("kinds").join(summed("uses"), "lang"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > repeated_percent * F.col("n_words"))
+    rows = materialize(rows.withColumns({"kinds": kinds.cast("array<double>"), "base_failed": failed}).drop("size"), "quality-measures")
+
+    sound = rows.where("not base_failed")
+    copies = materialize(sound.groupBy("lang", "digest").agg(F.count("*").alias("copies")).where("copies > 1"), "text-copies")
+    copies, _ = broadcast_if_small(copies)
+    sound = sound.join(copies, ["lang", "digest"], "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    all_kinds = distinct_sums(sound.select("lang", "copies", F.posexplode("kinds")), ["lang", "pos"], F.col("col")).groupBy("lang").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "n"))), lambda x: x.n).alias("all_kinds"))
+    references, _ = broadcast_if_small(materialize(all_kinds.join(common_words(sound, common_share), "lang", "left"), "language-references"))
+
+    judged = rows.join(references, "lang", "left").withColumn("common", F.coalesce("common", F.array().cast("array<string>")))
+    hits = F.filter(words_of(F.col("folded")), lambda w: F.array_contains("common", w))
+    uses = _bound(hits, lambda h: F.concat(F.transform("common", lambda c: F.size(h) - F.size(F.array_remove(h, c))), F.array(F.col("n_words") - F.size(h))))
+    judged = materialize(judged.select(key, *measures, "base_failed", *[
+        F.coalesce(jensen_shannon(own, F.col(whole)), F.lit(0.0)).alias(name)
+        for name, own, whole in (("kind_distance", F.col("kinds"), "all_kinds"), ("word_distance", uses.cast("array<double>"), "all_uses"))
+    ]), "quality-distances")
     near = (F.col("kind_distance") <= kind_limit) & (F.col("word_distance") <= word_limit)
-    judged = rows.join(references, "lang", "left").withColumns({
-        "base_failed": failed,
-        "kind_distance": F.coalesce(jensen_shannon(F.col("kinds"), F.col("all_kinds")), F.lit(0.0)),
-        "word_distance": F.coalesce(jensen_shannon(F.col("uses"), F.col("all_uses")), F.lit(0.0)),
-    })
-    kept = ~F.col("base_failed") & ((F.col("n_words") < guard_words) | near)
-    return judged.select(key, *measures, "base_failed", "kind_distance", "word_distance", kept.alias("kept"))
+    return judged.withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < guard_words) | near))

@@ -155,6 +155,21 @@ def test_quality_rule_counts(spark, odd_docs):
     assert (got[99].n_symbols, got[99].n_dup_lines, got[0].kept, got[7].base_failed) == (8, 1, False, True)
 
 
+def test_copied_texts_do_not_set_the_measure(spark):
+    rng = np.random.default_rng(6)
+    vocabulary = ["".join(map(chr, rng.integers(97, 123, 5))) for _ in range(300)]
+    chances = 1 / np.arange(5, 305)
+    good = [(i, " ".join(rng.choice(vocabulary, 400, p=chances / chances.sum())), "en") for i in range(60)]
+    repetitive = " ".join(["".join(map(chr, rng.integers(65, 91, 5))) for _ in range(38)] * 8)
+    copies = [(100 + i, repetitive, "en") for i in range(50)] + [(200 + i, good[0][1], "en") for i in range(40)]
+    judged = [
+        {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+        for rows in (good, good + copies)
+    ]
+    assert all(judged[1][i] == judged[0][i] and judged[1][i].kept for i, _, _ in good)
+    assert not any(judged[1][i].kept for i in range(100, 150)) and all(judged[1][i].kept for i in range(200, 240))
+
+
 def test_quality_rules_use_no_python(spark, odd_docs):
     plan = quality_rules.judge_quality(odd_docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Pandas" not in plan
