@@ -7,6 +7,7 @@ documents with the columns they came with.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +22,23 @@ from tallyframe.session import materialize
 from tallyframe.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents other than the rejected; texts are only shuffled if there are too
-    many of those to send to every task."""
-    keys, _ = broadcast_if_small(rejected.select("doc_id"))
-    return docs.join(keys, "doc_id", "left_anti")
+PLACE = ["_file", "_row"]
+
+
+def _placed(docs: DataFrame) -> DataFrame:
+    """Stored documents with the file and row that each stands in, which tell
+    rows apart whose ids are repeated or null. Others are stored first."""
+    try:
+        return docs.withColumns(dict(zip(PLACE, (F.col("_metadata.file_path"), F.col("_metadata.row_index")))))
+    except AnalysisException:
+        return _placed(materialize(docs, "documents"))
+
+
+def _without(placed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents other than those in the rejected places; texts are only shuffled
+    if there are too many of those to send to every task."""
+    places, _ = broadcast_if_small(rejected.select(PLACE))
+    return placed.join(places, PLACE, "left_anti").drop(*PLACE)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,13 +49,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
-    return _without(docs, materialize(judge_quality(docs).where("not kept"), "ill-formed"))
+    placed = _placed(docs)
+    judged = judge_quality(placed.withColumn("_place", F.struct(PLACE)), "_place")
+    return _without(placed, materialize(judged.where("not kept").select("_place.*"), "ill-formed"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
-    groups = simhash_groups(docs, SHINGLE_WORDS, MAX_BITS)
-    return _without(docs, materialize(groups.where("doc_id > component_id"), "near-copies"))
+    """Keeps one row of every group of near copies: the first with the smallest id,
+    or the first of all where no row has an id."""
+    placed = _placed(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *PLACE)
+    groups = simhash_groups(placed.withColumn("_order", order), SHINGLE_WORDS, MAX_BITS, "_order")
+    return _without(placed, materialize(groups.where("_order > component_id").select("_order.*"), "near-copies"))
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyframe.llm import pii_patterns, quality_rules
 from tallyframe.llm.char_tagger import CharTagger
 from tallyframe.llm.components import connected_components
@@ -73,6 +74,20 @@ def test_fingerprint_is_a_majority_of_shingle_hashes(spark, odd_docs):
     assert got[0] == got[1] == got[2] == 0 and got[4] == got[3] == 3 and got[6] == 6
 
 
+@pytest.mark.parametrize("stored", [True, False])
+def test_stages_tell_rows_with_repeated_and_null_ids_apart(spark, tmp_path, stored):
+    rng = np.random.default_rng(7)
+    one, two, three, four = (" ".join("".join(map(chr, rng.integers(97, 123, 5))) for _ in range(30)) for _ in range(4))
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (2, three), (2, four), (None, "short"), (2, "brief")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("en"))
+    if stored:
+        docs.repartition(3).write.parquet(str(tmp_path / "documents"))
+        docs = spark.read.parquet(str(tmp_path / "documents"))
+    kept = lambda stage: Counter((r.doc_id, r.text) for r in stage(spark, docs, "").select(docs.columns).collect())
+    assert kept(corpus_pipeline.keep_well_formed) == Counter(rows[:7])
+    assert kept(corpus_pipeline.keep_one_copy) == Counter([rows[0], rows[3], *rows[5:]])
+
+
 def test_elias_fano_round_trip_and_search():
     rng = np.random.default_rng(0)
     for size, top in ((0, 1), (1, 2**62), (900, 50), (900, 2**40)):
