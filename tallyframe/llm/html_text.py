@@ -18,36 +18,40 @@ BLOCKS = frozenset(
 )
 # Of these, the ones that hold other blocks; a page's text is chosen by them.
 CONTAINERS = frozenset("article aside body details dialog div fieldset footer form header main menu nav section table td ul ol dl".split())
-# Elements that are never part of an article.
-FURNITURE = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+# Elements whose text is never read, and those that frame an article.
+UNREAD = frozenset("button iframe noscript object script select style svg template textarea title".split())
+FURNITURE = frozenset("aside dialog footer form head header menu nav".split())
 # Words of class, id and role values that name such parts.
 FURNITURE_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter notice overlay pagination popup promo promoted related "
     "replies respond search share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split()
 )
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
+def furniture_names(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The names of furniture among an element's class, id and role."""
+    return FURNITURE_NAMES & {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in _NAME.findall(v)}
+
+
 class PageLines(HTMLParser):
     """Collects a page's lines while its tags stream by: for each, its text, the
-    tags in it and the container that it stands in."""
+    tags in it and the element that it stands in. Elements are numbered as they
+    begin, so a parent comes before its children; 0 is the page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self._open: list[tuple[str, int, bool]] = []
+        self.tags, self.parents, self.hides = [""], [0], [False]
+        self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
         self._text: list[str] = []
-        self._tags = self._count = 0
-
-    def _inside(self) -> tuple[int, bool]:
-        return self._open[-1][1:] if self._open else (0, False)
+        self._tags = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, self._inside()[0]))
+            self.lines.append((text, self._tags, self._open[-1][1]))
             self._tags = 0
         self._text.clear()
 
@@ -55,36 +59,76 @@ class PageLines(HTMLParser):
         if tag in BLOCKS:
             self._end_line()
         self._tags += 1
-        if tag in VOID or tag not in CONTAINERS and tag not in FURNITURE:
-            return
-        container, hidden = self._inside()
-        named = {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in _NAME.findall(v)} if attrs else set()
-        in_article = any(t in ("article", "main") for t, _, _ in self._open)
-        if in_article:
-            named -= {"header"}
-        hidden = hidden or tag in FURNITURE or tag == "header" and not in_article or tag not in ("body", "main") and not FURNITURE_NAMES.isdisjoint(named)
-        if tag in CONTAINERS:
-            self._count += 1
-            container = self._count
-        self._open.append((tag, container, hidden))
+        _, element, unread, in_article = self._open[-1]
+        if tag in UNREAD:
+            self._open.append((tag, element, True, in_article))
+        elif tag in CONTAINERS or tag in FURNITURE:
+            named = furniture_names(attrs) if attrs and tag not in ("body", "main") else set()
+            # An article's own header holds its title.
+            hides = bool(named - {"header"}) or tag in FURNITURE and tag != "header" if in_article else bool(named) or tag in FURNITURE
+            self.tags.append(tag)
+            self.parents.append(element)
+            self.hides.append(hides)
+            self._open.append((tag, len(self.tags) - 1, unread, in_article or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
         self._tags += 1
-        for i in range(len(self._open) - 1, -1, -1):
+        for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] == tag:
                 del self._open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._inside()[1]:
+        if not self._open[-1][2]:
             self._text.append(data)
 
     def close(self) -> None:
         super().close()
         self._end_line()
 
+    def below(self, tops: list[bool]) -> list[bool]:
+        """Which elements are or lie in one of ``tops``."""
+        found = []
+        for top, parent in zip(tops, self.parents):
+            found.append(top or bool(found) and found[parent])
+        return found
+
+    def visible_lines(self) -> list[tuple[str, int, int]]:
+        """The lines outside the furniture."""
+        hidden = self.below(self.hides)
+        return [line for line in self.lines if not hidden[line[2]]]
+
+    def common(self, elements: set[int]) -> int:
+        """The innermost element that holds all the given ones."""
+        found, *others = elements
+        for other in others:
+            while found != other:
+                found, other = min(found, other), self.parents[max(found, other)]
+        return found
+
+    def region(self, dense: list[tuple[str, int, int]], lines: list[tuple[str, int, int]]) -> list[bool]:
+        """Which elements belong to the part of the page that its dense lines stand
+        in: the article or else the main element with most of their text, or what
+        holds them all. Several articles are taken with all between them."""
+        total = sum(len(text) for text, _, _ in dense)
+        for tag in ("article", "main"):
+            outermost = []
+            for element, (own, parent) in enumerate(zip(self.tags, self.parents)):
+                outermost.append(element and outermost[parent] or (element if own == tag else 0))
+            homes = [(outermost[where], len(text)) for text, _, where in dense if outermost[where]]
+            if 2 * sum(size for _, size in homes) > total:
+                top = self.common({home for home, _ in homes})
+                return self.below([i == top for i in range(len(self.tags))])
+        top = self.common({where for _, _, where in dense})
+        while True:
+            inside = self.below([i == top for i in range(len(self.tags))])
+            # What holds one line only wraps a paragraph.
+            if not top or sum(inside[where] for _, _, where in lines) > 1:
+                return inside
+            top = self.parents[top]
+
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     """Gaussian smoothing; the weights are made to sum to one at the edges too."""
@@ -113,20 +157,22 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article's text, its blocks joined by one space.
 
     Every line gets the ratio of its text to its tags. The smoothed ratios are cut
-    into a sparse and a dense cluster, and the containers that hold dense lines are
-    taken whole, so an article keeps its short paragraphs and headings. Menus,
-    forms, adverts, comments and the like are left out by their element or name.
+    into a sparse and a dense cluster. The dense lines tell where on the page the
+    article is, and that part is taken whole, with its headings, lists, tables and
+    short paragraphs. Menus, forms, adverts, comments and the like are left out by
+    their element or name.
     """
     if not html:
         return ""
     page = PageLines()
     page.feed(html)
     page.close()
-    if not page.lines:
+    lines = page.visible_lines()
+    if not lines:
         return ""
-    density = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in page.lines], float), sigma)
-    kept = {where for (_, _, where), dense in zip(page.lines, dense_cluster(density)) if dense}
-    return " ".join(text for text, _, where in page.lines if where in kept)
+    density = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in lines], float), sigma)
+    inside = page.region([line for line, dense in zip(lines, dense_cluster(density)) if dense], lines)
+    return " ".join(text for text, _, where in lines if inside[where])
 
 
 def extract_main_text(html: Column) -> Column:

@@ -247,6 +247,16 @@ def test_main_text_leaves_the_furniture_out(spark):
     assert [r[0] for r in pages.select(extract_main_text(F.col("html"))).collect()][:3] == [want, "", ""]
 
 
+@pytest.mark.parametrize("page", ["<body><article>{}</article></body>", "<body><main><div>{}</div></main></body>", "<body><div>{}</div></body>"])
+def test_main_text_keeps_lists_tables_and_short_sections(page):
+    long, items = f"<p>{PLAIN * 3}</p>", [f"Item {i} of the short list" for i in range(5)]
+    listed = "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>"
+    parts = [long * 3, listed, "<table><tr><td>Rooms</td><td>4</td></tr></table>", "<section><h2>Price</h2><p>Low.</p></section>", "<div><p>Sold.</p></div>", long * 3]
+    body = page.format("".join(parts)).replace("<body>", "<body><nav><a>Home</a></nav>").replace("</body>", "<footer>End</footer></body>")
+    text = " ".join([PLAIN.strip()] * 9)
+    assert main_text(body) == " ".join([text, *items, "Rooms 4 Price Low. Sold.", text])
+
+
 def test_patterns():
     found = lambda text: [(k, text[a:b]) for k, a, b in pii_patterns.pattern_spans(text)]
     assert found("x a@b@c.com. 1.2.3.256, 1.2.3.4.5, 4111 1111 1111 1111, 4111111111111112, +1 (555) 555-0199)") == [
