@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,18 +20,24 @@ CONTAINERS = frozenset("article aside body details dialog div fieldset footer fo
 # Elements whose text is never read, and those that frame an article.
 UNREAD = frozenset("button iframe noscript object script select style svg template textarea title".split())
 FURNITURE = frozenset("aside dialog footer form head header menu nav".split())
-# Words of class, id and role values that name such parts.
+# Class names, ids and roles of such parts, without hyphens and underscores.
 FURNITURE_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter notice overlay pagination popup promo promoted related "
-    "replies respond search share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split()
+    "replies respond search share sharing sidebar skip social sponsor sponsored subscribe toolbar widget "
+    "adbanner adcontainer adslot adunit adwrapper commentform commentlist commentsarea commentssection cookiebanner cookiebar cookieconsent cookienotice "
+    "footernav headernav leftsidebar mainmenu mainnav mainnavigation navmenu newslettersignup pagefooter postcomments relatedarticles "
+    "relatedcontent relatedlinks relatedposts relatedstories rightsidebar searchbox searchform sharebar sharebuttons sharelinks sitefooter siteheader "
+    "sitemenu sitenav sitenavigation skiplink sociallinks socialmedia socialshare topbar topmenu topnav".split()
 )
-_NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
 def furniture_names(attrs: list[tuple[str, str | None]]) -> set[str]:
-    """The names of furniture among an element's class, id and role."""
-    return FURNITURE_NAMES & {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in _NAME.findall(v)}
+    """The names of furniture among an element's classes, ids and roles. Only whole
+    ones count: ``with-sidebar`` is no sidebar."""
+    return FURNITURE_NAMES.intersection(
+        name for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().replace("-", "").replace("_", "").split()
+    )
 
 
 class PageLines(HTMLParser):
@@ -95,9 +100,34 @@ class PageLines(HTMLParser):
             found.append(top or bool(found) and found[parent])
         return found
 
+    def _show(self, element: int) -> None:
+        """Lets neither an element nor what it stands in count as furniture."""
+        while element:
+            self.hides[element] = False
+            element = self.parents[element]
+
     def visible_lines(self) -> list[tuple[str, int, int]]:
-        """The lines outside the furniture."""
+        """The lines outside the furniture. What is or holds the main element or the
+        page's article is none, whatever its name. An article in the furniture, such
+        as a comment, is the page's if it is longer than all that is visible; so is a
+        form, which then stands around the page."""
+        for element, tag in enumerate(self.tags):
+            if tag in ("body", "main"):
+                self._show(element)
         hidden = self.below(self.hides)
+        if not any(hidden):
+            return self.lines
+        own = [0] * len(self.tags)
+        for text, _, where in self.lines:
+            own[where] += len(text)
+        whole = own.copy()
+        for element in range(len(whole) - 1, 0, -1):
+            whole[self.parents[element]] += whole[element]
+        for kind in ("article", "form"):
+            longest = max((i for i, tag in enumerate(self.tags) if tag == kind), key=whole.__getitem__, default=0)
+            if hidden[longest] and whole[longest] > sum(size for size, out in zip(own, hidden) if not out):
+                self._show(longest)
+                hidden = self.below(self.hides)
         return [line for line in self.lines if not hidden[line[2]]]
 
     def common(self, elements: set[int]) -> int:

@@ -257,6 +257,16 @@ def test_main_text_keeps_lists_tables_and_short_sections(page):
     assert main_text(body) == " ".join([text, *items, "Rooms 4 Price Low. Sold.", text])
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post comments-open'>{}</article>", "<div class='content with-sidebar'>{}</div>", "<article><section id='related-work'>{}</section></article>",
+    "<form id='page'><nav>Home</nav><article>{}</article></form>", "<form><nav>Home</nav><div>{}</div></form>", "<form><div class='widget'><main>{}</main></div></form>", "<article class='comment'>{}</article>",
+    "<article>{}</article><div id='comments'><article class='comment'><p>I agree.</p></article></div><div class='site-footer'>End</div>",
+])
+def test_main_text_is_not_hidden_by_names_or_forms(page):
+    for head in ("<head><title>t</title></head>", "<head><title>t</title>"):
+        assert main_text(f"<html>{head}<body>{page.format(f'<p>{PLAIN}</p>' * 3)}</body></html>") == " ".join([PLAIN.strip()] * 3)
+
+
 def test_patterns():
     found = lambda text: [(k, text[a:b]) for k, a, b in pii_patterns.pattern_spans(text)]
     assert found("x a@b@c.com. 1.2.3.256, 1.2.3.4.5, 4111 1111 1111 1111, 4111111111111112, +1 (555) 555-0199)") == [
