@@ -9,6 +9,5 @@
 * ``ranking``     global and per-group top-k with deterministic ranks
 * ``series``      daily bars and per-series windows over them
 * ``sketches``    bounded-memory frequent-item summaries
-* ``transforms``  column-adding steps over whole tables (tokens, words, lengths,
-                  bands, keys, labels, casts)
+* ``components``  connected components of a link table
 """

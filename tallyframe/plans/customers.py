@@ -110,6 +110,40 @@ def customer_repeat_rate_by_month(txns: DataFrame) -> DataFrame:
                       (F.col("n_repeat") / F.col("n_customers")).alias("share"))
 
 
+def spend_revisions(txns: DataFrame) -> DataFrame:
+    """How the reported spend of each category and month grew as transactions
+    arrived: per month of arrival, what was new, and all that was known by then."""
+    t = transactions(txns.where(~F.isnan("amount")).select("txn_id", "category", "txn_ts", "loaded_at", "amount"))
+    month = lambda at: F.substring(F.to_date(at).cast("string"), 1, 7)
+    new = t.groupBy("category", month("txn_ts").alias("spend_month"), month("loaded_at").alias("known_month")).agg(
+        F.count(F.lit(1)).alias("n_new"), F.sum(F.col("amount").cast("double")).alias("total_new"))
+    all_months = Window.partitionBy("category", "spend_month")
+    so_far = all_months.orderBy("known_month").rowsBetween(Window.unboundedPreceding, 0)
+    known = F.sum("n_new").over(so_far)
+    return new.select("*", known.alias("n"), F.sum("total_new").over(so_far).alias("total"), (known / F.sum("n_new").over(all_months)).alias("share_known"))
+
+
+def two_state_alerts(txns: DataFrame) -> DataFrame:
+    """Transactions within an hour of an earlier one in another state under the same
+    customer id, each with the last such one.
+
+    Every transaction is looked at with those of its clock hour and the hour
+    before it, so a busy id is spread over as many tasks as it has hours. Where
+    the state changes, the row before is the last one in another state, and it
+    stays so until the next change.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    t = one_row_per_id(txns.select("txn_id", "cust_id", "txn_ts", "state"), "txn_id")
+    seats = F.array(F.struct(F.col("txn_ts").alias("seat"), F.lit(False).alias("guest")), F.struct((F.col("txn_ts") + hour).alias("seat"), F.lit(True).alias("guest")))
+    seated = t.select("*", F.explode(seats).alias("s")).select("txn_id", "cust_id", "txn_ts", "state", "s.guest", F.to_date("s.seat").alias("day"), F.hour("s.seat").alias("hour"))
+    order = Window.partitionBy("cust_id", "day", "hour").orderBy("txn_ts", "txn_id")
+    before = F.lag(F.struct("txn_id", "txn_ts", "state")).over(order)
+    seated = seated.withColumn("changed", F.when(before["state"] != F.col("state"), before))
+    seated = seated.withColumn("other", F.last("changed", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    near = seated.where(~F.col("guest") & (F.col("other.txn_ts") >= F.col("txn_ts") - hour))
+    return near.select("txn_id", "cust_id", "txn_ts", "state", *[F.col(f"other.{c}").alias(f"other_{c}") for c in ("txn_id", "txn_ts", "state")])
+
+
 def approx_distinct_customers_by_state_month(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct customers per state and month, estimated with HyperLogLog++
     (relative standard deviation ``rsd``). Every row counts."""
@@ -169,6 +203,14 @@ def customer_repeat_rate_by_month_query(spark: SparkSession, root: str) -> DataF
     return customer_repeat_rate_by_month(read_table(spark, root, "txns"))
 
 
+def spend_revisions_query(spark: SparkSession, root: str) -> DataFrame:
+    return spend_revisions(read_table(spark, root, "txns"))
+
+
+def two_state_alerts_query(spark: SparkSession, root: str) -> DataFrame:
+    return two_state_alerts(read_table(spark, root, "txns"))
+
+
 def approx_distinct_customers_by_state_month_query(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_customers_by_state_month(read_table(spark, root, "txns"))
 

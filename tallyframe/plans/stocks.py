@@ -9,7 +9,7 @@ and is cast after header rows are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.formats import tab_line
@@ -19,6 +19,7 @@ from tallyframe.operators.aggregates import floored_max_by, subtotals, sum_by
 from tallyframe.operators.filters import filter_above
 from tallyframe.operators.ranking import top_k_per_group
 from tallyframe.operators.series import (
+    BAR_KEY,
     SERIES,
     daily_bars,
     first_of,
@@ -241,6 +242,20 @@ def symbol_trading_gaps(quotes: DataFrame, long_gap_days: int = 4) -> DataFrame:
                       F.col("_l.d").alias("max_gap_end"), "n_long_gaps")
 
 
+def exchange_symbol_overlap(quotes: DataFrame, regional: DataFrame) -> DataFrame:
+    """For symbols traded on several exchanges: the days on which each of them
+    traded it, and on how many of those another one did too.
+
+    Rows are dealt out by symbol once, which serves every step."""
+    listed = quotes_without_headers(quotes.select(*BAR_KEY).unionByName(regional.select(*BAR_KEY))).where(F.col("trade_date").isNotNull())
+    days = listed.repartition("stock_symbol").distinct()
+    days = days.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("stock_symbol", "trade_date")))
+    traded = days.groupBy("stock_symbol", "exchange").agg(
+        F.count(F.lit(1)).alias("n_days"), F.count(F.when(F.col("n") > 1, 1)).alias("n_shared_days"), F.sort_array(F.collect_list("trade_date")).alias("days"))
+    traded = traded.withColumn("n_exchanges", F.count(F.lit(1)).over(Window.partitionBy("stock_symbol")))
+    return traded.where("n_exchanges > 1").select("stock_symbol", "exchange", "n_exchanges", "n_days", "n_shared_days", "days")
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -361,6 +376,10 @@ def symbol_trading_gaps_query(spark: SparkSession, root: str) -> DataFrame:
     return symbol_trading_gaps(read_table(spark, root, "quotes"))
 
 
+def exchange_symbol_overlap_query(spark: SparkSession, root: str) -> DataFrame:
+    return exchange_symbol_overlap(read_table(spark, root, "quotes"), read_table(spark, root, "regional_quotes"))
+
+
 def quote_exact_dedup_query(spark: SparkSession, root: str) -> DataFrame:
     return quote_exact_dedup(read_table(spark, root, "quotes"))
 

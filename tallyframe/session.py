@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.sources.fs import delete
+
 # Settings every job relies on: ANSI casts (bad numbers fail instead of turning
 # into null), adaptive execution for partition coalescing and skewed joins, and
 # UTC so that timestamp-derived months and hours do not depend on the host.
@@ -88,6 +91,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Where the tables that this process stored lie.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in a new folder under the shared
     checkpoint folder and return it read back: later steps (model iterations,
@@ -95,4 +102,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     lineage is cut, so a lost executor does not replay it."""
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    _STORED[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Deletes a table that ``materialize`` returned, once nothing reads it any more.
+    Any other DataFrame is left alone."""
+    if path := _STORED.pop(stored, None):
+        delete(stored.sparkSession, path)

@@ -28,3 +28,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Removes a folder with all it holds."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["quotes", "quote_drops", "patents", "patent_classes", "assignees", "employees",
-          "departments", "custs", "txns", "text_lines"]
+          "departments", "custs", "txns", "text_lines", "assignee_updates", "regional_quotes"]
 
 
 # DuckDB result types and the Spark types they correspond to.

@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from tallyframe.plans import customers, learning, patents, quote_ingest, staff, stocks, text
+from tallyframe.plans import companies, customers, investing, learning, patents, purchases, quote_ingest, staff, stocks, text
 from tallyframe.plans.reference_sql import reference_sql, reference_sql_names
 from tallyframe.streaming import jobs
 
 from .compare import assert_same_rows, duck, duck_types
 
-MODULES = [stocks, patents, staff, customers, text, quote_ingest, learning, jobs]
+MODULES = [stocks, investing, patents, companies, staff, customers, purchases, text, quote_ingest, learning, jobs]
 # Run from a landing folder prepared outside the library, so not covered here.
 NOT_HERE = {"streaming_quote_drop_ingest"}
 
