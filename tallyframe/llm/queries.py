@@ -16,12 +16,15 @@ from tallyframe.llm.html_text import extract_main_text
 from tallyframe.llm.language_id import fit_language_model, identify_language
 from tallyframe.llm.ngram_model import fit_ngram_model, score_text
 from tallyframe.llm.packing import pack_documents
+from tallyframe.llm.phrases import collocations
 from tallyframe.llm.piece_lattice import segmentation_digest
 from tallyframe.llm.pii import find_personal_data, fit_tagger
 from tallyframe.llm.pii_patterns import KINDS
 from tallyframe.llm.quality_classifier import fit_quality_model, quality_score
 from tallyframe.llm.quality_rules import judge_quality
+from tallyframe.llm.resampling import draw_like_target, fit_gains
 from tallyframe.llm.simhash import fingerprint_hex, simhash_groups
+from tallyframe.llm.vector_links import link_vectors
 from tallyframe.llm.words import in_fold
 from tallyframe.sources.tables import read_table
 
@@ -107,3 +110,20 @@ def main_text_query(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages")
     found = pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def collocations_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per language: the 2000 phrases whose words keep together most."""
+    return collocations(read_table(spark, root, "documents"))
+
+
+def vector_links_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding vector: its near copies and their group."""
+    return link_vectors(read_table(spark, root, "embeddings"))
+
+
+def target_sample_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its weight for the benchmark texts' domain, and its rank among
+    the tenth that is drawn."""
+    docs = read_table(spark, root, "documents")
+    return draw_like_target(docs, fit_gains(docs, read_table(spark, root, "benchmark")))
