@@ -26,9 +26,10 @@ def is_purchase() -> Column:
 
 
 def product_sets(baskets: DataFrame) -> DataFrame:
-    """``(products, n)``: every different set in column ``products``, and how many
-    baskets hold just that. From here on, equal baskets cost no more than one."""
-    return materialize(baskets.where(F.size("products") > 0).groupBy("products").agg(F.count(F.lit(1)).alias("n")), "product-sets")
+    """``(set, products, n)``: every different set in column ``products``, numbered,
+    and how many baskets hold just that. Equal baskets then cost no more than one."""
+    sets = baskets.where(F.size("products") > 0).groupBy("products").agg(F.count(F.lit(1)).alias("n"))
+    return materialize(sets.withColumn("set", F.monotonically_increasing_id()), "product-sets")
 
 
 def pairs_in_sets(sets: DataFrame) -> DataFrame:
@@ -89,10 +90,11 @@ def product_recommendations(txns: DataFrame, k: int = 5, neighbours: int = 50) -
     closest, _ = broadcast_if_small(closest)
 
     # Scores depend on the set alone, so each different set is scored once.
-    scored = sets.select("products", F.explode("products").alias("product")).join(closest, "product")
-    scored = scored.where(~F.array_contains("products", F.col("other"))).groupBy("products", F.col("other").alias("product")).agg(F.sum("alike").alias("score"))
-    best = top_k_per_group(scored, ["products"], [F.desc("score"), F.col("product")], k)
-    best = best.groupBy("products").agg(F.array_sort(F.collect_list(F.struct("rank", "product", "score"))).alias("best"))
+    members = sets.select("set", F.explode("products").alias("product"))
+    scored = members.join(closest, "product").groupBy("set", F.col("other").alias("product")).agg(F.sum("alike").alias("score"))
+    best = top_k_per_group(scored.join(members, ["set", "product"], "left_anti"), ["set"], [F.desc("score"), F.col("product")], k)
+    best = best.groupBy("set").agg(F.array_sort(F.collect_list(F.struct("rank", "product", "score"))).alias("best"))
+    best = best.join(sets, "set").select("products", "best")
 
     none = F.array().cast("array<struct<rank: int, product: string, score: double>>")
     rows = materialize(owned.join(best, "products", "left").withColumn("best", F.coalesce("best", none)), "products-recommended")
