@@ -142,31 +142,88 @@ def _count_words(longest: int):
     return count
 
 
-def _deal_suffixes(longest: int, frequent: np.ndarray, groups: PrefixGroups):
-    """Rows ``(lang, part, whole, suffixes)``: the suffixes of one group, packed; phrases
-    of ``whole`` words or more lie in this group alone."""
+class HashFilter:
+    """A bit for every hash prefix that frequent words or pairs have. Its size is
+    fixed; the more of them there are, the more others pass too."""
+
+    def __init__(self, frequent: DataFrame):
+        """``frequent`` has one column, ``hash``."""
+        place = f"shiftrightunsigned(hash, {64 - _FILTER_BITS})"
+        bits = frequent.groupBy(F.expr(f"{place} DIV 8").alias("byte")).agg(F.expr(f"bit_or(shiftright(128, CAST({place} % 8 AS INT)))").alias("bits")).toPandas()
+        self.bits = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
+        self.bits[bits["byte"]] = bits["bits"]
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        place = (hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+        return (self.bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 > 0
+
+
+def pair_hashes(hashes: np.ndarray) -> np.ndarray:
+    """A hash of every word and the one after it."""
+    return _mixed(hashes[:-1] * np.uint64(_BASE) + hashes[1:])
+
+
+def _packed(keys: dict[str, np.ndarray], rows: np.ndarray) -> pd.DataFrame:
+    """One row for each run of equal ``keys``, with the run's ``rows`` column by column."""
+    first, *_ = keys.values()
+    cuts = np.flatnonzero(np.diff(first, prepend=-1))
+    return pd.DataFrame({k: v[cuts] for k, v in keys.items()} | {"packed": [rows[a:b].T.tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(rows)))]})
+
+
+def _unpacked(packed: pd.Series, columns: int) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, np.uint64).reshape(columns, -1).T for x in packed])
+
+
+def _count_pairs(frequent: HashFilter, slices: int):
+    """Rows ``(slice, packed)``: pairs of frequent words with their number, dealt by hash."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, texts in _by_language(batches):
+            _, _, _, hashes, pieces = hashed_words(texts)
+            known = frequent.passes(hashes)
+            pairs, n = np.unique(pair_hashes(hashes)[known[:-1] & known[1:] & (pieces[:-1] == pieces[1:])], return_counts=True)
+            # Half of each hash is enough here: a few pairs too many may pass.
+            yield _packed({"slice": ((pairs >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)},
+                          (pairs & np.uint64(0xFFFFFFFF00000000) | n.astype(np.uint64))[:, None])
+
+    return count
+
+
+def frequent_pairs(texts: DataFrame, frequent: HashFilter, least: int, slices: int) -> HashFilter:
+    """Lets those pairs of words through that occur at least ``least`` times."""
+
+    def often(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        both = np.sort(_unpacked(rows["packed"], 1)[:, 0])
+        pairs, n = both & np.uint64(0xFFFFFFFF00000000), both & np.uint64(0xFFFFFFFF)
+        starts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
+        return pd.DataFrame({"hash": pairs[starts][np.add.reduceat(n, starts) >= least].view(np.int64)})
+
+    counted = texts.mapInPandas(_count_pairs(frequent, slices), "slice long, packed binary")
+    return HashFilter(counted.groupBy("slice").applyInPandas(often, "hash long"))
+
+
+def _deal_suffixes(longest: int, pairs: HashFilter, groups: PrefixGroups):
+    """Rows ``(lang, part, whole, packed)``: the suffixes of one group; phrases of
+    ``whole`` words or more lie in this group alone."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, texts in _by_language(batches):
             _, _, _, hashes, pieces = hashed_words(texts)
-            place = (hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
-            known = (frequent[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 > 0
-            # No phrase goes over a rare word: the pieces end there.
-            rare = np.cumsum(~known)
-            words = suffixes(hashes, pieces + rare * (int(pieces[-1]) + 1 if len(pieces) else 1), longest)
-            words = words[known & (words[:, 1] > 0)]
-            if not len(words):
+            if len(hashes) < 2:
                 continue
+            # No phrase goes over a rare pair of words: the pieces end there.
+            cut = np.concatenate(([False], (pieces[1:] != pieces[:-1]) | ~pairs.passes(pair_hashes(hashes))))
+            words = suffixes(hashes, np.cumsum(cut), longest)
+            words = words[words[:, 1] > 0]
             part, whole = groups.deal(words)
             # Equal suffixes are sent once, with their number.
             order = np.lexsort((*words.T[::-1], part))
             words, part, whole = words[order], part[order], whole[order]
-            new = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]).any(axis=1))))
-            n = np.diff(np.append(new, len(words)))
-            rows = np.column_stack((words[new], n.astype(np.uint64)))
-            cuts = np.flatnonzero(np.diff(part[new], prepend=-1))
-            packed = [rows[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(rows)))]
-            yield pd.DataFrame({"lang": np.full(len(cuts), lang, object), "part": part[new][cuts], "whole": whole[new][cuts], "suffixes": packed})
+            new = np.flatnonzero(np.concatenate((np.ones(min(1, len(words)), bool), (words[1:] != words[:-1]).any(axis=1))))
+            n = np.diff(np.append(new, len(words))).astype(np.uint64)
+            found = _packed({"part": part[new], "whole": whole[new]}, np.column_stack((words[new], n)))
+            found.insert(0, "lang", np.full(len(found), lang, object))
+            yield found
 
     return deal
 
@@ -212,18 +269,14 @@ def phrase_counts(texts: DataFrame, longest: int, least: int, budget: int) -> tu
     words = counted.where("lang is not null")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     words = materialize(words.where(F.col("n") >= least).join(totals, "lang"), "phrase-frequent-words")
-    # A bit for every hash prefix of a frequent word: a fixed size, and few others pass.
-    place = f"shiftrightunsigned(hash, {64 - _FILTER_BITS})"
-    bits = words.groupBy(F.expr(f"{place} DIV 8").alias("byte")).agg(F.expr(f"bit_or(shiftright(128, CAST({place} % 8 AS INT)))").alias("bits")).toPandas()
-    frequent = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
-    frequent[bits["byte"]] = bits["bits"]
+    slices = int(held[:BUCKETS].sum()) // (4 * budget) + 1
+    pairs = frequent_pairs(texts, HashFilter(words.select("hash")), least, slices)
 
     def count(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        joined = np.frombuffer(b"".join(rows["suffixes"]), np.uint64).reshape(-1, longest + 1)
-        phrases, n = tree_counts(joined, int(rows["whole"].min()), least)
+        phrases, n = tree_counts(_unpacked(rows["packed"], longest + 1), int(rows["whole"].min()), least)
         return pd.DataFrame({"lang": np.full(len(n), group[0], object), "phrase": pd.Series(phrases, dtype=object), "n": n})
 
-    dealt = texts.mapInPandas(_deal_suffixes(longest, frequent, groups), "lang string, part long, whole long, suffixes binary")
+    dealt = texts.mapInPandas(_deal_suffixes(longest, pairs, groups), "lang string, part long, whole long, packed binary")
     found = dealt.groupBy("lang", "part").applyInPandas(count, "lang string, phrase array<long>, n long")
     found = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return materialize(found, "phrases"), words
