@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,66 +25,97 @@ FURNITURE = frozenset("aside dialog footer form head header menu nav".split())
 FURNITURE_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter notice overlay pagination popup promo promoted related "
-    "replies respond search share sharing sidebar skip social sponsor sponsored subscribe toolbar widget "
-    "adbanner adcontainer adslot adunit adwrapper commentform commentlist commentsarea commentssection cookiebanner cookiebar cookieconsent cookienotice "
+    "disqusthread replies respond search share sharing sidebar skip social sponsor sponsored subscribe toolbar widget "
+    "adbanner adcontainer adslot adunit adwrapper commentform commentlist commentsarea commentsection commentssection cookiebanner cookiebar cookieconsent cookienotice "
     "footernav headernav leftsidebar mainmenu mainnav mainnavigation navmenu newslettersignup pagefooter postcomments relatedarticles "
     "relatedcontent relatedlinks relatedposts relatedstories rightsidebar searchbox searchform sharebar sharebuttons sharelinks sitefooter siteheader "
     "sitemenu sitenav sitenavigation skiplink sociallinks socialmedia socialshare topbar topmenu topnav".split()
 )
 
+# Parts of hyphenated names that tell the same at the start or the end, such as
+# ``ad-block`` and ``user-comments``; not after words like "with".
+_STARTS = frozenset("ad ads adsense advert advertisement disqus promo sponsored".split())
+_ENDS = frozenset("ad ads advert advertisement comments".split())
+_ABOUT = frozenset("with without has no show hide".split())
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
+
+def _is_advert(name: str) -> bool:
+    return name.replace("_", "-").split("-")[0] in _STARTS
+
+
+def _is_furniture(name: str) -> bool:
+    first, *others = name.replace("_", "-").split("-")
+    return bool(others) and first not in _ABOUT and (first in _STARTS or others[-1] in _ENDS)
+
 
 def furniture_names(attrs: list[tuple[str, str | None]]) -> set[str]:
     """The names of furniture among an element's classes, ids and roles. Only whole
     ones count: ``with-sidebar`` is no sidebar."""
-    return FURNITURE_NAMES.intersection(
-        name for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().replace("-", "").replace("_", "").split()
-    )
+    names = [name for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split()]
+    return FURNITURE_NAMES.intersection(n.replace("-", "").replace("_", "") for n in names) | {n for n in names if _is_furniture(n)}
 
 
 class PageLines(HTMLParser):
     """Collects a page's lines while its tags stream by: for each, its text, the
     tags in it and the element that it stands in. Elements are numbered as they
-    begin, so a parent comes before its children; 0 is the page."""
+    begin, so a parent comes before its children; 0 is the page. ``headings`` are the
+    numbers of the lines that are headings."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.tags, self.parents, self.hides = [""], [0], [False]
         self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self._count = Counter()
         self._text: list[str] = []
         self._tags = 0
+        self.headings: set[tuple[str, int, int]] = set()
+
+    def _enter(self, tag: str, element: int, unread: bool, in_article: bool) -> None:
+        self._open.append((tag, element, unread, in_article))
+        self._count[tag] += 1
+
+    def _leave(self, tag: str) -> None:
+        """Closes the innermost open element of that name with all in it, if there is one."""
+        while self._count[tag]:
+            own = self._open.pop()[0]
+            self._count[own] -= 1
+            if own == tag:
+                break
 
-    def _end_line(self) -> None:
+    def _end_line(self, heading: bool = False) -> None:
         text = " ".join("".join(self._text).split())
         if text:
             self.lines.append((text, self._tags, self._open[-1][1]))
+            if heading:
+                self.headings.add(self.lines[-1])
             self._tags = 0
         self._text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_line()
+            if self._open[-1][0] == "p":
+                self._leave("p")
         self._tags += 1
         _, element, unread, in_article = self._open[-1]
+        named = furniture_names(attrs) if attrs and tag not in ("html", "body", "main") else set()
         if tag in UNREAD:
-            self._open.append((tag, element, True, in_article))
-        elif tag in CONTAINERS or tag in FURNITURE:
-            named = furniture_names(attrs) if attrs and tag not in ("body", "main") else set()
+            self._enter(tag, element, True, in_article)
+        elif tag in CONTAINERS or tag in FURNITURE or tag not in _VOID and any(map(_is_advert, named)):
             # An article's own header holds its title.
             hides = bool(named - {"header"}) or tag in FURNITURE and tag != "header" if in_article else bool(named) or tag in FURNITURE
             self.tags.append(tag)
             self.parents.append(element)
             self.hides.append(hides)
-            self._open.append((tag, len(self.tags) - 1, unread, in_article or tag in ("article", "main")))
+            self._enter(tag, len(self.tags) - 1, unread, in_article or tag in ("article", "main"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
-            self._end_line()
+            self._end_line(tag in ("h1", "h2"))
         self._tags += 1
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] == tag:
-                del self._open[i:]
-                break
+        self._leave(tag)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
@@ -100,6 +132,15 @@ class PageLines(HTMLParser):
             found.append(top or bool(found) and found[parent])
         return found
 
+    def totals(self, values: list[tuple[int, int]]) -> list[int]:
+        """For every element, the sum of ``(element, value)`` in it."""
+        whole = [0] * len(self.tags)
+        for element, value in values:
+            whole[element] += value
+        for element in range(len(whole) - 1, 0, -1):
+            whole[self.parents[element]] += whole[element]
+        return whole
+
     def _show(self, element: int) -> None:
         """Lets neither an element nor what it stands in count as furniture."""
         while element:
@@ -117,15 +158,11 @@ class PageLines(HTMLParser):
         hidden = self.below(self.hides)
         if not any(hidden):
             return self.lines
-        own = [0] * len(self.tags)
-        for text, _, where in self.lines:
-            own[where] += len(text)
-        whole = own.copy()
-        for element in range(len(whole) - 1, 0, -1):
-            whole[self.parents[element]] += whole[element]
+        whole = self.totals([(where, len(text)) for text, _, where in self.lines])
+        shown = lambda: sum(len(text) for text, _, where in self.lines if not hidden[where])
         for kind in ("article", "form"):
             longest = max((i for i, tag in enumerate(self.tags) if tag == kind), key=whole.__getitem__, default=0)
-            if hidden[longest] and whole[longest] > sum(size for size, out in zip(own, hidden) if not out):
+            if hidden[longest] and whole[longest] > shown():
                 self._show(longest)
                 hidden = self.below(self.hides)
         return [line for line in self.lines if not hidden[line[2]]]
@@ -151,13 +188,12 @@ class PageLines(HTMLParser):
             if 2 * sum(size for _, size in homes) > total:
                 top = self.common({home for home, _ in homes})
                 return self.below([i == top for i in range(len(self.tags))])
+        held = self.totals([(where, 1) for _, _, where in lines])
         top = self.common({where for _, _, where in dense})
-        while True:
-            inside = self.below([i == top for i in range(len(self.tags))])
-            # What holds one line only wraps a paragraph.
-            if not top or sum(inside[where] for _, _, where in lines) > 1:
-                return inside
+        # What holds one line only wraps a paragraph.
+        while top and held[top] < 2:
             top = self.parents[top]
+        return self.below([i == top for i in range(len(self.tags))])
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -202,7 +238,10 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
         return ""
     density = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in lines], float), sigma)
     inside = page.region([line for line, dense in zip(lines, dense_cluster(density)) if dense], lines)
-    return " ".join(text for text, _, where in lines if inside[where])
+    first = next(i for i, line in enumerate(lines) if inside[line[2]])
+    # A heading just before the article is its title.
+    title = [lines[first - 1][0]] if first and lines[first - 1] in page.headings else []
+    return " ".join(title + [text for text, _, where in lines if inside[where]])
 
 
 def extract_main_text(html: Column) -> Column:

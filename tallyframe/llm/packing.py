@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -34,7 +35,7 @@ class WordTokenizer:
         self._word_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self._word_end[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self._marks = {m: vocabulary.get(f"{m}{WORD_END}") for m in ".,"}
-        self._words = WordRows(self._tokenize)
+        self._words = WordRows(self._tokenize, 300_000)
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -52,8 +53,9 @@ class WordTokenizer:
 
     def _tokenize(self, words: list[bytes], first: int) -> None:
         texts = [w.decode("utf-8", "replace") for w in words]
-        # A full stop or comma after a letter is a token of its own.
-        stems = [t[:-1] if self._marks.get(t[-1]) is not None and t[-2:-1].isalpha() else t for t in texts]
+        # A full stop or comma after a letter is a token of its own; after "İ", which
+        # ends in a combining dot in lower case, it isn't.
+        stems = [t[:-1] if self._marks.get(t[-1]) is not None and t[-2:-1].lower()[-1:].isalpha() else t for t in texts]
         letters = list(dict.fromkeys(s for s in stems if s.isalpha()))
         ids = dict(zip(letters, self._encode_letters(letters)))
         others = [s for s in stems if s not in ids]
@@ -74,6 +76,12 @@ class WordTokenizer:
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it has seen."""
+    return WordTokenizer(path)
+
+
 def token_pieces(text: Column, tokenizer_path: str, end_id: int, capacity: int) -> Column:
     """Each whole text's ids and the end id, cut into pieces of ``capacity`` ids
     and a rest: start, length and CRC-32 of the ids as little-endian 32-bit."""
@@ -85,7 +93,7 @@ def token_pieces(text: Column, tokenizer_path: str, end_id: int, capacity: int)
 
     @F.pandas_udf(PIECES)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         for texts in batches:
             yield pd.Series([cut(ids) for group in text_groups(texts) for ids in tokenizer.encode_group(group)])
 

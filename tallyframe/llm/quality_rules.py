@@ -66,13 +66,21 @@ def distinct_sums(rows: DataFrame, by: list[str], value: Column) -> DataFrame:
     return each.groupBy(*by).agg(F.sum(F.col("n") / F.col("copies")).alias("n"))
 
 
-def common_words(rows: DataFrame, share: float) -> DataFrame:
+def common_words(rows: DataFrame, share: float, buckets: int = 4096) -> DataFrame:
     """``(lang, common, all_uses)``: the words that make up at least ``share`` of
     all words of a language, so at most ``1 / share`` of them, and how often they
-    and then all others occur."""
-    counts = distinct_sums(rows.select("lang", "copies", F.explode(words_of(F.col("folded"))).alias("word")), ["lang", "word"], F.lit(1))
+    and then all others occur.
+
+    Words are first counted by hash bucket. A common word's bucket holds at least its
+    share, so only words of such buckets, again few, are then counted one by one.
+    """
     totals = distinct_sums(rows, ["lang"], F.col("n_words")).withColumnRenamed("n", "total")
     totals, _ = broadcast_if_small(materialize(totals, "language-totals"))
+    words = rows.select("lang", "copies", F.explode(words_of(F.col("folded"))).alias("word"))
+    words = words.withColumn("bucket", F.xxhash64("word").bitwiseAND(buckets - 1).cast("int"))
+    full = distinct_sums(words, ["lang", "bucket"], F.lit(1)).join(totals, "lang").where(F.col("n") >= share * F.col("total"))
+    full, _ = broadcast_if_small(materialize(full.select("lang", "bucket"), "common-buckets"))
+    counts = distinct_sums(words.join(full, ["lang", "bucket"]), ["lang", "word"], F.lit(1))
     often = counts.join(totals, "lang").where(F.col("n") >= share * F.col("total"))
     found = often.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("word", "n"))).alias("c"), F.first("total").alias("total"))
     others = F.col("total") - F.aggregate("c.n", F.lit(0.0), lambda a, b: a + b)

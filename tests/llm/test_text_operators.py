@@ -4,6 +4,7 @@ texts, addresses and numbers below are made up for the tests."""
 import itertools
 import math
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -133,6 +134,8 @@ def test_first_fit_decreasing_equals_the_plain_rule():
 def test_packed_ids_are_the_tokenizers(spark, odd_docs):
     from tokenizers import Tokenizer
 
+    # A capital I with a dot becomes two characters in lower case.
+    odd_docs = odd_docs.unionByName(spark.createDataFrame([(50, "KADİ. KADİ, İA. aİb. don't. 1st, x.", "tr", "", 0)], DOCS))
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
     rows = pack_documents(odd_docs, path, capacity=64, group_size=4).toPandas()
@@ -149,13 +152,36 @@ def test_languages(spark, odd_docs):
     words = {"en": "the house and river with young people", "fr": "la maison et les rivières avec des jeunes"}
     docs = spark.createDataFrame([(text, lang) for lang, text in words.items() for _ in range(5)] + [(None, "en"), ("x", None)], "text string, lang string")
     model = fit_language_model(docs)
-    asked = ["the young house", "les jeunes maisons", "rivière", "12 !", "", None]
+    asked = ["the young house", "les jeunes maisons", "rivière", "ภาษาไทย", "12 !", "", None]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in asked], "text string").select(identify_language(F.col("text"), model)).collect()]
-    assert [r.lang for r in got] == ["en", "fr", "fr", "und", "und", "und"] and all(0 <= r.score <= 1 for r in got)
+    assert [r.lang for r in got] == ["en", "fr", "fr", "en", "und", "und", "und"] and all(0 <= r.score <= 1 for r in got)
     nothing = fit_language_model(docs.limit(0))
     assert {r[0].lang for r in odd_docs.select(identify_language(F.col("text"), nothing)).collect()} == {"und"}
 
 
+def test_languages_learn_by_themselves(spark):
+    # One language has many words, one a few, and one a single text copied often.
+    rng = np.random.default_rng(8)
+    made = lambda first, n: ["".join(map(chr, rng.integers(first, first + 9, 5))) for _ in range(n)]
+    big, small = made(97, 4000), made(106, 60)
+    rows = [(" ".join(rng.choice(big, 200)), "big") for _ in range(400)] + [(" ".join(rng.choice(small, 30)), "small") for _ in range(8)] + [("wyyz zxyw xwz", "copied")] * 3000
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_docs=300, vocabulary=200, gram_words=100)
+    asked = [(" ".join(rng.choice(own, 8)), lang) for own, lang in ((big, "big"), (small, "small")) for _ in range(40)] + [("zxyw wyyz", "copied")]
+    got = spark.createDataFrame(asked, "text string, lang string").select("lang", identify_language(F.col("text"), model).alias("l")).collect()
+    assert all(r.lang == r.l.lang for r in got)
+
+
+def test_common_words_equal_plain_counts(spark):
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 300) % 900) for _ in range(30)]
+    rows = [(t, lang, 1 + i % 2, 300) for i, t in enumerate(texts) for lang in ("a", "b")[: 1 + i % 3] for _ in range(1 + i % 2)]
+    got = {r.lang: r for r in quality_rules.common_words(spark.createDataFrame(rows, "folded string, lang string, copies int, n_words long"), 0.01, buckets=16).collect()}
+    for lang in "ab":
+        counts = Counter(w for t in {r[0] for r in rows if r[1] == lang} for w in t.split())
+        want = sorted(w for w, n in counts.items() if n >= 0.01 * counts.total())
+        assert got[lang].common == want and got[lang].all_uses == pytest.approx([*(counts[w] for w in want), counts.total() - sum(counts[w] for w in want)])
+
+
 def test_quality_rule_counts(spark, odd_docs):
     def repeats(words):
         runs = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
@@ -267,6 +293,27 @@ def test_main_text_is_not_hidden_by_names_or_forms(page):
         assert main_text(f"<html>{head}<body>{page.format(f'<p>{PLAIN}</p>' * 3)}</body></html>") == " ".join([PLAIN.strip()] * 3)
 
 
+@pytest.mark.parametrize("furniture", ["<div class='comment-section'>{}</div>", "<div class='user-comments'>{}</div>", "<div id='disqus_thread'>{}</div>", "<div class='ad-block'>{}</div>", "<p class='advert'>{}</p>", "<p class='ad'>{}"])
+def test_main_text_leaves_comments_and_adverts_out(furniture):
+    page = f"<body><div><p>{PLAIN}</p>{furniture.format('Buy or say something now. ' * 4)}<p>{PLAIN}</p></div></body>"
+    assert main_text(page) == " ".join([PLAIN.strip()] * 2)
+
+
+def test_main_text_keeps_a_title_outside_the_text():
+    page = f"<body><nav>Home</nav><div><h1>A title</h1><div class='text'><p>{PLAIN}</p><p>{PLAIN}<span class='comment'>x</span></p></div></div></body>"
+    assert main_text(page) == f"A title {PLAIN}{PLAIN}x"
+
+
+def test_stray_tags_take_time_in_proportion():
+    def seconds(n):
+        start = time.perf_counter()
+        assert main_text("<div>" * n + "</b></i>" * n + f"<p>{PLAIN}</p>") == PLAIN.strip()
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(16_000) < 12 * seconds(4_000)
+
+
 def test_patterns():
     found = lambda text: [(k, text[a:b]) for k, a, b in pii_patterns.pattern_spans(text)]
     assert found("x a@b@c.com. 1.2.3.256, 1.2.3.4.5, 4111 1111 1111 1111, 4111111111111112, +1 (555) 555-0199)") == [
