@@ -17,6 +17,7 @@ from tallyframe.llm.pii_patterns import KINDS, Span, passes_luhn, pattern_spans
 LENGTH, STEP, MARGIN = 64, 32, 24
 # Every kind has a digit or an @ sign, so text further than MARGIN from one holds no personal data.
 _SIGN = re.compile(r"[0-9@]+")
+_SPACE = re.compile(r"\s")
 # Tag 0 is outside; a kind's first character and the rest of it have tags of their own.
 _BEGIN = {kind: 1 + 2 * i for i, kind in enumerate(KINDS)}
 TAGS = 1 + 2 * len(KINDS)
@@ -85,21 +86,33 @@ def labelled_windows(texts: list[str], count: int, seed: int = 0) -> tuple[np.nd
 
 
 def fit_tagger(docs: DataFrame, text: str = "text", sample: int = 200, windows: int = 6000, steps: int = 200, hidden: int = 24) -> CharTagger:
-    """A tagger trained on ``windows`` labelled windows, whose plain words come
-    from about ``sample`` documents taken by a hash (up to 2,000 characters each)."""
-    share = sample / max(1, docs.count())
-    chosen = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000).select(F.left(F.col(text), F.lit(2000)).alias("text"))
+    """A tagger trained on ``windows`` labelled windows, whose plain words come from
+    about ``sample`` different texts: 300 in a row from a place in each. Texts and
+    places are chosen by a hash. Without any text, a few words of its own serve."""
+    own = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).where("text is not null")
+    different = own.agg(F.approx_count_distinct("hash")).first()[0]
+    words = F.split("text", r"\s+")
+    place = F.pmod(F.xxhash64("hash"), F.greatest(F.lit(1), F.size(words) - 299)).cast("int") + 1
+    chosen = own.where(F.pmod("hash", F.lit(1_000_000)) < sample / max(1, different) * 1_000_000).select("hash", F.slice(words, place, 300).alias("words"))
+    chosen = chosen.distinct().orderBy("hash").limit(4 * sample)
     tagger = CharTagger.new(TAGS, hidden)
-    tagger.learn(*labelled_windows([r["text"] for r in chosen.where("text is not null").limit(4 * sample).collect()], windows), steps, batch=96)
+    tagger.learn(*labelled_windows([" ".join(r["words"]) for r in chosen.collect()], windows), steps, batch=96)
     return tagger
 
 
 def regions(text: str) -> list[tuple[int, int]]:
-    """The stretches of a text within ``MARGIN`` of a digit or @ sign."""
+    """The stretches of a text within ``MARGIN`` of a digit or @ sign, and on to the
+    ends of the words they would cut."""
     found: list[tuple[int, int]] = []
     for m in _SIGN.finditer(text):
-        start, end = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
-        if found and start <= found[-1][1]:
+        last = found[-1][1] if found else 0
+        if m.end() + MARGIN <= last:
+            continue
+        start, end = max(last, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
+        while start > last and not text[start - 1].isspace():
+            start -= 1
+        end = space.start() if (space := _SPACE.search(text, end)) else len(text)
+        if found and start <= last:
             found[-1] = (found[-1][0], end)
         else:
             found.append((start, end))
@@ -145,18 +158,31 @@ def tagged_spans(tagger: CharTagger, texts: list[str], rows_at_once: int = 512)
 
 
 def plausible(kind: str, text: str) -> bool:
-    """Whether a tagged span could be of its kind at all."""
-    digits = sum("0" <= c <= "9" for c in text)
+    """Whether a tagged span could be of its kind at all; a card number needs a right
+    check digit."""
+    number = "".join(c for c in text if "0" <= c <= "9")
+    digits = len(number)
     if kind == "email":
         return "@" in text.strip("@ ") and "." in text.split("@")[-1].strip(".")
     if kind == "ip":
         return text.count(".") == 3 and 4 <= digits <= 12
-    return 14 <= digits <= 19 if kind == "card" else 9 <= digits <= 15
+    return 14 <= digits <= 19 and passes_luhn(number) if kind == "card" else 9 <= digits <= 15
+
+
+def whole_words(text: str, span: Span) -> Span:
+    """A span with all of the words or numbers that it begins or ends in."""
+    kind, start, end = span
+    while start and text[start].isalnum() and text[start - 1].isalnum():
+        start -= 1
+    while end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
+        end += 1
+    return kind, start, end
 
 
 def all_spans(text: str, tagged: list[Span]) -> list[Span]:
     """The pattern matches, and the tagger's plausible spans that touch none."""
     base = pattern_spans(text)
+    tagged = dict.fromkeys(whole_words(text, s) for s in tagged)
     more = [s for s in tagged if plausible(s[0], text[s[1] : s[2]]) and all(s[2] <= a or b <= s[1] for _, a, b in base)]
     return sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0]), s[2])) if more else base
 

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyframe.llm import pii_patterns, quality_rules
+from tallyframe.llm import pii, pii_patterns, quality_rules
 from tallyframe.llm.char_tagger import CharTagger
 from tallyframe.operators.components import connected_components
 from tallyframe.llm.elias_fano import EliasFano
@@ -321,6 +321,29 @@ def test_patterns():
     assert found("9" * 20_000 + "@") == []
 
 
+def test_regions_hold_whole_words():
+    text = "plain words " * 9 + "mail info @ department.university-of-the-north.example.org now " + "plain words " * 9
+    (start, end), = pii.regions(text)
+    assert text[start:end].split() == text.split()[text[:start].count(" ") :][: len(text[start:end].split())] and "north.example.org" in text[start:end]
+    assert pii.regions("x9" * 50_000) == [(0, 100_000)] and pii.regions("") == pii.regions("no sign") == []
+
+
+def test_tagger_finds_forms_without_a_pattern(spark):
+    rng = np.random.default_rng(11)
+    words = ["".join(map(chr, rng.integers(97, 123, int(rng.integers(2, 9))))) for _ in range(500)]
+    tagger = fit_tagger(spark.createDataFrame([(" ".join(rng.choice(words, 200)),) for _ in range(60)] + [(None,)], "text string"))
+    digits = lambda form: "".join(str(rng.integers(10)) if c == "0" else c for c in form)
+    phones = [digits(f) for f in ("(000) 000-0000", "000-000-0000", "0000 000 0000") for _ in range(20)]
+    plain = [digits(f) for f in ("0000", "0000-00-00", "0,000", "00:00", "v0.0", "$00", "4000000000000000") for _ in range(20)]
+    plain = [p for p in plain if len(p) < 16 or not pii_patterns.passes_luhn(p)]
+    rows = [(i, " ".join([*rng.choice(words, 9), own, *rng.choice(words, 9)]), own if i < len(phones) else None) for i, own in enumerate(phones + plain)]
+    found = spark.createDataFrame(rows, "id int, text string, own string").select("*", find_personal_data(F.col("text"), tagger).alias("f")).collect()
+    spans = {r.id: [r.text[s.start : s.end] for s in r.f.spans] for r in found}
+    whole = sum(spans[i] == [own] for i, _, own in rows if own)
+    wrong = sum(bool(spans[i]) for i, _, own in rows if not own)
+    assert whole >= 0.8 * len(phones) and wrong <= 0.05 * len(plain)
+
+
 def test_tagger_gradients_and_masking(spark, odd_docs):
     tagger = CharTagger.new(9, 3)
     tagger.weights = {k: v.astype(float) for k, v in tagger.weights.items()}
