@@ -5,8 +5,8 @@
 
 Operational jobs: ``ingest_quotes <raw files> <table> <quarantine>``,
 ``merge_quotes <base quotes> <raw files> <table root>``,
-``stream_quote_files <landing> <base quotes> <table root> <quarantine> <checkpoint>`` and
-``classify_patents <patents> <output>``.
+``stream_quote_files <landing> <base quotes> <table root> <quarantine> <checkpoint>``,
+``classify_patents <patents> <output>`` and ``predict_purchases <transactions> <output>``.
 
 Inputs are Parquet tables (paths ending in ``.parquet``) or raw text files or
 folders in the raw delimited layouts (see ``tallyframe.sources.text.LAYOUTS``). Text outputs fail when the output
@@ -75,12 +75,22 @@ def classify_patents(spark, patents_path, output_path):
     print(f"held-out accuracy {result.test_accuracy:.4f} on {result.n_test} patents")
 
 
+def predict_purchases(spark, txns_path, output_path):
+    """Write each customer id's chance of buying next month, and the error on the last known month."""
+    from tallyframe.plans.purchases import write_purchase_predictions
+
+    result = write_purchase_predictions(spark, txns_path, output_path)
+    if result.n_tested:
+        print(f"squared error {result.error:.4f} in {result.month} ({result.error_of_share:.4f} for one chance for all {result.n_tested} ids)")
+
+
 # Operational jobs: name -> (function, number of paths).
 OPERATIONS = {
     "ingest_quotes": (ingest_quotes, 3),
     "merge_quotes": (merge_quotes, 3),
     "stream_quote_files": (stream_quote_files, 5),
     "classify_patents": (classify_patents, 2),
+    "predict_purchases": (predict_purchases, 2),
 }
 
 
