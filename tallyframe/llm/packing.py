@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -12,13 +13,28 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyframe.llm.word_rows import Ragged, WordRows, text_groups
 
 WORD_END = "</w>"
+# A full stop or comma at the end of a word, after a letter: there it is a token of its own.
+_LAST_MARK = re.compile(rb"[.,](?=[ \n])(?<=[a-z][.,])")
 PIECES = "array<struct<start: bigint, length: bigint, ids_crc32: bigint, doc_tokens: bigint>>"
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray, dict[str, int | None]]:
+    """A tokenizer, which of its ids end a word, and the ids of end marks. It is read
+    once for all tasks of a Python worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    vocabulary = tokenizer.get_vocab()
+    word_end = np.zeros(max(vocabulary.values()) + 1, bool)
+    word_end[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+    return tokenizer, word_end, {m: vocabulary.get(f"{m}{WORD_END}") for m in ".,"}
+
+
 class WordTokenizer:
     """Token ids of whole texts, each distinct word tokenized once.
 
@@ -27,15 +43,8 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer, self._ids = Tokenizer.from_file(path), Ragged()
-        vocabulary = self._tokenizer.get_vocab()
-        self._word_end = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._word_end[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self._marks = {m: vocabulary.get(f"{m}{WORD_END}") for m in ".,"}
-        self._words = WordRows(self._tokenize, 300_000)
+        self._tokenizer, self._word_end, self._marks = worker_tokenizer(path)
+        self._ids, self._words = Ragged(), WordRows(self._tokenize)
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -68,7 +77,7 @@ class WordTokenizer:
         for text in texts:
             raw = text.encode("utf-8", "replace")
             # Special tokens are recognised in their exact case only.
-            words.append((raw if b"<|" in raw else raw.lower()).split())
+            words.append((raw if b"<|" in raw else _LAST_MARK.sub(rb" \g<0>", raw.lower())).split())
         rows = self._words.rows(list(chain.from_iterable(words)))
         ends = np.concatenate(([0], np.cumsum(self._ids.sizes(rows))))
         ids = self._ids.take(rows)
@@ -76,12 +85,6 @@ class WordTokenizer:
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
-@lru_cache(maxsize=1)
-def worker_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, with the words it has seen."""
-    return WordTokenizer(path)
-
-
 def token_pieces(text: Column, tokenizer_path: str, end_id: int, capacity: int) -> Column:
     """Each whole text's ids and the end id, cut into pieces of ``capacity`` ids
     and a rest: start, length and CRC-32 of the ids as little-endian 32-bit."""
@@ -93,7 +96,7 @@ def token_pieces(text: Column, tokenizer_path: str, end_id: int, capacity: int)
 
     @F.pandas_udf(PIECES)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = worker_tokenizer(tokenizer_path)
+        tokenizer = WordTokenizer(tokenizer_path)
         for texts in batches:
             yield pd.Series([cut(ids) for group in text_groups(texts) for ids in tokenizer.encode_group(group)])
 
