@@ -1,13 +1,17 @@
-"""Backtests over daily quotes: what a rule would have earned or risked, judged
-only by days after those it was set from. A series is an exchange and symbol."""
+"""What investors would have earned or risked, from daily quotes: backtests, judged
+only by days after those a rule was set from, and the mix of stocks that swung
+least. A series is an exchange and symbol."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.series import SERIES, last_of, series_window, trailing
 from tallyframe.plans.stocks import daily_returns, monthly_ohlc
+from tallyframe.session import materialize
 from tallyframe.sources.tables import read_table
 
 MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
@@ -61,6 +65,75 @@ def value_at_risk_backtest(quotes: DataFrame, days: int = 250, least: int = 20,
         *SERIES, "n_tested", "n_breaches", F.try_divide("n_breaches", "n_tested").alias("breach_share"), "worst_breach", "next_limit")
 
 
+def steadiest_weights(covariance: np.ndarray) -> np.ndarray:
+    """Weights that add up to 1, none negative, for which the variance of the mix is least.
+
+    Up to scale, they are the x >= 0 for which ``covariance @ x`` is 1 where x is
+    positive and at least 1 elsewhere. Each step solves for the positive ones, goes
+    as far towards that solution as none turns negative, and lets go of those at 0.
+    """
+    # Too little to matter, but enough to tell equal series apart.
+    covariance = covariance + 1e-10 * np.eye(len(covariance))
+    x = np.zeros(len(covariance))
+    while True:
+        wanted = covariance @ x < 0.999
+        if not (wanted & (x == 0)).any():
+            return x / x.sum()
+        free = np.flatnonzero(wanted | (x > 0))
+        while True:
+            goal = np.linalg.solve(covariance[np.ix_(free, free)], np.ones(len(free)))
+            falling = goal < 0
+            if not falling.any():
+                break
+            reach = np.full(len(free), np.inf)
+            reach[falling] = x[free][falling] / (x[free] - goal)[falling]
+            x[free] += reach.min() * (goal - x[free])
+            x[free[reach == reach.min()]] = 0
+            free = free[reach > reach.min()]
+        x[free] = goal
+
+
+def lowest_risk_portfolio(quotes: DataFrame, batch: int = 500) -> DataFrame:
+    """The mix of stocks, held in equal shares of the money every day, whose daily
+    return would have varied least: a weight per series, and the covariance of its
+    returns with those of the mix.
+
+    Series with less than half as many returns as the longest are left out; a day
+    without a return counts as 0. Money moved to a series lowers the risk only if
+    its covariance with the mix is below the variance of the mix. So Spark measures
+    all series against the mix, the ``batch`` lowest below it join the few that are
+    held, and the mix is weighed anew, until no series is below by over half a
+    percent. What leaves Spark is one batch at a time, each series being no longer
+    than the calendar; a mix needs no more series than there are days.
+    """
+    finite = (F.col("ret") > float("-inf")) & (F.col("ret") < float("inf"))
+    returns = daily_returns(quotes).where(finite).select(*SERIES, "trade_date", "ret", F.count("ret").over(Window.partitionBy(*SERIES)).alias("n_returns"))
+    returns = materialize(returns, "returns")
+    returns = returns.where(F.col("n_returns") * 2 >= returns.select(F.max("n_returns")).scalar())
+    spark = quotes.sparkSession
+    mix = returns.groupBy("trade_date").agg(F.sum("ret").alias("ret")).orderBy("trade_date").toPandas().set_index("trade_date")["ret"]
+
+    def measured(mix: pd.Series) -> DataFrame:
+        swings = (mix - mix.mean()) / len(mix)
+        days = F.broadcast(spark.createDataFrame(list(zip(mix.index, swings.tolist())), "trade_date string, swing double"))
+        return returns.join(days, "trade_date").groupBy(*SERIES).agg(F.max("n_returns").alias("n_returns"), F.sum(F.col("ret") * F.col("swing")).alias("covariance"))
+
+    held, weights, limit = pd.DataFrame(columns=mix.index, index=pd.MultiIndex.from_arrays([[], []], names=SERIES), dtype=float), np.zeros(0), float("inf")
+    while True:
+        lower = measured(mix).where(F.col("covariance") < limit).orderBy("covariance", *SERIES).limit(batch)
+        added = returns.join(F.broadcast(lower.select(SERIES)), SERIES).toPandas().pivot(index=SERIES, columns="trade_date", values="ret")
+        added = added[~added.index.isin(held.index)].reindex(columns=mix.index).fillna(0.0)
+        if added.empty:
+            break
+        held = pd.concat([held, added]) if len(held) else added
+        weights = steadiest_weights(np.atleast_2d(np.cov(held.to_numpy(), bias=True)))
+        held, weights = held[weights > 0], weights[weights > 0]
+        mix = pd.Series(weights @ held.to_numpy(), mix.index)
+        limit = 0.995 * float(mix.var(ddof=0)) - 5e-10
+    shares = spark.createDataFrame([(*series, w) for series, w in zip(held.index, weights.tolist())], "exchange string, stock_symbol string, weight double")
+    return measured(mix).join(F.broadcast(shares), SERIES, "left").select(*SERIES, "n_returns", F.coalesce("weight", F.lit(0.0)).alias("weight"), "covariance")
+
+
 # ---------------------------------------------------------------- queries over tables
 
 
@@ -70,3 +143,7 @@ def momentum_backtest_query(spark: SparkSession, root: str) -> DataFrame:
 
 def value_at_risk_backtest_query(spark: SparkSession, root: str) -> DataFrame:
     return value_at_risk_backtest(read_table(spark, root, "quotes"))
+
+
+def lowest_risk_portfolio_query(spark: SparkSession, root: str) -> DataFrame:
+    return lowest_risk_portfolio(read_table(spark, root, "quotes"))

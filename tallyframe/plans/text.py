@@ -8,13 +8,15 @@ counts keep the empty word; the lower-cased statistics drop it.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.formats import tab_line
 from tallyframe.functions.text import clean_word, length_band, token_array, utf16_length, word_label
 from tallyframe.operators.aggregates import count_by
-from tallyframe.operators.ranking import top_k
+from tallyframe.operators.ranking import top_k, top_k_per_group
 from tallyframe.operators.sketches import frequent_items
 from tallyframe.session import materialize
 from tallyframe.sources.sinks import write_lines, write_routed, write_table
@@ -150,6 +152,63 @@ def word_tfidf(lines: DataFrame) -> DataFrame:
     return out.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
+# Words compared at once, and the most that one block of files holds on average.
+WORDS_AT_ONCE, BLOCK_WORDS, BLOCK_FILES = 4096, 500_000, 1000
+
+
+def _closest_files(k: int):
+    """For a pair of blocks of files: the ``k`` files of the other block (or of the
+    same, where a block meets itself) that are most like each file."""
+
+    def closest(blocks: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        names, file = np.unique(rows["file_name"].to_numpy(), return_inverse=True)
+        word = pd.factorize(rows["word"])[0]
+        in_first = np.zeros(len(names), bool)
+        in_first[file[(rows["block"] == blocks[0]).to_numpy()]] = True
+        alone = blocks[0] == blocks[1]
+        first, second = np.flatnonzero(in_first), np.flatnonzero(in_first if alone else ~in_first)
+        alike = np.zeros((len(first), len(second)))
+        for _, part in pd.DataFrame({"file": file, "word": word % WORDS_AT_ONCE, "weight": rows["weight"].to_numpy()}).groupby(word // WORDS_AT_ONCE):
+            weights = np.zeros((len(names), WORDS_AT_ONCE))
+            weights[part["file"], part["word"]] = part["weight"]
+            one = weights[first]
+            alike += one @ (one if alone else weights[second]).T
+        alike = alike.round(6)
+        if alone:
+            np.fill_diagonal(alike, 0)
+        found = []
+        for own, others, table in [(first, second, alike), (second, first, alike.T)][: 1 if alone else 2]:
+            # Names are in order, so a stable sort puts the smaller one first among equals.
+            best = np.argsort(-table, axis=1, kind="stable")[:, :k]
+            found.append(pd.DataFrame({"file_name": names[own].repeat(best.shape[1]), "other_file": names[others[best.ravel()]],
+                                       "similarity": np.take_along_axis(table, best, axis=1).ravel()}))
+        found = pd.concat(found)
+        return found[found["similarity"] > 0]
+
+    return closest
+
+
+def related_files(lines: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` files closest in subject to each file: the cosine of the angle
+    between their words' tf-idf values, to six decimals, ties to the smaller name.
+
+    Files are dealt into blocks of bounded size, and each pair of blocks is one
+    task, which returns only the ``k`` best per file. So no pairs of files are
+    shuffled, and a word that most files have makes no task larger. Words that
+    every file has weigh nothing and are left out first.
+    """
+    profile = word_tfidf(lines).where("tfidf > 0").select("file_name", "word", "tfidf")
+    length = profile.groupBy("file_name").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"))
+    profile = materialize(profile.join(length, "file_name").select("file_name", "word", (F.col("tfidf") / F.col("length")).alias("weight")), "file_profiles")
+    n_words, n_files = profile.agg(F.count("*"), F.approx_count_distinct("file_name")).first()
+    n_blocks = 1 + max(n_words // BLOCK_WORDS, n_files // BLOCK_FILES)
+    dealt = profile.withColumn("block", F.pmod(F.xxhash64("file_name"), F.lit(n_blocks)))
+    met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
+    pairs = met.groupBy(F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
+    best = pairs.applyInPandas(_closest_files(k), "file_name string, other_file string, similarity double")
+    return top_k_per_group(best, ["file_name"], [F.desc("similarity"), F.col("other_file")], k).select("file_name", "rank", "other_file", "similarity")
+
+
 def _t(spark, root):
     return read_table(spark, root, "text_lines")
 
@@ -202,6 +261,10 @@ def word_tfidf_query(spark: SparkSession, root: str) -> DataFrame:
     return word_tfidf(_t(spark, root))
 
 
+def related_files_query(spark: SparkSession, root: str) -> DataFrame:
+    return related_files(_t(spark, root))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines from a Parquet table with a ``line`` column, or from plain-text files."""
     if path.rstrip("/").endswith(".parquet"):

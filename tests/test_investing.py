@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
-from tallyframe.plans.investing import momentum_backtest, value_at_risk_backtest
+from tallyframe.plans.investing import lowest_risk_portfolio, momentum_backtest, value_at_risk_backtest
 from tallyframe.plans.stocks import exchange_symbol_overlap
 
 QUOTES = "exchange string, stock_symbol string, trade_date string, open double, high double, low double, close double, volume bigint, adj_close double"
@@ -68,3 +69,42 @@ def test_overlap_counts_shared_days_once(spark):
     got = {(r.stock_symbol, r.exchange): tuple(r)[2:] for r in exchange_symbol_overlap(table(spark, home), table(spark, regional)).collect()}
     assert got == {("AAA", "N"): (3, 2, 1, ["2001-01-01", "2001-01-02"]), ("AAA", "R"): (3, 1, 1, ["2001-01-02"]), ("AAA", "S"): (3, 1, 1, ["2001-01-02"]),
                    ("BBB", "N"): (2, 1, 0, ["2001-01-01"]), ("BBB", "R"): (2, 1, 0, ["2001-02-01"])}
+
+
+def quotes_of(returns):
+    """Series of made-up daily returns, one per row."""
+    return [r for i, row in enumerate(returns.tolist()) for r in days(row, f"S{i:02d}")]
+
+
+def check_least_risk(spark, returns, **options):
+    """Nothing moved between series could lower the risk, as worked out from the returns."""
+    got = {r.stock_symbol: r for r in lowest_risk_portfolio(table(spark, quotes_of(returns)), **options).collect()}
+    weights = np.array([got[f"S{i:02d}"].weight for i in range(len(returns))])
+    mix = weights @ returns
+    covariance = (returns - returns.mean(axis=1, keepdims=True)) @ (mix - mix.mean()) / returns.shape[1]
+    assert weights.min() >= 0 and weights.sum() == pytest.approx(1, abs=1e-9) and covariance.min() >= 0.99 * mix.var() - 1e-9
+    assert [got[f"S{i:02d}"].covariance for i in range(len(returns))] == pytest.approx(covariance.tolist(), abs=1e-12)
+    return weights
+
+
+def test_least_risk_of_two_series_worked_by_hand(spark):
+    # Uncorrelated, with variances 1 and 4: the money is split 4 to 1.
+    returns = np.array([[0.01, -0.01, 0.01, -0.01], [0.02, 0.02, -0.02, -0.02]])
+    assert check_least_risk(spark, returns).tolist() == pytest.approx([0.8, 0.2], abs=1e-4)
+
+
+@pytest.mark.parametrize("batch", [3, 500])
+def test_least_risk_of_many_series(spark, batch):
+    rng = np.random.default_rng(5)
+    market = rng.normal(0, 0.01, 60)
+    returns = np.array([rng.uniform(0.2, 2) * market + rng.normal(0, rng.uniform(0.002, 0.03), 60) for _ in range(25)])
+    returns[7] = returns[3]
+    assert 1 < (check_least_risk(spark, returns, batch=batch) > 0).sum() < 25
+
+
+def test_short_series_are_no_candidates(spark):
+    rows = days([0.01, -0.01] * 3, "AAA") + days([0.01, -0.02, 0.03], "BBB") + days([0.001, 0.0], "CCC") + days([], "DDD")
+    got = {r.stock_symbol: r for r in lowest_risk_portfolio(table(spark, rows)).collect()}
+    assert set(got) == {"AAA", "BBB"} and got["BBB"].n_returns == 3
+    assert lowest_risk_portfolio(table(spark, [])).collect() == []
+    assert [r.weight for r in lowest_risk_portfolio(table(spark, days([0.0] * 4, "AAA"))).collect()] == [1.0]
