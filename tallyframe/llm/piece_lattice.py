@@ -278,13 +278,14 @@ class TextSegmenter:
         """
         parts = [self._lattice.parts(text) for text in texts]
         every, at = self._rows.rows(list(chain.from_iterable(parts))), 0
-        for own in parts:
+        for text, own in zip(texts, parts):
             rows = every[at : at + len(own)]
             at += len(own)
             scores, losses, exact = self._figures[rows].T
             few = min(self._count - 1, len(rows))
             varied = np.argpartition(losses, few - 1)[:few].tolist() if few else []
-            choices, whole = [(0.0, ())], bool(exact.all())
+            # A visible space in the text itself decodes to a plain one.
+            choices, whole = [(0.0, ())], SPACE not in text and bool(exact.all())
             for i in sorted(varied):
                 best, decodes = self._part_best(own[i])
                 more = [(lost + best[0].score - s.score, (*chosen, (i, s)) if k else chosen) for lost, chosen in choices for k, s in enumerate(best)]
@@ -292,16 +293,21 @@ class TextSegmenter:
             base = float(scores.sum())
             yield [base - lost for lost, _ in choices], [dict(chosen) for _, chosen in choices], rows, whole
 
-    def best_ids(self, rows: np.ndarray) -> np.ndarray:
-        """The ids of the best segmentation of the parts in these rows."""
-        return self._ids.take(rows)
+    def ids(self, rows: np.ndarray, chosen: dict[int, Segmentation]) -> np.ndarray:
+        """The ids of the parts in these rows, each segmented best unless chosen otherwise."""
+        best = self._ids.take(rows)
+        if not chosen:
+            return best
+        ends, at, runs = np.concatenate(([0], np.cumsum(self._ids.sizes(rows)))), 0, []
+        for i in sorted(chosen):
+            runs += [best[at : ends[i]], np.array(chosen[i].ids, best.dtype)]
+            at = ends[i + 1]
+        return np.concatenate([*runs, best[at:]])
 
     def best(self, text: str) -> list[Segmentation]:
         """The text's best segmentations, best first."""
         (scores, choices, rows, _), = self.group_best([text])
-        runs = [tuple(self._ids.take(rows[i : i + 1]).tolist()) for i in range(len(rows))]
-        found = [chain.from_iterable(chosen[i].ids if i in chosen else run for i, run in enumerate(runs)) for chosen in choices]
-        return [Segmentation(score, tuple(ids)) for score, ids in zip(scores, found)]
+        return [Segmentation(score, tuple(self.ids(rows, chosen).tolist())) for score, chosen in zip(scores, choices)]
 
 
 SEGMENTED = "array<struct<score: double, ids: array<int>>>"
@@ -322,18 +328,20 @@ def segment_text(text: Column, model_path: str, count: int) -> Column:
 
 def segmentation_digest(text: Column, model_path: str, count: int) -> Column:
     """What ``segment_text`` finds, without the ids: for each whole text the number
-    of pieces, the CRC-32 of the best ids (little-endian 32-bit), the scores best
-    first, and whether every segmentation decodes to the text."""
+    of pieces and the CRC-32 of the best ids (little-endian 32-bit), the scores best
+    first, whether every segmentation decodes to the text, and the CRC-32 of the
+    ids of each segmentation, best first."""
 
-    @F.pandas_udf("struct<n_pieces: bigint, ids_crc32: bigint, scores: array<double>, round_trip: boolean>")
+    @F.pandas_udf("struct<n_pieces: bigint, ids_crc32: bigint, scores: array<double>, round_trip: boolean, all_crc32: array<bigint>>")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         segmenter = TextSegmenter(PieceLattice(model_path), count)
         for texts in batches:
             rows = []
             for group in text_groups(texts):
-                for scores, _, parts, exact in segmenter.group_best(group):
-                    ids = segmenter.best_ids(parts).astype("<u4")
-                    rows.append((len(ids), zlib.crc32(ids.tobytes()), scores, exact))
-            yield pd.DataFrame(rows, columns=["n_pieces", "ids_crc32", "scores", "round_trip"])
+                for scores, choices, parts, exact in segmenter.group_best(group):
+                    found = [segmenter.ids(parts, chosen).astype("<u4") for chosen in choices]
+                    digests = [zlib.crc32(ids.tobytes()) for ids in found]
+                    rows.append((len(found[0]), digests[0], scores, exact, digests))
+            yield pd.DataFrame(rows, columns=["n_pieces", "ids_crc32", "scores", "round_trip", "all_crc32"])
 
     return digest(text)

@@ -89,8 +89,8 @@ def quality_rules_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segmentations_query(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: the pieces of its best segmentation, the scores of the three
-    best, and whether they decode to the text."""
+    """Per document: the pieces of its best segmentation, the scores and digests of
+    the three best, and whether they decode to the text."""
     found = segmentation_digest(F.col("text"), tokenizer_file("piece_bpe_32k.model"), 3)
     return read_table(spark, root, "documents").select("doc_id", found.alias("s")).select("doc_id", "s.*")
 

@@ -18,6 +18,8 @@ from tallyframe.session import materialize
 HASH_SEED = 42
 BITS = 64
 _CHUNK = 1 << 16
+# A fingerprint with at least one in so many rows is common; there are no more common ones than that.
+COMMON_PART = 10_000
 
 
 def fingerprint_words(words: list[bytes], shingle: int) -> int:
@@ -102,14 +104,19 @@ def simhash_groups(docs: DataFrame, shingle: int, max_distance: int, key: str =
     fingerprint however many there are. Texts without words (null, empty, blank)
     have fingerprint 0 and are linked like any other. Repeated rows are all kept.
     Rows with a null key keep their group's id, or null if no row there has a key.
+    The few common fingerprints are sent to every task, so their rows stay spread.
     """
     marked = materialize(docs.select(F.col(key).alias(key), simhash(F.col(text), shingle).alias("fingerprint")), "simhash")
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min(key).alias("component_id")), "simhash-distinct")
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min(key).alias("component_id"), F.count("*").alias("copies")), "simhash-distinct")
     groups = connected_components(fingerprint_links(distinct, max_distance))
     linked = groups.join(distinct, groups.node == distinct.fingerprint).groupBy("component").agg(F.min("component_id").alias("lowest"))
     linked = groups.join(linked, "component").select(F.col("node").alias("fingerprint"), "lowest")
-    named = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("lowest", "component_id").alias("component_id"))
-    return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    common = F.col("copies") * COMMON_PART >= marked.count()
+    named = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("lowest", "component_id").alias("component_id"), common.alias("common"))
+    named = materialize(named, "simhash-named")
+    often, seldom = F.broadcast(named.where("common")), named.where("not common")
+    rest = marked.join(often, "fingerprint", "left_anti").join(seldom, "fingerprint")
+    return marked.join(often, "fingerprint").unionByName(rest).select(key, "fingerprint", "component_id")
 
 
 def fingerprint_hex(fingerprint: Column) -> Column:

@@ -67,12 +67,19 @@ def test_fingerprint_links_are_complete_and_single(spark, distance):
     assert len(got) == len(set(got)) and set(got) == want
 
 
-def test_fingerprint_is_a_majority_of_shingle_hashes(spark, odd_docs):
+def test_fingerprint_is_a_majority_of_shingle_hashes():
     words = PLAIN.encode().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + 4]), 42) for i in range(len(words) - 3)]
     assert fingerprint_words(words, 4) == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-    got = {r.doc_id: r.component_id for r in simhash_groups(odd_docs, 4, 4).collect()}
-    assert got[0] == got[1] == got[2] == 0 and got[4] == got[3] == 3 and got[6] == 6
+
+
+@pytest.mark.parametrize("common_part", [10_000, 4])
+def test_common_and_rare_fingerprints_find_their_group(spark, odd_docs, monkeypatch, common_part):
+    # With 4, only the three texts without words are common among the twelve.
+    monkeypatch.setattr("tallyframe.llm.simhash.COMMON_PART", common_part)
+    rows = simhash_groups(odd_docs, 4, 4).collect()
+    got = {r.doc_id: r.component_id for r in rows}
+    assert len(rows) == 12 and got[0] == got[1] == got[2] == 0 and got[4] == got[3] == 3 and got[6] == 6
 
 
 @pytest.mark.parametrize("stored", [True, False])
@@ -241,6 +248,17 @@ def test_best_segmentations_equal_brute_force(spark, odd_docs):
     assert all(r.round_trip and list(r.scores) == sorted(r.scores, reverse=True) for r in found)
 
 
+def test_digests_are_of_the_ids_of_each_segmentation(spark):
+    texts = [PLAIN, "two  words", "", f"a{SPACE}b"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = docs.select("text", segmentation_digest(F.col("text"), tokenizer("piece_bpe_32k.model"), 3).alias("s")).select("text", "s.*").collect()
+    assert {r.text: r.round_trip for r in found} == {t: SPACE not in t for t in texts}
+    segmenter = TextSegmenter(PieceLattice(tokenizer("piece_bpe_32k.model")), 3)
+    for r in found:
+        ids = [s.ids for s in segmenter.best(r.text)]
+        assert len(set(ids)) == len(ids) and r.all_crc32 == [zlib.crc32(np.array(i, "<u4").tobytes()) for i in ids] and r.ids_crc32 == r.all_crc32[0]
+
+
 def test_piecewise_fingerprints():
     rng = np.random.default_rng(3)
     text, other = (" ".join("".join(map(chr, rng.integers(97, 123, 6))) for _ in range(400)) for _ in range(2))
