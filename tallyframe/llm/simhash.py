@@ -74,7 +74,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     A fingerprint is filed under each of its segments with one bit left out.
     Two segments that differ in at most one bit agree on the variant that leaves
     it out, so an equality join finds all pairs; the join keeps a pair only under
-    the first variant that both share.
+    the first variant that both share. Spark judges the filed rows by the table they
+    come from, which is many times smaller, so the join is told not to broadcast them.
     """
     parts = segments(max_distance)
     variants = [
@@ -92,7 +93,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         bit = F.when(inside == 0, F.lit(low)).otherwise(F.bit_count(inside - 1) + low)
         first = F.when(F.bit_count(inside) <= 1, bit).otherwise(first)
     close = F.bit_count(differ) <= max_distance
-    return left.join(right, ["wildcard", "rest"]).where((F.col("a") < F.col("b")) & close & (F.col("wildcard") == first)).select("a", "b")
+    return left.join(right.hint("merge"), ["wildcard", "rest"]).where((F.col("a") < F.col("b")) & close & (F.col("wildcard") == first)).select("a", "b")
 
 
 def simhash_groups(docs: DataFrame, shingle: int, max_distance: int, key: str = "doc_id", text: str = "text") -> DataFrame:

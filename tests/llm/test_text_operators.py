@@ -73,6 +73,12 @@ def test_fingerprint_is_a_majority_of_shingle_hashes():
     assert fingerprint_words(words, 4) == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def test_filed_fingerprints_are_not_broadcast(spark):
+    # Every fingerprint is filed 64 times, which Spark's estimate of the table's size leaves out.
+    links = fingerprint_links(spark.createDataFrame([(1,), (3,)], "fingerprint long"), 4)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("common_part", [10_000, 4])
 def test_common_and_rare_fingerprints_find_their_group(spark, odd_docs, monkeypatch, common_part):
     # With 4, only the three texts without words are common among the twelve.
