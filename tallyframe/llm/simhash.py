@@ -106,16 +106,18 @@ def simhash_groups(docs: DataFrame, shingle: int, max_distance: int, key: str =
     have fingerprint 0 and are linked like any other. Repeated rows are all kept.
     Rows with a null key keep their group's id, or null if no row there has a key.
     The few common fingerprints are sent to every task, so their rows stay spread.
+    Others are never broadcast: keys with long repeated parts, such as file names,
+    take little room in a stored table but much in memory.
     """
     marked = materialize(docs.select(F.col(key).alias(key), simhash(F.col(text), shingle).alias("fingerprint")), "simhash")
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min(key).alias("component_id"), F.count("*").alias("copies")), "simhash-distinct")
     groups = connected_components(fingerprint_links(distinct, max_distance))
-    linked = groups.join(distinct, groups.node == distinct.fingerprint).groupBy("component").agg(F.min("component_id").alias("lowest"))
-    linked = groups.join(linked, "component").select(F.col("node").alias("fingerprint"), "lowest")
+    linked = groups.join(distinct.hint("merge"), groups.node == distinct.fingerprint).groupBy("component").agg(F.min("component_id").alias("lowest"))
+    linked = groups.join(linked.hint("merge"), "component").select(F.col("node").alias("fingerprint"), "lowest")
     common = F.col("copies") * COMMON_PART >= marked.count()
-    named = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("lowest", "component_id").alias("component_id"), common.alias("common"))
+    named = distinct.join(linked.hint("merge"), "fingerprint", "left").select("fingerprint", F.coalesce("lowest", "component_id").alias("component_id"), common.alias("common"))
     named = materialize(named, "simhash-named")
-    often, seldom = F.broadcast(named.where("common")), named.where("not common")
+    often, seldom = F.broadcast(named.where("common")), named.where("not common").hint("merge")
     rest = marked.join(often, "fingerprint", "left_anti").join(seldom, "fingerprint")
     return marked.join(often, "fingerprint").unionByName(rest).select(key, "fingerprint", "component_id")
 

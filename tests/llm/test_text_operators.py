@@ -73,6 +73,12 @@ def test_fingerprint_is_a_majority_of_shingle_hashes():
     assert fingerprint_words(words, 4) == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def test_only_common_fingerprints_are_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 3}") for i in range(9)], "doc_id long, text string")
+    plan = simhash_groups(docs, 4, 4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 1
+
+
 def test_filed_fingerprints_are_not_broadcast(spark):
     # Every fingerprint is filed 64 times, which Spark's estimate of the table's size leaves out.
     links = fingerprint_links(spark.createDataFrame([(1,), (3,)], "fingerprint long"), 4)
