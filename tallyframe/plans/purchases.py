@@ -80,6 +80,9 @@ def product_recommendations(txns: DataFrame, k: int = 5, neighbours: int = 50) -
     bought, each of which speaks for its ``neighbours`` closest products. Ids for
     which that gives too few, such as those with refunds only, are filled up with
     the most bought products, at score 0. An id that bought everything gets none.
+
+    Stored sets of products take many times more memory than disk, by which Spark
+    judges them, so joins with them are told not to broadcast them.
     """
     owned = txns.groupBy("cust_id").agg(F.sort_array(F.collect_set(F.when(is_purchase(), F.col("product")))).alias("products"))
     owned = materialize(owned, "products-owned")
@@ -92,12 +95,12 @@ def product_recommendations(txns: DataFrame, k: int = 5, neighbours: int = 50) -
     # Scores depend on the set alone, so each different set is scored once.
     members = sets.select("set", F.explode("products").alias("product"))
     scored = members.join(closest, "product").groupBy("set", F.col("other").alias("product")).agg(F.sum("alike").alias("score"))
-    best = top_k_per_group(scored.join(members, ["set", "product"], "left_anti"), ["set"], [F.desc("score"), F.col("product")], k)
+    best = top_k_per_group(scored.join(members.hint("merge"), ["set", "product"], "left_anti"), ["set"], [F.desc("score"), F.col("product")], k)
     best = best.groupBy("set").agg(F.array_sort(F.collect_list(F.struct("rank", "product", "score"))).alias("best"))
-    best = best.join(sets, "set").select("products", "best")
+    best = best.join(sets.hint("merge"), "set").select("products", "best")
 
     none = F.array().cast("array<struct<rank: int, product: string, score: double>>")
-    rows = materialize(owned.join(best, "products", "left").withColumn("best", F.coalesce("best", none)), "products-recommended")
+    rows = materialize(owned.join(best.hint("merge"), "products", "left").withColumn("best", F.coalesce("best", none)), "products-recommended")
 
     # As many popular products as the fullest of the unfilled ids needs to find `k` new ones among them.
     most = rows.where(F.size("best") < k).agg(F.max(F.size("products") + F.size("best"))).first()[0]

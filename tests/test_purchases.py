@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from tallyframe.plans import purchases
 from tallyframe.plans.customers import spend_revisions, two_state_alerts
 from tallyframe.plans.purchases import predict_purchases, product_basket_rules, product_recommendations, write_purchase_predictions
 
@@ -65,6 +66,19 @@ def test_recommendations_beat_the_most_popular_products(spark):
     assert hits > 1.2 * popular
 
 
+def test_only_the_neighbours_of_products_are_broadcast(spark, monkeypatch):
+    plans, store = {}, purchases.materialize
+
+    def stored(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, purpose)
+
+    monkeypatch.setattr(purchases, "materialize", stored)
+    rows = [(at(1, 1), str(c), 1.0, f"p{(c * i) % 7}") for c in range(20) for i in range(4)]
+    assert product_recommendations(table(spark, rows)).count() > 0
+    assert plans["products-recommended"].count("BroadcastHashJoin") == 1
+
+
 def test_purchase_chances_leave_out_the_month_they_predict(spark, tmp_path):
     rng = np.random.default_rng(2)
     rows = [(at(m, 3), f"{c}", -1.0 if c % 7 == 0 else 2.0, "x") for c in range(200) for m in range(1, 9) if rng.random() < (0.9 if c % 2 else 0.15)]
