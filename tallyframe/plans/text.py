@@ -161,26 +161,32 @@ def _closest_files(k: int):
     same, where a block meets itself) that are most like each file."""
 
     def closest(blocks: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        names, file = np.unique(rows["file_name"].to_numpy(), return_inverse=True)
-        word = pd.factorize(rows["word"])[0]
-        in_first = np.zeros(len(names), bool)
+        files, file = np.unique(rows["file"].to_numpy(), return_inverse=True)
+        in_first = np.zeros(len(files), bool)
         in_first[file[(rows["block"] == blocks[0]).to_numpy()]] = True
+        # The first block's files come first, so each block is one run of rows.
+        order = np.argsort(~in_first, kind="stable")
+        files, file = files[order], np.argsort(order)[file]
+        size = int(in_first.sum())
         alone = blocks[0] == blocks[1]
-        first, second = np.flatnonzero(in_first), np.flatnonzero(in_first if alone else ~in_first)
-        alike = np.zeros((len(first), len(second)))
-        for _, part in pd.DataFrame({"file": file, "word": word % WORDS_AT_ONCE, "weight": rows["weight"].to_numpy()}).groupby(word // WORDS_AT_ONCE):
-            weights = np.zeros((len(names), WORDS_AT_ONCE))
-            weights[part["file"], part["word"]] = part["weight"]
-            one = weights[first]
-            alike += one @ (one if alone else weights[second]).T
+        first, second = slice(size), slice(size) if alone else slice(size, None)
+        word = pd.factorize(rows["word"])[0]
+        by_word = np.argsort(word, kind="stable")
+        file, word, weight = file[by_word], word[by_word], rows["weight"].to_numpy()[by_word]
+        alike = np.zeros((size, len(files[second])))
+        for start in range(0, int(word[-1]) + 1, WORDS_AT_ONCE):
+            part = slice(*np.searchsorted(word, [start, start + WORDS_AT_ONCE]))
+            weights = np.zeros((len(files), WORDS_AT_ONCE))
+            weights[file[part], word[part] - start] = weight[part]
+            alike += weights[first] @ weights[second].T
         alike = alike.round(6)
         if alone:
             np.fill_diagonal(alike, 0)
         found = []
         for own, others, table in [(first, second, alike), (second, first, alike.T)][: 1 if alone else 2]:
-            # Names are in order, so a stable sort puts the smaller one first among equals.
+            # Files are in order, so a stable sort puts the smaller name first among equals.
             best = np.argsort(-table, axis=1, kind="stable")[:, :k]
-            found.append(pd.DataFrame({"file_name": names[own].repeat(best.shape[1]), "other_file": names[others[best.ravel()]],
+            found.append(pd.DataFrame({"file": files[own].repeat(best.shape[1]), "other": files[others][best.ravel()],
                                        "similarity": np.take_along_axis(table, best, axis=1).ravel()}))
         found = pd.concat(found)
         return found[found["similarity"] > 0]
@@ -194,19 +200,27 @@ def related_files(lines: DataFrame, k: int = 5) -> DataFrame:
 
     Files are dealt into blocks of bounded size, and each pair of blocks is one
     task, which returns only the ``k`` best per file. So no pairs of files are
-    shuffled, and a word that most files have makes no task larger. Words that
-    every file has weigh nothing and are left out first.
+    shuffled, and a word that most files have makes no task larger. Files and words
+    are numbered first, files in the order of their names: a block of numbers takes
+    a small part of the memory that its names and words would. Words that every
+    file has weigh nothing and are left out.
     """
-    profile = word_tfidf(lines).where("tfidf > 0").select("file_name", "word", "tfidf")
-    length = profile.groupBy("file_name").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"))
-    profile = materialize(profile.join(length, "file_name").select("file_name", "word", (F.col("tfidf") / F.col("length")).alias("weight")), "file_profiles")
-    n_words, n_files = profile.agg(F.count("*"), F.approx_count_distinct("file_name")).first()
+    profile = materialize(word_tfidf(lines).where("tfidf > 0").select("file_name", "word", "tfidf"), "file-words")
+    files = profile.groupBy("file_name").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"))
+    files = materialize(files.orderBy("file_name").withColumn("file", F.monotonically_increasing_id()), "files-numbered")
+    words = materialize(profile.select("word").distinct().withColumn("number", F.monotonically_increasing_id()), "words-numbered")
+    weight = (F.col("tfidf") / F.col("length")).alias("weight")
+    profile = materialize(profile.join(files, "file_name").join(words, "word").select("file", F.col("number").alias("word"), weight), "file-profiles")
+    n_words, n_files = profile.count(), files.count()
     n_blocks = 1 + max(n_words // BLOCK_WORDS, n_files // BLOCK_FILES)
-    dealt = profile.withColumn("block", F.pmod(F.xxhash64("file_name"), F.lit(n_blocks)))
+    dealt = profile.withColumn("block", F.pmod(F.xxhash64("file"), F.lit(n_blocks)))
     met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
     pairs = met.groupBy(F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
-    best = pairs.applyInPandas(_closest_files(k), "file_name string, other_file string, similarity double")
-    return top_k_per_group(best, ["file_name"], [F.desc("similarity"), F.col("other_file")], k).select("file_name", "rank", "other_file", "similarity")
+    # Stored, so that a lost executor costs no comparisons done before.
+    best = materialize(pairs.applyInPandas(_closest_files(k), "file long, other long, similarity double"), "files-compared")
+    best = top_k_per_group(best, ["file"], [F.desc("similarity"), F.col("other")], k)
+    others = files.select(F.col("file").alias("other"), F.col("file_name").alias("other_file"))
+    return best.join(files, "file").join(others, "other").select("file_name", "rank", "other_file", "similarity")
 
 
 def _t(spark, root):

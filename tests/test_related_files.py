@@ -2,8 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tallyframe.plans import text
@@ -41,3 +44,14 @@ def test_matches_plain_cosines(spark, monkeypatch, block_files, words_at_once):
 def test_words_in_every_file_relate_nothing(spark):
     same = spark.createDataFrame([("a", 1, "one two"), ("b", 1, "two one")], LINES)
     assert text.related_files(same).collect() == [] == text.related_files(same.limit(0)).collect()
+
+
+def test_two_blocks_of_files_fit_in_little_memory():
+    rng, n = np.random.default_rng(1), 600_000
+    rows = pd.DataFrame({"file": rng.integers(0, 400, n), "word": rng.integers(0, 1 << 40, 50_000)[rng.integers(0, 50_000, n)], "weight": rng.random(n)})
+    rows["block"] = rows["file"] % 2
+    tracemalloc.start()
+    found = text._closest_files(5)((0, 1), rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 2000 and peak < 100 * n
