@@ -97,9 +97,9 @@ def test_subtotals_scan_once(spark, root):
 def test_no_python_in_sql_plans(spark, root):
     from tallyframe.plans.reference_sql import reference_sql_names
 
-    from tallyframe.plans import learning, quote_ingest
+    from tallyframe.plans import companies, investing, learning, purchases, quote_ingest
 
-    mods = [stocks, patents, staff, customers, text, quote_ingest, learning]
+    mods = [stocks, patents, staff, customers, text, quote_ingest, learning, companies, purchases, investing]
     for name in reference_sql_names():
         if name.startswith("streaming_"):
             continue
