@@ -2,7 +2,8 @@
 
 Each stage takes (session, documents, folder of the tables) and returns a table,
 which is written and read again before the next. All but the last return
-documents with the columns they came with.
+documents with the columns they came with. Stages that read texts in Python do so
+in small batches, since an executor's memory has to serve all stages in turn.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tallyframe.llm.quality_rules import judge_quality
 from tallyframe.llm.queries import GOOD_SCORE, MAX_BITS, SHINGLE_WORDS, tokenizer_file
 from tallyframe.llm.simhash import simhash_groups
 from tallyframe.operators.joins import broadcast_if_small
-from tallyframe.session import materialize
+from tallyframe.session import in_small_batches, materialize
 from tallyframe.sources.tables import read_table
 
 
@@ -43,6 +44,7 @@ def _without(placed: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that the quality classifier scores low."""
+    docs = in_small_batches(docs)
     model = fit_quality_model(docs, read_table(spark, root, "labels"))
     return docs.where(quality_score(F.col("text"), model) >= GOOD_SCORE)
 
@@ -59,19 +61,20 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     or the first of all where no row has an id."""
     placed = _placed(docs)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *PLACE)
-    groups = simhash_groups(placed.withColumn("_order", order), SHINGLE_WORDS, MAX_BITS, "_order")
+    groups = simhash_groups(in_small_batches(placed.withColumn("_order", order)), SHINGLE_WORDS, MAX_BITS, "_order")
     return _without(placed, materialize(groups.where("_order > component_id").select("_order.*"), "near-copies"))
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replaces personal data by its kind, and counts the characters anew."""
+    docs = in_small_batches(docs)
     found = docs.withColumn("text", mask_personal_data(F.col("text"), fit_tagger(docs)))
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Packs the documents into training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return pack_documents(in_small_batches(docs), tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
@@ -88,5 +91,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     checkpoint folder, so a lost executor costs no earlier stage."""
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, root), name.replace(" ", "-"))
+        docs = materialize(stage(spark, docs, root), name.replace(" ", "-"), spark)
     return docs

@@ -76,6 +76,36 @@ def job_session(app: str = "tallyframe") -> SparkSession:
     return spark
 
 
+def child_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's SQL settings. What is set in it leaves the
+    caller's own session unchanged."""
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql."):
+            try:
+                child.conf.set(key, value)
+            except Exception:
+                continue
+    return child
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """``df`` in a child session whose Python functions get at most ``rows`` rows at
+    a time. Spark's 10,000 suit numbers; of whole texts, executors and Python workers
+    would each hold so many several times over, and keep that memory for later."""
+    child, view = child_session(df.sparkSession), f"batches_{uuid.uuid4().hex}"
+    if not 0 < int(child.conf.get(BATCH_ROWS)) <= rows:
+        child.conf.set(BATCH_ROWS, rows)
+    df.createGlobalTempView(view)  # only these are seen by other sessions
+    try:
+        return child.table(f"global_temp.{view}")
+    finally:
+        df.sparkSession.catalog.dropGlobalTempView(view)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables, taken from
     ``spark.checkpoint.dir`` (or the context's checkpoint folder). It must be set
@@ -95,14 +125,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table in a new folder under the shared
     checkpoint folder and return it read back: later steps (model iterations,
     scoring) read the stored rows instead of recomputing the plan, and the
-    lineage is cut, so a lost executor does not replay it."""
+    lineage is cut, so a lost executor does not replay it. It is read back in the
+    session of ``df``, or in ``reader``."""
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    stored = (reader or df.sparkSession).read.parquet(path)
     _STORED[stored] = path
     return stored
 

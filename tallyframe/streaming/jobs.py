@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.plans.quote_ingest import quote_drop_rejects, read_merged_quotes, upsert_quote_table
 from tallyframe.plans.stocks import volume_by_symbol
 from tallyframe.plans.text import word_counts
-from tallyframe.session import JOB_CONF, scratch_path
+from tallyframe.session import JOB_CONF, child_session, scratch_path
 from tallyframe.sources.tables import table_path
 from tallyframe.sources.text import number_lines
 from tallyframe.streaming.keyed_table import read_current, write_changes
@@ -165,13 +165,7 @@ def run_session(spark: SparkSession) -> SparkSession:
     shuffle and state partitions set to the cluster's default parallelism and
     state kept in RocksDB instead of on the JVM heap.
     The caller's own session is left unchanged."""
-    child = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if key.startswith("spark.sql."):
-            try:
-                child.conf.set(key, value)
-            except Exception:
-                continue
+    child = child_session(spark)
     for key in STATE_CONF:
         child.conf.set(key, JOB_CONF[key])
     child.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))

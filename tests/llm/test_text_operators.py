@@ -9,9 +9,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 import corpus_pipeline
 from tallyframe.llm import pii, pii_patterns, quality_rules
@@ -27,6 +29,7 @@ from tallyframe.llm.piecewise_hash import fingerprint_likeness, piecewise_finger
 from tallyframe.llm.pii import find_personal_data, fit_tagger, labelled_windows, mask_personal_data
 from tallyframe.llm.quality_classifier import FEATURES, fit_positive_unlabelled, fit_quality_model, quality_score
 from tallyframe.llm.simhash import fingerprint_links, fingerprint_words, simhash_groups
+from tallyframe.session import BATCH_ROWS, in_small_batches
 
 DOCS = "doc_id long, text string, lang string, fingerprint string, node int"
 PLAIN = "the old house by the river was sold to a young family from the north last spring and they moved in at once "
@@ -108,6 +111,26 @@ def test_stages_tell_rows_with_repeated_and_null_ids_apart(spark, tmp_path, stor
     assert kept(corpus_pipeline.keep_one_copy) == Counter([rows[0], rows[3], *rows[5:]])
 
 
+@F.pandas_udf(LongType())
+def rows_at_once(values: pd.Series) -> pd.Series:
+    return pd.Series([len(values)] * len(values))
+
+
+@pytest.mark.parametrize("stage", ["keep_good", "mask_personal", "pack"])
+def test_stages_read_few_texts_at_a_time(spark, tmp_path, stage):
+    docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.concat(F.lit(PLAIN), "id").alias("text"), F.lit(1).alias("n_chars")).coalesce(1)
+    spark.range(2000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")).write.parquet(str(tmp_path / "labels.parquet"))
+    before = spark.conf.get(BATCH_ROWS)
+    found = getattr(corpus_pipeline, stage)(spark, docs, str(tmp_path))
+    assert found.count() == 2500 and found.coalesce(1).select(F.max(rows_at_once("doc_id"))).first()[0] <= 1000
+    assert spark.conf.get(BATCH_ROWS) == before and not spark.catalog.listTables("global_temp")
+
+
+def test_lower_batch_sizes_are_kept(spark):
+    few = in_small_batches(spark.range(50).coalesce(1), 20)
+    assert {r[0] for r in in_small_batches(few).select(rows_at_once("id")).collect()} == {20, 10}
+
+
 def test_elias_fano_round_trip_and_search():
     rng = np.random.default_rng(0)
     for size, top in ((0, 1), (1, 2**62), (900, 50), (900, 2**40)):
