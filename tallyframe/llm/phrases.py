@@ -7,7 +7,8 @@ and each group's tree is then built on its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ _VALUE[[*b" \t", *_ENDS]] = 0
 _PIECE_END = np.isin(np.arange(256), [*_ENDS])
 _PREFIX_BITS, _FILTER_BITS = 15, 24
 BUCKETS = 1 << _PREFIX_BITS
+# Counts that a task adds up before it sends them.
+HELD_BYTES = 8 << 20
 
 
 def _powers(size: int) -> list[np.ndarray]:
@@ -116,10 +119,10 @@ def _named(lang: str | None, words: list, **numbers: np.ndarray) -> pd.DataFrame
     return pd.DataFrame({"lang": np.full(size, lang, object), "word": pd.Series(words or None, range(size), object), **numbers})
 
 
-def _by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[str]]]:
+def _by_language(batches: Iterator[pd.DataFrame], characters: int = 1_000_000) -> Iterator[tuple[str, list[str]]]:
     for batch in batches:
         for lang, own in batch.groupby("lang")["text"]:
-            for group in text_groups(own, 2_000_000):
+            for group in text_groups(own, characters):
                 yield lang, group
 
 
@@ -129,7 +132,7 @@ def _count_words(longest: int):
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = np.zeros((longest, BUCKETS), np.int64)
-        for lang, texts in _by_language(batches):
+        for lang, texts in _by_language(batches, 2_000_000):
             data, starts, ends, hashes, pieces = hashed_words(texts)
             for k, state in enumerate(prefix_hashes(suffixes(hashes, pieces, longest))):
                 held[k] += np.bincount(bucket_of(state), minlength=held.shape[1])
@@ -170,21 +173,48 @@ def _packed(keys: dict[str, np.ndarray], rows: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({k: v[cuts] for k, v in keys.items()} | {"packed": [rows[a:b].T.tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(rows)))]})
 
 
-def _unpacked(packed: pd.Series, columns: int) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, np.uint64).reshape(columns, -1).T for x in packed])
+def _unpacked(packed: pd.Series, columns: int, kind: type = np.uint64) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, kind).reshape(columns, -1).T for x in packed])
+
+
+def summed(rows: np.ndarray) -> np.ndarray:
+    """The rows in order, equal ones once: their numbers, in the last column, are added."""
+    rows = rows[np.lexsort(rows.T[-2::-1])]
+    new = np.flatnonzero(np.concatenate((np.ones(min(1, len(rows)), bool), (rows[1:, :-1] != rows[:-1, :-1]).any(axis=1))))
+    return np.column_stack((rows[new, :-1], np.add.reduceat(rows[:, -1], new)))
+
+
+def summed_by_language(counted: Iterable[tuple[str, np.ndarray]], held_bytes: int = HELD_BYTES) -> Iterator[tuple[str, np.ndarray]]:
+    """Adds up the counts of many texts, so that what recurs from text to text is sent
+    once. They are handed on whenever ``held_bytes`` are reached."""
+    held, size = defaultdict(list), 0
+    for lang, rows in counted:
+        held[lang].append(rows)
+        size += rows.nbytes
+        if size >= held_bytes:
+            while held:
+                lang, parts = held.popitem()
+                yield lang, summed(np.concatenate(parts))
+            size = 0
+    for lang, parts in held.items():
+        yield lang, summed(np.concatenate(parts))
 
 
 def _count_pairs(frequent: HashFilter, slices: int):
     """Rows ``(slice, packed)``: pairs of frequent words with their number, dealt by hash."""
 
+    def known_pairs(texts: list[str]) -> np.ndarray:
+        _, _, _, hashes, pieces = hashed_words(texts)
+        known = frequent.passes(hashes)
+        # Half of each hash is enough here: a few pairs too many may pass.
+        pairs, n = np.unique(pair_hashes(hashes)[known[:-1] & known[1:] & (pieces[:-1] == pieces[1:])] >> np.uint64(32), return_counts=True)
+        return np.column_stack((pairs, n.astype(np.uint64)))
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, texts in _by_language(batches):
-            _, _, _, hashes, pieces = hashed_words(texts)
-            known = frequent.passes(hashes)
-            pairs, n = np.unique(pair_hashes(hashes)[known[:-1] & known[1:] & (pieces[:-1] == pieces[1:])], return_counts=True)
-            # Half of each hash is enough here: a few pairs too many may pass.
-            yield _packed({"slice": ((pairs >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)},
-                          (pairs & np.uint64(0xFFFFFFFF00000000) | n.astype(np.uint64))[:, None])
+        for _, rows in summed_by_language(("", known_pairs(texts)) for _, texts in _by_language(batches)):
+            part = (rows[:, 0] * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+            # Numbers that don't fit 32 bits are frequent anyway.
+            yield _packed({"slice": part}, np.minimum(rows, 0xFFFFFFFF).astype(np.uint32))
 
     return count
 
@@ -193,35 +223,30 @@ def frequent_pairs(texts: DataFrame, frequent: HashFilter, least: int, slices: i
     """Lets those pairs of words through that occur at least ``least`` times."""
 
     def often(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        both = np.sort(_unpacked(rows["packed"], 1)[:, 0])
-        pairs, n = both & np.uint64(0xFFFFFFFF00000000), both & np.uint64(0xFFFFFFFF)
-        starts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
-        return pd.DataFrame({"hash": pairs[starts][np.add.reduceat(n, starts) >= least].view(np.int64)})
+        pairs, n = summed(_unpacked(rows["packed"], 2, np.uint32).astype(np.uint64)).T
+        return pd.DataFrame({"hash": (pairs[n >= least] << np.uint64(32)).view(np.int64)})
 
     counted = texts.mapInPandas(_count_pairs(frequent, slices), "slice long, packed binary")
     return HashFilter(counted.groupBy("slice").applyInPandas(often, "hash long"))
 
 
 def _deal_suffixes(longest: int, pairs: HashFilter, groups: PrefixGroups):
-    """Rows ``(lang, part, whole, packed)``: the suffixes of one group; phrases of
-    ``whole`` words or more lie in this group alone."""
+    """Rows ``(lang, part, whole, packed)``: the suffixes of one group with their
+    number; phrases of ``whole`` words or more lie in this group alone."""
+
+    def known_suffixes(texts: list[str]) -> np.ndarray:
+        _, _, _, hashes, pieces = hashed_words(texts)
+        # No phrase goes over a rare pair of words: the pieces end there.
+        cut = np.concatenate(([False], (pieces[1:] != pieces[:-1]) | ~pairs.passes(pair_hashes(hashes))))
+        words = suffixes(hashes, np.cumsum(cut), longest)
+        words = words[words[:, 1] > 0]
+        return summed(np.column_stack((words, np.ones(len(words), np.uint64))))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, texts in _by_language(batches):
-            _, _, _, hashes, pieces = hashed_words(texts)
-            if len(hashes) < 2:
-                continue
-            # No phrase goes over a rare pair of words: the pieces end there.
-            cut = np.concatenate(([False], (pieces[1:] != pieces[:-1]) | ~pairs.passes(pair_hashes(hashes))))
-            words = suffixes(hashes, np.cumsum(cut), longest)
-            words = words[words[:, 1] > 0]
-            part, whole = groups.deal(words)
-            # Equal suffixes are sent once, with their number.
-            order = np.lexsort((*words.T[::-1], part))
-            words, part, whole = words[order], part[order], whole[order]
-            new = np.flatnonzero(np.concatenate((np.ones(min(1, len(words)), bool), (words[1:] != words[:-1]).any(axis=1))))
-            n = np.diff(np.append(new, len(words))).astype(np.uint64)
-            found = _packed({"part": part[new], "whole": whole[new]}, np.column_stack((words[new], n)))
+        for lang, rows in summed_by_language((lang, known_suffixes(texts)) for lang, texts in _by_language(batches)):
+            part, whole = groups.deal(rows[:, :-1])
+            order = np.argsort(part, kind="stable")
+            found = _packed({"part": part[order], "whole": whole[order]}, rows[order])
             found.insert(0, "lang", np.full(len(found), lang, object))
             yield found
 

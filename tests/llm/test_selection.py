@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tallyframe.llm.phrases import BUCKETS, PrefixGroups, bucket_of, collocations, hashed_words, prefix_hashes, suffixes, tree_counts
+from tallyframe.llm.phrases import BUCKETS, PrefixGroups, bucket_of, collocations, hashed_words, prefix_hashes, suffixes, summed_by_language, tree_counts
 from tallyframe.llm.resampling import draw_like_target, feature_buckets, fit_gains
 from tallyframe.llm.span_crc import span_crc32
 from tallyframe.llm.vector_links import Quantised, link_vectors, tile_links
@@ -82,6 +82,16 @@ def test_prefix_groups_keep_to_their_budget():
             assert prefixes.setdefault(tuple(row), at) == at
 
 
+def test_counts_are_added_up_from_text_to_text():
+    rows = lambda *r: np.array(r, np.uint64).reshape(-1, 3)
+    counted = [("en", rows([1, 2, 3], [4, 0, 1])), ("de", rows([1, 2, 5])), ("en", rows()), ("en", rows([0, 9, 1], [1, 2, 4]))]
+    together = {lang: r.tolist() for lang, r in summed_by_language(counted)}
+    assert together == {"en": [[0, 9, 1], [1, 2, 7], [4, 0, 1]], "de": [[1, 2, 5]]}
+    # With no room they are handed on one by one, and nothing is lost or counted twice.
+    assert [(lang, r.tolist()) for lang, r in summed_by_language(counted[:2], 1)] == [("en", [[1, 2, 3], [4, 0, 1]]), ("de", [[1, 2, 5]])]
+    assert list(summed_by_language([])) == []
+
+
 def test_tree_counts_are_sums_over_leaves():
     rows = np.array([[1, 2, 3, 5], [1, 2, 0, 1], [1, 4, 0, 2], [7, 8, 9, 1]], np.uint64)
     phrases, n = tree_counts(rows, 1, 2)
