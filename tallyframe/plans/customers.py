Two-state alerts: send each transaction once (two_state_alerts)

Symptom: The alerts shuffled 252 MB for a transaction table of 0.07 GB.
Evidence: Rows went out once to remove replays, and then twice more, for their own clock hour and the next, each with a second copy of three columns in a struct.
Fix: An id's transactions are looked at in spans of six hours with the hour before, so one row in six is sent twice. Replays change no state, so they are removed from the alerts, within the same task. Values of the row before are looked up column by column, after the shuffle.
Effect: at 1 GB of input CPU 406 -> 216 s, shuffle 2.94 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 352 MB; at 6 GB of input CPU 1645 -> 765 s, shuffle 17.99 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 369 -> 503 MB; with hot keys, at 1 GB of input CPU 404 -> 267 s, shuffle 2.92 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 302 -> 537 MB.

@@ -127,20 +127,22 @@ def two_state_alerts(txns: DataFrame) -> DataFrame:
     """Transactions within an hour of an earlier one in another state under the same
     customer id, each with the last such one.
 
-    Every transaction is looked at with those of its clock hour and the hour
-    before it, so a busy id is spread over as many tasks as it has hours. Where
-    the state changes, the row before is the last one in another state, and it
-    stays so until the next change.
+    An id's transactions are looked at in spans of six hours, each with the hour
+    before it, so a busy id is spread over many tasks and few rows are sent twice.
+    Where the state changes, the row before is the last one in another state, and it
+    stays so until the next change. Replays are next to each other and change no
+    state, so they are removed from the alerts, which are few, and not before.
     """
     hour = F.expr("INTERVAL 1 HOUR")
-    t = one_row_per_id(txns.select("txn_id", "cust_id", "txn_ts", "state"), "txn_id")
-    seats = F.array(F.struct(F.col("txn_ts").alias("seat"), F.lit(False).alias("guest")), F.struct((F.col("txn_ts") + hour).alias("seat"), F.lit(True).alias("guest")))
-    seated = t.select("*", F.explode(seats).alias("s")).select("txn_id", "cust_id", "txn_ts", "state", "s.guest", F.to_date("s.seat").alias("day"), F.hour("s.seat").alias("hour"))
-    order = Window.partitionBy("cust_id", "day", "hour").orderBy("txn_ts", "txn_id")
-    before = F.lag(F.struct("txn_id", "txn_ts", "state")).over(order)
-    seated = seated.withColumn("changed", F.when(before["state"] != F.col("state"), before))
-    seated = seated.withColumn("other", F.last("changed", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    near = seated.where(~F.col("guest") & (F.col("other.txn_ts") >= F.col("txn_ts") - hour))
+    t = txns.select("txn_id", "cust_id", "txn_ts", "state", F.window("txn_ts", "7 hours", "6 hours")["start"].alias("start"))
+    order = Window.partitionBy("cust_id", "start").orderBy("txn_ts", "txn_id", "state")
+    # Column by column: a struct would be built, and sent, before the rows are dealt out.
+    before = F.struct(*[F.lag(c).over(order).alias(c) for c in ("txn_id", "txn_ts", "state")])
+    t = t.withColumn("changed", F.when(before["state"] != F.col("state"), before))
+    t = t.withColumn("other", F.last("changed", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    near = t.where((F.col("txn_ts") >= F.col("start") + hour) & (F.col("other.txn_ts") >= F.col("txn_ts") - hour))
+    # With the start of the span, equal rows are in one task already.
+    near = one_row_per_id(near.drop("changed"), "txn_id")
     return near.select("txn_id", "cust_id", "txn_ts", "state", *[F.col(f"other.{c}").alias(f"other_{c}") for c in ("txn_id", "txn_ts", "state")])
 
 

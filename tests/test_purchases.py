@@ -113,6 +113,21 @@ def test_alerts_name_the_last_transaction_in_another_state(spark):
     assert got == {1: (0, "PA"), 2: (0, "PA"), 4: (3, "NY"), 5: (4, "PA"), 8: (7, "TX")}
 
 
+def test_alerts_across_the_edges_of_spans_and_nulls(spark):
+    rows = [(at(1, 1, 5), "a", 1.0, "x", "PA"), (at(1, 1, 6), "a", 1.0, "x", "NY"), (at(1, 1, 11, 59), "a", 1.0, "x", None), (at(1, 1, 12), "a", 1.0, "x", "PA"),
+            (at(1, 1, 12, 30), "a", 1.0, "x", "TX"), (at(1, 1, 12, 59), "a", 1.0, "x", "TX"), (at(1, 1, 13), "a", 1.0, "x", "TX"), (at(1, 1, 13, 1), "a", 1.0, "x", "TX"),
+            (None, "a", 1.0, "x", "PA"), (None, "a", 1.0, "x", "TX"), (at(1, 1, 17, 50), None, 1.0, "x", "PA"), (at(1, 1, 18, 10), None, 1.0, "x", "TX")]
+    txns = table(spark, rows)
+    got = sorted((r.txn_id, r.other_txn_id) for r in two_state_alerts(txns.unionByName(txns)).collect())
+    # A null state is no other state; transactions without an id are looked at together.
+    assert got == [(1, 0), (4, 3), (5, 3), (6, 3), (11, 10)]
+
+
+def test_alerts_send_transactions_once(spark):
+    plan = two_state_alerts(table(spark, [(at(1, 1), "a", 1.0, "x", "PA")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_spend_grows_as_late_transactions_arrive(spark):
     rows = [(at(1, 5), "a", 10.0, "x", "PA", at(1, 5)), (at(1, 6), "a", -4.0, "x", "PA", at(3, 1)), (at(1, 7), "a", 1.0, "x", "PA", at(3, 2)), (at(1, 7), "a", float("nan"), "x", "PA", at(4, 2)), (at(3, 1), "a", 2.0, "x", "PA", at(3, 1))]
     txns = table(spark, rows)
