Related files: number words where their files are counted (related_files)

Symptom: Comparing files shuffled 46 MB for text lines of 0.007 GB.
Evidence: All counts per file and word were shuffled three times before the comparison: to meet the totals of 500 files, to meet the words' file counts, and again to meet the words' numbers.
Fix: Words get their numbers in the table that counts their files, so one join brings both. The totals per file are stored first: Spark then sees how small they are, and only shuffles all counts to meet them where there are too many files to send to every task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 389 s, shuffle 1.08 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.23 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 5047 -> 3292 s, shuffle 34.26 -> 18.42 GB, spill 13.02 -> 0.94 GB, read 1.74 -> 1.42 GB, longest task 122 -> 74 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 456 -> 396 s, shuffle 1.08 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.23 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -136,19 +136,24 @@ def approx_distinct_words_per_file(lines: DataFrame, rsd: float = 0.01) -> DataF
     )
 
 
-def word_tfidf(lines: DataFrame) -> DataFrame:
+def word_tfidf(lines: DataFrame, number: str | None = None) -> DataFrame:
     """tf, idf = ln(N / df) and tf * idf of each word in each file, where a
-    document is a file and N counts every file, with words or not.
+    document is a file and N counts every file, with words or not. A column
+    ``number``, if wanted, gives each word a number of its own.
 
     Text is tokenized once: the counts per file and word are stored, aggregated
     per file and per word, and joined with both, so a word that is in every file
-    can be split over tasks."""
+    can be split over tasks. The totals per file are stored too: Spark then knows
+    their size, and doesn't shuffle all counts to meet a few files."""
     per_file = materialize(word_counts_per_file(lines), "words_per_file")
     n_docs = lines.select(F.count_distinct("file_name")).scalar()
-    totals = per_file.groupBy("file_name").agg(F.sum("n").alias("_total"))
+    totals = materialize(per_file.groupBy("file_name").agg(F.sum("n").alias("_total")), "words_in_files")
     files = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    if number:
+        # Stored, so that a lost executor changes no numbers.
+        files = materialize(files.withColumn(number, F.monotonically_increasing_id()), "words-numbered")
     out = per_file.join(totals, "file_name").join(files, "word").select(
-        "file_name", "word", (F.col("n") / F.col("_total")).alias("tf"), F.log(n_docs.cast("double") / F.col("_df")).alias("idf"))
+        "file_name", "word", *([number] if number else []), (F.col("n") / F.col("_total")).alias("tf"), F.log(n_docs.cast("double") / F.col("_df")).alias("idf"))
     return out.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
@@ -205,13 +210,11 @@ def related_files(lines: DataFrame, k: int = 5) -> DataFrame:
     a small part of the memory that its names and words would. Words that every
     file has weigh nothing and are left out.
     """
-    profile = materialize(word_tfidf(lines).where("tfidf > 0").select("file_name", "word", "tfidf"), "file-words")
+    profile = materialize(word_tfidf(lines, "number").where("tfidf > 0").select("file_name", "number", "tfidf"), "file-words")
     files = profile.groupBy("file_name").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"))
     files = materialize(files.orderBy("file_name").withColumn("file", F.monotonically_increasing_id()), "files-numbered")
-    words = materialize(profile.select("word").distinct().withColumn("number", F.monotonically_increasing_id()), "words-numbered")
-    weight = (F.col("tfidf") / F.col("length")).alias("weight")
-    profile = materialize(profile.join(files, "file_name").join(words, "word").select("file", F.col("number").alias("word"), weight), "file-profiles")
     n_words, n_files = profile.count(), files.count()
+    profile = profile.join(files, "file_name").select("file", F.col("number").alias("word"), (F.col("tfidf") / F.col("length")).alias("weight"))
     n_blocks = 1 + max(n_words // BLOCK_WORDS, n_files // BLOCK_FILES)
     dealt = profile.withColumn("block", F.pmod(F.xxhash64("file"), F.lit(n_blocks)))
     met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))

@@ -55,3 +55,24 @@ def test_two_blocks_of_files_fit_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(found) == 2000 and peak < 100 * n
+
+
+def test_word_counts_are_not_shuffled_to_meet_a_few_files(spark):
+    lines = spark.createDataFrame([(f, i, f"w{i} w{i + k}") for k, f in enumerate("ab") for i in range(5000)], LINES)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, 20_000)
+    try:
+        plan = text.word_tfidf(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    # Words are too many to send to every task, the two files are not.
+    assert plan.count("BroadcastHashJoin") == plan.count("SortMergeJoin") == 1
+
+
+def test_every_word_has_a_number_of_its_own(spark):
+    lines = spark.createDataFrame([("a", 1, "One two two"), ("b", 1, "two three"), ("c", 1, None)], LINES)
+    rows = text.word_tfidf(lines, "number").collect()
+    assert len({r.number for r in rows}) == len({(r.word, r.number) for r in rows}) == 3
+    assert [sorted((r.file_name, r.word, r.tfidf) for r in found) for found in (rows, text.word_tfidf(lines).collect())] == [
+        [("a", "one", pytest.approx(math.log(3) / 3)), ("a", "two", pytest.approx(math.log(1.5) * 2 / 3)), ("b", "three", pytest.approx(math.log(3) / 2)), ("b", "two", pytest.approx(math.log(1.5) / 2))]] * 2
