Related files: let files meet along the lines of a grid (related_files)

Symptom: With many files, the shuffle before the comparison outweighs all others: 727 of 1021 MB for 5,000 files with 4.8 million counts of words.
Evidence: Files were compared in pairs of blocks, so each of the ten blocks was sent to ten tasks.
Fix: The blocks now form a grid with a prime side, and a task compares all files on one of its lines. Any two blocks share exactly one line, so all files still meet, and each is sent to six tasks that hold as much as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 389 s, shuffle 1.08 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.23 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 5047 -> 3292 s, shuffle 34.26 -> 18.42 GB, spill 13.02 -> 0.94 GB, read 1.74 -> 1.42 GB, longest task 122 -> 74 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 456 -> 396 s, shuffle 1.08 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.23 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -8,9 +8,11 @@ counts keep the empty word; the lower-cased statistics drop it.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.formats import tab_line
@@ -157,55 +159,70 @@ def word_tfidf(lines: DataFrame, number: str | None = None) -> DataFrame:
     return out.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
-# Words compared at once, and the most that one block of files holds on average.
-WORDS_AT_ONCE, BLOCK_WORDS, BLOCK_FILES = 4096, 500_000, 1000
+# Words compared at once, and the most that the files of one task hold on average.
+WORDS_AT_ONCE, TASK_WORDS, BLOCK_FILES = 4096, 1_000_000, 1000
 
 
 def _closest_files(k: int):
-    """For a pair of blocks of files: the ``k`` files of the other block (or of the
-    same, where a block meets itself) that are most like each file."""
-
-    def closest(blocks: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        files, file = np.unique(rows["file"].to_numpy(), return_inverse=True)
-        in_first = np.zeros(len(files), bool)
-        in_first[file[(rows["block"] == blocks[0]).to_numpy()]] = True
-        # The first block's files come first, so each block is one run of rows.
-        order = np.argsort(~in_first, kind="stable")
-        files, file = files[order], np.argsort(order)[file]
-        size = int(in_first.sum())
-        alone = blocks[0] == blocks[1]
-        first, second = slice(size), slice(size) if alone else slice(size, None)
+    """For the files on a line of the grid: the ``k`` files most like each of them.
+    Files of one block share many lines; they are compared on that with slope 0."""
+
+    def closest(line: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        files, first, file = np.unique(rows["file"].to_numpy(), return_index=True, return_inverse=True)
+        block = rows["block"].to_numpy()[first]
         word = pd.factorize(rows["word"])[0]
         by_word = np.argsort(word, kind="stable")
         file, word, weight = file[by_word], word[by_word], rows["weight"].to_numpy()[by_word]
-        alike = np.zeros((size, len(files[second])))
+        alike = np.zeros((len(files), len(files)))
         for start in range(0, int(word[-1]) + 1, WORDS_AT_ONCE):
             part = slice(*np.searchsorted(word, [start, start + WORDS_AT_ONCE]))
             weights = np.zeros((len(files), WORDS_AT_ONCE))
             weights[file[part], word[part] - start] = weight[part]
-            alike += weights[first] @ weights[second].T
+            alike += weights @ weights.T
         alike = alike.round(6)
-        if alone:
+        if line[0] == 0:
             np.fill_diagonal(alike, 0)
-        found = []
-        for own, others, table in [(first, second, alike), (second, first, alike.T)][: 1 if alone else 2]:
-            # Files are in order, so a stable sort puts the smaller name first among equals.
-            best = np.argsort(-table, axis=1, kind="stable")[:, :k]
-            found.append(pd.DataFrame({"file": files[own].repeat(best.shape[1]), "other": files[others][best.ravel()],
-                                       "similarity": np.take_along_axis(table, best, axis=1).ravel()}))
-        found = pd.concat(found)
+        else:
+            alike[block[:, None] == block] = 0
+        # Files are in order, so a stable sort puts the smaller name first among equals.
+        best = np.argsort(-alike, axis=1, kind="stable")[:, :k]
+        found = pd.DataFrame({"file": files.repeat(best.shape[1]), "other": files[best.ravel()], "similarity": np.take_along_axis(alike, best, axis=1).ravel()})
         return found[found["similarity"] > 0]
 
     return closest
 
 
+def grid_side(least: float) -> int:
+    """The smallest prime from ``least`` on, or 1."""
+    side = max(1, math.ceil(least))
+    while any(side % d == 0 for d in range(2, math.isqrt(side) + 1)):
+        side += 1
+    return side
+
+
+def by_grid_line(rows: DataFrame, key: str, side: int) -> GroupedData:
+    """Deals keys to the blocks of a square grid, and groups the rows by the lines
+    through their block, that is by ``slope`` and ``start``.
+
+    Lines go on at the opposite edge. As ``side`` is prime, any two blocks lie on
+    exactly one line together, and a line has only ``side`` blocks.
+    """
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(side * side)))
+    x, y = F.col("block") % side, F.floor(F.col("block") / side)
+    # The last slope stands for upright lines.
+    slopes = F.sequence(F.lit(0), F.lit(side if side > 1 else 0))
+    met = dealt.withColumn("slope", F.explode(slopes))
+    return met.groupBy("slope", F.when(F.col("slope") == side, x).otherwise(F.pmod(y - F.col("slope") * x, F.lit(side))).alias("start"))
+
+
 def related_files(lines: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` files closest in subject to each file: the cosine of the angle
     between their words' tf-idf values, to six decimals, ties to the smaller name.
 
-    Files are dealt into blocks of bounded size, and each pair of blocks is one
-    task, which returns only the ``k`` best per file. So no pairs of files are
-    shuffled, and a word that most files have makes no task larger. Files and words
+    Files are dealt to the blocks of a grid, and each line of the grid is one task of
+    bounded size, which returns only the ``k`` best per file. Any two blocks share one
+    line, so all files meet, no pairs of files are shuffled, and a word that most
+    files have makes no task larger. Files and words
     are numbered first, files in the order of their names: a block of numbers takes
     a small part of the memory that its names and words would. Words that every
     file has weigh nothing and are left out.
@@ -215,12 +232,9 @@ def related_files(lines: DataFrame, k: int = 5) -> DataFrame:
     files = materialize(files.orderBy("file_name").withColumn("file", F.monotonically_increasing_id()), "files-numbered")
     n_words, n_files = profile.count(), files.count()
     profile = profile.join(files, "file_name").select("file", F.col("number").alias("word"), (F.col("tfidf") / F.col("length")).alias("weight"))
-    n_blocks = 1 + max(n_words // BLOCK_WORDS, n_files // BLOCK_FILES)
-    dealt = profile.withColumn("block", F.pmod(F.xxhash64("file"), F.lit(n_blocks)))
-    met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
-    pairs = met.groupBy(F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
+    met = by_grid_line(profile, "file", grid_side(max(n_words / TASK_WORDS, n_files / BLOCK_FILES)))
     # Stored, so that a lost executor costs no comparisons done before.
-    best = materialize(pairs.applyInPandas(_closest_files(k), "file long, other long, similarity double"), "files-compared")
+    best = materialize(met.applyInPandas(_closest_files(k), "file long, other long, similarity double"), "files-compared")
     best = top_k_per_group(best, ["file"], [F.desc("similarity"), F.col("other")], k)
     others = files.select(F.col("file").alias("other"), F.col("file_name").alias("other_file"))
     return best.join(files, "file").join(others, "other").select("file_name", "rank", "other_file", "similarity")

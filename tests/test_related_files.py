@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.plans import text
 
@@ -76,3 +77,14 @@ def test_every_word_has_a_number_of_its_own(spark):
     assert len({r.number for r in rows}) == len({(r.word, r.number) for r in rows}) == 3
     assert [sorted((r.file_name, r.word, r.tfidf) for r in found) for found in (rows, text.word_tfidf(lines).collect())] == [
         [("a", "one", pytest.approx(math.log(3) / 3)), ("a", "two", pytest.approx(math.log(1.5) * 2 / 3)), ("b", "three", pytest.approx(math.log(3) / 2)), ("b", "two", pytest.approx(math.log(1.5) / 2))]] * 2
+
+
+@pytest.mark.parametrize("side", [1, 2, 5])
+def test_any_two_blocks_of_files_share_one_line(spark, side):
+    assert text.grid_side(side - 0.5) == side and text.grid_side(5.5) == text.grid_side(7) == 7
+    found = text.by_grid_line(spark.range(300), "id", side).agg(F.count("id").alias("n"), F.collect_set("block").alias("blocks")).collect()
+    lines = {(r.slope, r.start): set(r.blocks) for r in found}
+    blocks = set().union(*lines.values())
+    assert len(blocks) == side * side and sum(r.n for r in found) == 300 * (side + 1 if side > 1 else 1)
+    assert all(sum({a, b} <= on for on in lines.values()) == 1 for a in blocks for b in blocks if a != b)
+    assert all(sum(b in on for (slope, _), on in lines.items() if slope == 0) == 1 for b in blocks)
